@@ -62,7 +62,7 @@ def order_key(order: str) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _candle_aggs(key: Column, with_keys: bool) -> list[Column]:
+def candle_aggs(key: Column, with_keys: bool) -> list[Column]:
     aggs = [
         F.min_by("price", key).alias("open"),
         F.max("price").alias("high"),
@@ -86,7 +86,7 @@ def candles(ticks: DataFrame, width=1, order: str = "event_time") -> DataFrame:
         exclude_cancels(ticks)
         .withColumn("ts_bucket", floor_time(F.col("ts"), width))
         .groupBy(*CANDLE_KEY)
-        .agg(*_candle_aggs(order_key(order), with_keys=False))
+        .agg(*candle_aggs(order_key(order), with_keys=False))
         .select(*CANDLE_COLUMNS)
     )
 
@@ -97,7 +97,7 @@ def partial_candles(ticks: DataFrame, width=1, order: str = "event_time") -> Dat
         exclude_cancels(ticks)
         .withColumn("ts_bucket", floor_time(F.col("ts"), width))
         .groupBy(*CANDLE_KEY)
-        .agg(*_candle_aggs(order_key(order), with_keys=True))
+        .agg(*candle_aggs(order_key(order), with_keys=True))
     )
 
 
@@ -138,7 +138,7 @@ def stored_as_partials(stored: DataFrame) -> DataFrame:
     """Stored candles as partials that rank before any incoming tick.
 
     A stored open therefore always survives a merge and an incoming close
-    always replaces the stored one. ``stored_rows`` lets the merge count a
+    always replaces the stored one. The ``stored`` flag lets the merge count a
     stored key once even when the table holds copies of its row.
     """
     none_ts = F.lit(None).cast("timestamp")
@@ -165,7 +165,7 @@ def incoming_partials(ticks: DataFrame, width=1) -> DataFrame:
         exclude_cancels(ticks)
         .withColumn("ts_bucket", floor_time(F.col("ts"), width))
         .groupBy(*CANDLE_KEY)
-        .agg(*_candle_aggs(key, with_keys=True))
+        .agg(*candle_aggs(key, with_keys=True))
         .withColumn("stored", F.lit(False))
     )
 
@@ -179,7 +179,14 @@ def upsert_candles(stored: DataFrame, ticks: DataFrame, width=1) -> DataFrame:
     close, and stored plus incoming volume and tick_count. Copies of a stored
     row count once. One exchange on ``(ts_bucket, symbol)``.
     """
-    both = stored_as_partials(stored).unionByName(incoming_partials(ticks, width))
+    return upsert_partials(stored, incoming_partials(ticks, width).drop("stored"))
+
+
+def upsert_partials(stored: DataFrame, partials: DataFrame | None) -> DataFrame:
+    """Merges incoming partial candles (from :func:`incoming_partials`) into stored candles."""
+    both = stored_as_partials(stored)
+    if partials is not None:
+        both = both.unionByName(partials.withColumn("stored", F.lit(False)))
     stored_only = F.col("stored")
     return both.groupBy(*CANDLE_KEY).agg(
         F.min_by("open", "open_key").alias("open"),

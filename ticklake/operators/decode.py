@@ -24,10 +24,15 @@ _MSG = "_msg"
 
 
 def _with_parsed(feed: DataFrame) -> DataFrame:
-    """Adds the body text and its one JSON parse as columns, computed once per row."""
-    return feed.withColumn(_TEXT, wire.body_text(F.col("value"))).withColumn(
-        _MSG, wire.parse_body(F.col(_TEXT))
-    )
+    """Adds the body text and its one JSON parse as columns, computed once per row.
+
+    The parse is emitted through a one-element ``explode``. Filters on the
+    decoded fields then stay above it: Catalyst cannot push a predicate on a
+    generator's output below the generator, so it cannot copy ``from_json``
+    into every check of the filter and parse each body dozens of times.
+    """
+    with_text = feed.withColumn(_TEXT, wire.body_text(F.col("value")))
+    return with_text.select("*", F.explode(F.array(wire.parse_body(F.col(_TEXT)))).alias(_MSG))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:

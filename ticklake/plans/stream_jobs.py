@@ -1,0 +1,151 @@
+"""Jobs that maintain stores or run streams over a folder of tick tables.
+
+Each job works in a fresh folder under the session's checkpoint root
+(``spark.checkpoint.dir``), runs to completion (streams use the
+``availableNow`` trigger and stop when the feed is drained) and returns what
+it stored, read back from storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticklake import schema
+from ticklake.operators import decode, metrics
+from ticklake.operators.candles import upsert_candles
+from ticklake.plans.jobs import DEFAULT_MINUTES, DEFAULT_SYMBOL, LIVE_AS_OF
+from ticklake.session import fresh_work_dir
+from ticklake.sources.store import CandleStore, CommitLog, Store, TickStore
+from ticklake.sources.tables import Tables, table_path
+from ticklake.streaming import feed as feed_stream
+from ticklake.streaming import running
+from ticklake.streaming.ingest import ingest_load, start_ingest
+from ticklake.streaming.live import LiveSnapshot
+from ticklake.streaming.watermarked import WatermarkedCandles
+
+WATERMARK_DELAY_S = 2.0
+
+
+def _feed_path(tables_dir: str) -> str:
+    return table_path(tables_dir, "tick_feed")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the stored candles merged with the feed's accepted ticks, and reads them back.
+
+    The feed's ticks are applied as one load; applying it again is a no-op.
+    The merged table is then compacted into a new base, one row per key.
+    """
+    t = Tables(spark, tables_dir)
+    root = fresh_work_dir(spark, "candle_upsert")
+    store = CandleStore(spark, root, base_path=table_path(tables_dir, "candles_1s"))
+    log = CommitLog(spark, root)
+    store.write(decode.decode_feed(t.feed()), 0)
+    log.commit(0)
+    store.compact()
+    return store.read()
+
+
+def candle_upsert_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same merge as one query, without a store."""
+    t = Tables(spark, tables_dir)
+    return upsert_candles(t.candles(), decode.decode_feed(t.feed()))
+
+
+def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
+
+    The feed's load is written twice to show that a retry replaces its files.
+    """
+    t = Tables(spark, tables_dir)
+    root = fresh_work_dir(spark, "tick_store")
+    store = TickStore(spark, root)
+    store.write(t.ticks(), 0)
+    store.log.commit(0)
+    accepted = decode.decode_feed(t.feed())
+    store.write(accepted, 1)
+    store.write(accepted, 1)
+    store.log.commit(1)
+    return store.read().select(*schema.TICK_COLUMNS, "trade_date")
+
+
+def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer as one batch job: returns the ticks it stored.
+
+    Rejects go to the quarantine table and candles are merged into the
+    stored candle state; rerunning the job changes nothing.
+    """
+    root = fresh_work_dir(spark, "ingest")
+    store = Store(spark, root, base_candles=table_path(tables_dir, "candles_1s"))
+    feed = Tables(spark, tables_dir).feed()
+    ingest_load(store, feed, 0)
+    ingest_load(store, feed, 0)
+    return store.ticks.read().select(*schema.TICK_COLUMNS)
+
+
+def feed_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed message exactly once, copied through a checkpointed stream."""
+    root = fresh_work_dir(spark, "feed_scan")
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
+    _run(feed_stream.start_feed_copy(messages, f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.schema(schema.FEED).parquet(f"{root}/out")
+
+
+def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer as a stream; returns the candle table once the feed is drained."""
+    root = fresh_work_dir(spark, "ingest_stream")
+    store = Store(spark, f"{root}/store", base_candles=table_path(tables_dir, "candles_1s"))
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
+    _run(start_ingest(messages, store, f"{root}/checkpoint", available_now=True))
+    return store.candles.read()
+
+
+def candle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live one-second candles with no watermark: the current row of every key."""
+    root = fresh_work_dir(spark, "candle_stream")
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
+    _run(running.start_updates(running.candle_updates(messages), f"{root}/out", f"{root}/checkpoint"))
+    return running.latest_rows(spark, f"{root}/out", schema.CANDLE_KEY, schema.CANDLE_COLUMNS)
+
+
+def candles_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live candles with a two-second watermark over the feed's batches."""
+    root = fresh_work_dir(spark, "watermarked")
+    sink = WatermarkedCandles(spark, f"{root}/out", WATERMARK_DELAY_S)
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
+    _run(sink.start(messages, f"{root}/checkpoint"))
+    return sink.read()
+
+
+def tick_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running order-flow statistics per symbol: the current row of every symbol."""
+    root = fresh_work_dir(spark, "stats_stream")
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
+    _run(running.start_updates(running.stats_updates(messages), f"{root}/out", f"{root}/checkpoint"))
+    return running.latest_rows(
+        spark, f"{root}/out", ["symbol"], ["symbol", "total_ticks", "cancels", "limits", "markets", "avg_price"]
+    )
+
+
+def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed batch: messages, accepted, rejected, cancels and candle keys touched."""
+    return metrics.batch_metrics(Tables(spark, tables_dir).feed())
+
+
+def live_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard snapshot after the ingest stream has drained the feed."""
+    root = fresh_work_dir(spark, "live_snapshot")
+    store = Store(
+        spark,
+        f"{root}/store",
+        base_ticks=table_path(tables_dir, "ticks"),
+        base_candles=table_path(tables_dir, "candles_1s"),
+    )
+    live = LiveSnapshot(spark, store, DEFAULT_SYMBOL, DEFAULT_MINUTES, LIVE_AS_OF)
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
+    _run(live.start(messages, f"{root}/checkpoint", available_now=True))
+    return live.latest()
