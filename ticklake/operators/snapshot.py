@@ -116,6 +116,31 @@ def _tick_measures():
     ]
 
 
+def _zeroed_lit(m: str):
+    return F.lit(0).cast(PRICE) if m == "psum" else F.lit(0).cast("long")
+
+
+def _zeroed(m: str):
+    return F.coalesce(F.col(m), _zeroed_lit(m))
+
+
+def _after(m: str, partition: Window, order: str):
+    """Sum of ``m`` over the rows strictly after this one in ``order``.
+
+    Written as the partition total minus the running sum, both linear in the
+    partition size; a frame ending at UNBOUNDED FOLLOWING would be
+    re-aggregated for every row.
+    """
+    running = partition.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(_zeroed(m)).over(partition) - F.sum(_zeroed(m)).over(running)
+
+
+def _from_here(m: str, partition: Window, order: list[str]):
+    """Sum of ``m`` over this row and every row after it in ``order``."""
+    before = partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.sum(_zeroed(m)).over(partition) - F.coalesce(F.sum(_zeroed(m)).over(before), _zeroed_lit(m))
+
+
 def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: DataFrame) -> DataFrame:
     """One row per poll: its candle summary and tick statistics.
 
@@ -150,19 +175,19 @@ def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: Dat
         )
         .withColumn("day", _day_of(F.col("sec_us")))
     )
-    later_seconds = Window.partitionBy("symbol", "day").orderBy("sec_us").rowsBetween(1, Window.unboundedFollowing)
+    per_day_window = Window.partitionBy("symbol", "day")
     second_suffix = per_second.select(
         "symbol",
         "sec_us",
         "day",
         F.col("candles").alias("own_candle"),
-        *[F.sum(m).over(later_seconds).alias(f"sec_{m}") for m in _MEASURES],
+        *[_after(m, per_day_window, "sec_us").alias(f"sec_{m}") for m in _MEASURES],
     )
 
     # Level 1: one row per (symbol, day); sums of the strictly later days.
     per_day = per_second.groupBy("symbol", "day").agg(*[F.sum(m).alias(m) for m in _MEASURES])
-    later_days = Window.partitionBy("symbol").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    day_suffix = per_day.select("symbol", "day", *[F.sum(m).over(later_days).alias(f"day_{m}") for m in _MEASURES])
+    per_symbol_window = Window.partitionBy("symbol")
+    day_suffix = per_day.select("symbol", "day", *[_after(m, per_symbol_window, "day").alias(f"day_{m}") for m in _MEASURES])
 
     # Level 3: ticks in a poll's own second at or after its cutoff. Polls sort
     # before ticks of the same instant, so a tick exactly on the cutoff counts.
@@ -173,9 +198,9 @@ def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: Dat
             probes.select("symbol", "sec_us", F.col("c_us").alias("t_us"), F.lit(0).alias("kind"), "request_id", *_zero_measures()[:5])
         )
     )
-    from_cutoff = Window.partitionBy("symbol", "sec_us").orderBy("t_us", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    second_window = Window.partitionBy("symbol", "sec_us")
     within = same_second.select(
-        "request_id", "kind", *[F.sum(m).over(from_cutoff).alias(f"own_{m}") for m in _MEASURES[:5]]
+        "request_id", "kind", *[_from_here(m, second_window, ["t_us", "kind"]).alias(f"own_{m}") for m in _MEASURES[:5]]
     ).where(F.col("kind") == 0).drop("kind")
 
     latest = candles.groupBy("symbol").agg(F.max_by("close", "ts_bucket").alias("latest_close"))
