@@ -14,7 +14,8 @@ from ticklake.sources.store import Store, TickStore
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming import feed as feed_stream
 from ticklake.streaming import running
-from ticklake.streaming.ingest import ingest_load, start_ingest
+from ticklake.streaming.ingest import LIVE_METRICS, ingest_load, start_ingest
+from ticklake.streaming.live import store_snapshot
 from ticklake.streaming.watermarked import WatermarkedCandles
 
 from compare import normalize
@@ -85,10 +86,32 @@ def test_ingest_stream_with_restart_equals_batch(spark, tables, spool, workdir,
     q.awaitTermination()
     expected = C.upsert_candles(tables.candles(), decode.decode_feed(tables.feed()))
     assert len(store.log.committed()) >= 4
+    live = [p["observedMetrics"][LIVE_METRICS] for p in q.recentProgress if LIVE_METRICS in p.get("observedMetrics", {})]
+    assert all(m["accepted"] + m["rejected"] == m["messages"] for m in live)
     assert rows(store.candles.read()) == rows(expected)
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(decode.decode_feed(tables.feed()))
 
 
+def test_first_run_reports_every_message(spark, tables, spool, workdir):
+    store = Store(spark, os.path.join(workdir, "store"))
+    q = start_ingest(feed_stream.read_feed_stream(spark, spool, 2), store, os.path.join(workdir, "ck"), available_now=True)
+    q.awaitTermination()
+    live = [p["observedMetrics"][LIVE_METRICS] for p in q.recentProgress if LIVE_METRICS in p.get("observedMetrics", {})]
+    assert sum(m["messages"] for m in live) == tables.feed().count()
+    assert sum(m["rejected"] for m in live) == decode.rejected_messages(tables.feed()).count()
+
+
+def test_store_snapshot_halves_share_as_of(spark, tables, workdir, sf001):
+    store = Store(spark, workdir, base_ticks=table_path(sf001, "ticks"), base_candles=table_path(sf001, "candles_1s"))
+    ingest_load(store, tables.feed(), 0)
+    series, row = store_snapshot(store, "QXR", 5, "2026-03-11T19:00:00Z")
+    one = row.first()
+    got = series.collect()
+    assert one.candle_rows == len(got)
+    if got:
+        assert (one.first_bucket, one.last_bucket, one.last_close) == (got[0].ts_bucket, got[-1].ts_bucket, got[-1].close)
+
+
 def test_candle_stream_equals_event_time_candles(spark, tables, spool, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     q = running.start_updates(running.candle_updates(feed_stream.read_feed_stream(spark, spool, 1)), out, ck)

@@ -46,6 +46,11 @@ def tick_buckets(ticks: DataFrame, width=1) -> DataFrame:
     return ticks.select("seq", "symbol", "ts", floor_time(F.col("ts"), width).alias("ts_bucket"))
 
 
+def bucket_ticks(ticks: DataFrame, width=1) -> DataFrame:
+    """All tick columns plus ``ts_bucket``, the start of the UTC bucket ``[t, t + width)`` holding ``ts``."""
+    return ticks.withColumn("ts_bucket", floor_time(F.col("ts"), width))
+
+
 def exclude_cancels(ticks: DataFrame) -> DataFrame:
     """Ticks that can enter candles: every order type except exactly CANCEL."""
     return ticks.where(~is_cancel(F.col("order_type")))

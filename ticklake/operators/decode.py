@@ -60,6 +60,16 @@ def rejected_messages(feed: DataFrame) -> DataFrame:
     return rejects_of(classify_feed(feed))
 
 
+def split_malformed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(ticks, rejects)`` from one classification of the messages.
+
+    Both outputs read the same classified plan; persist ``feed`` (or the
+    classified frame) when both are written, as the ingest job does.
+    """
+    classified = classify_feed(feed)
+    return ticks_of(classified), rejects_of(classified)
+
+
 def ticks_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
 

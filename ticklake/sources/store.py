@@ -231,3 +231,20 @@ class Store:
         self.rejects = RejectStore(spark, self.root)
         self.candles = CandleStore(spark, self.root, base_candles)
         self.log = CommitLog(spark, self.root)
+
+    def append_ticks(self, ticks: DataFrame, load_id: int) -> None:
+        """Stores one load's decoded ticks (cancels included); a rerun replaces them."""
+        self.ticks.write(ticks, load_id)
+
+    def quarantine(self, rejects: DataFrame, load_id: int) -> None:
+        """Stores one load's rejected messages with their reasons; a rerun replaces them."""
+        self.rejects.write(rejects, load_id)
+
+    def upsert_candles(self, ticks: DataFrame, load_id: int) -> None:
+        """Merges one load's non-cancel ticks into the candle state (as partials, merged on read)."""
+        self.candles.write(ticks, load_id)
+
+    def commit(self, load_id: int) -> None:
+        """Makes the load visible to readers; call after all of its writes."""
+        self.log.commit(load_id)
+

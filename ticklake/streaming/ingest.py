@@ -12,38 +12,61 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.functions.time import floor_time
 from ticklake.operators import decode
 from ticklake.sources.store import Store
 
 DEFAULT_TRIGGER = "2 seconds"
+LIVE_METRICS = "ingest_batch"
 
 
-def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = True) -> None:
+def observed(messages: DataFrame) -> DataFrame:
+    """Classified messages that report per-micro-batch counts while streaming.
+
+    Counts appear in ``StreamingQueryProgress.observedMetrics`` under
+    ``ingest_batch``: messages, accepted, rejected and cancels, plus an
+    approximate count of candle keys touched.
+    """
+    classified = decode.classify_feed(messages)
+    ok = F.col("reason").isNull()
+    trade = ok & ~F.col("order_type").eqNullSafe(F.lit("CANCEL"))
+    return classified.observe(
+        LIVE_METRICS,
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(ok).alias("accepted"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_if(ok & F.col("order_type").eqNullSafe(F.lit("CANCEL"))).alias("cancels"),
+        F.approx_count_distinct(F.when(trade, F.struct(floor_time(F.col("ts")), F.col("symbol")))).alias("candles_approx"),
+    )
+
+
+def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = True,
+                classified: bool = False) -> None:
     """Stores one load: ticks, then rejects, then candle partials, then the commit marker.
 
-    The decoded batch feeds three writes, so it is persisted for their
-    duration (micro-batches are small; a batch job over a huge feed can pass
-    ``persist=False`` and decode twice instead). An empty load writes nothing
-    but its marker.
+    ``feed`` holds raw messages, or classified ones (from :func:`observed`)
+    when ``classified`` is true. The decoded batch feeds three writes, so it
+    is persisted for their duration (micro-batches are small; a batch job
+    over a huge feed can pass ``persist=False`` and decode twice instead).
+    An empty load writes nothing but its marker.
     """
     if store.log.is_committed(load_id):
         return
-    classified = decode.classify_feed(feed)
+    rows = feed if classified else decode.classify_feed(feed)
     if persist:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ticks = decode.ticks_of(classified)
-        store.ticks.write(ticks, load_id)
-        store.rejects.write(decode.rejects_of(classified), load_id)
+        store.append_ticks(decode.ticks_of(rows), load_id)
+        store.quarantine(decode.rejects_of(rows), load_id)
         # Candles are built from the tick files just written for this load.
-        written = store.ticks.loads([load_id])
-        store.candles.write(written, load_id)
-        store.log.commit(load_id)
+        store.upsert_candles(store.ticks.loads([load_id]), load_id)
+        store.commit(load_id)
     finally:
         if persist:
-            classified.unpersist()
+            rows.unpersist()
 
 
 def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
@@ -55,9 +78,9 @@ def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: st
     tests. The checkpoint ties the stream to this store: a new checkpoint
     restarts epoch ids at 0.
     """
-    writer = messages.writeStream.foreachBatch(lambda df, epoch: ingest_load(store, df, epoch)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = observed(messages).writeStream.foreachBatch(
+        lambda df, epoch: ingest_load(store, df, epoch, classified=True)
+    ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

@@ -12,11 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.operators.lookback import candle_series
 from ticklake.operators.snapshot import SNAPSHOT_COLUMNS, market_snapshot
 from ticklake.sources.store import Store
 from ticklake.streaming.ingest import DEFAULT_TRIGGER, ingest_load
 
 
+def store_snapshot(store: Store, symbol: str, minutes: int, as_of) -> tuple[DataFrame, DataFrame]:
+    """One dashboard refresh over the committed store: ``(candle series, statistics row)``.
+
+    Both halves use the same ``as_of`` and read only loads whose writes all
+    completed.
+    """
+    candles = store.candles.read()
+    series = candle_series(candles, symbol, minutes, as_of)
+    stats = market_snapshot(candles, store.ticks.read(), symbol, minutes, as_of)
+    return series, stats
+
+
 class LiveSnapshot:
     """Ingest plus a snapshot of one symbol after every micro-batch."""
 
