@@ -234,3 +234,16 @@ def test_parse_event_time_keeps_bad_text_as_null(spark):
     assert set(got) == {0, 1}
     assert got[0].ts.replace(tzinfo=None) == datetime(2024, 1, 1, 14, 0)
     assert got[1].ts is None and got[1].ts_text == "12:00:00"
+
+
+@pytest.mark.parametrize("width", [1, 60])
+def test_packed_key_matches_struct_key(nine, width):
+    assert C.packed_key_fits(C.seq_range(nine), width)
+    assert by_key(C.candles(nine, width, "event_time", C.seq_range(nine))) == by_key(C.candles(nine, width))
+
+
+def test_packed_key_is_refused_outside_its_range():
+    assert not C.packed_key_fits((-1, 5), 1)
+    assert not C.packed_key_fits((0, 2**43), 1)
+    assert C.packed_key_fits((0, 2**43 - 1), 1)
+    assert not C.packed_key_fits((0, 2**37), 60)

@@ -45,3 +45,8 @@ def test_no_python_evaluation(spark, sf01, name):
     plan = plan_text(getattr(jobs, name)(spark, sf01))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_event_time_candles_hash_aggregate_with_packed_key(spark, sf01):
+    plan = plan_text(jobs.candles_event_time(spark, sf01))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

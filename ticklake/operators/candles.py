@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.time import floor_time
+from ticklake.functions.time import floor_time, width_micros
 from ticklake.schema import CANDLE_COLUMNS, CANDLE_KEY, PRICE
 
 ORDER_KEYS = {
@@ -81,19 +81,52 @@ def candle_aggs(key: Column, with_keys: bool) -> list[Column]:
     return aggs
 
 
-def candles(ticks: DataFrame, width=1, order: str = "event_time") -> DataFrame:
+def packed_seq_bits(width=1) -> int:
+    """Bits left for ``seq`` in a long event-time key for buckets of ``width`` seconds."""
+    return 63 - max(1, (width_micros(width) - 1).bit_length())
+
+
+def packed_key_fits(seq_range: tuple[int, int] | None, width=1) -> bool:
+    """True when every ``seq`` in ``[lo, hi]`` fits the packed event-time key exactly."""
+    if seq_range is None or seq_range[0] is None or seq_range[1] is None:
+        return False
+    lo, hi = seq_range
+    return 0 <= lo and hi < 2 ** packed_seq_bits(width)
+
+
+def packed_event_key(width=1) -> Column:
+    """Event-time order ``(ts, seq)`` within one bucket as a single long.
+
+    The offset of ``ts`` inside its bucket takes the high bits and ``seq`` the
+    low ones, so within a bucket the long orders exactly as ``(ts, seq)``.
+    A long key keeps ``min_by``/``max_by`` in a hash aggregate (a struct key
+    forces a sort-based one). Valid only when :func:`packed_key_fits`.
+    """
+    offset = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("ts_bucket"))
+    return offset * F.lit(2 ** packed_seq_bits(width)) + F.col("seq")
+
+
+def candles(ticks: DataFrame, width=1, order: str = "event_time",
+            seq_range: tuple[int, int] | None = None) -> DataFrame:
     """Candles of the non-cancel ticks, one row per ``(ts_bucket, symbol)`` that has any.
 
     ``width`` is the bucket width in seconds; buckets are UTC
-    ``[ts_bucket, ts_bucket + width)``; symbols compare exactly.
+    ``[ts_bucket, ts_bucket + width)``; symbols compare exactly. Passing the
+    known ``(min, max)`` of ``seq`` as ``seq_range`` lets event-time candles
+    use a packed long key when it is exact; otherwise the struct key is used.
     """
-    return (
-        exclude_cancels(ticks)
-        .withColumn("ts_bucket", floor_time(F.col("ts"), width))
-        .groupBy(*CANDLE_KEY)
-        .agg(*candle_aggs(order_key(order), with_keys=False))
-        .select(*CANDLE_COLUMNS)
-    )
+    bucketed = exclude_cancels(ticks).withColumn("ts_bucket", floor_time(F.col("ts"), width))
+    if order == "event_time" and packed_key_fits(seq_range, width):
+        key = packed_event_key(width)
+    else:
+        key = order_key(order)
+    return bucketed.groupBy(*CANDLE_KEY).agg(*candle_aggs(key, with_keys=False)).select(*CANDLE_COLUMNS)
+
+
+def seq_range(ticks: DataFrame) -> tuple[int, int]:
+    """``(min, max)`` of ``seq``: one small aggregate, answered from Parquet footers when possible."""
+    row = ticks.agg(F.min("seq"), F.max("seq")).first()
+    return row[0], row[1]
 
 
 def partial_candles(ticks: DataFrame, width=1, order: str = "event_time") -> DataFrame:

@@ -42,7 +42,8 @@ def non_cancel_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candles_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return candle_ops.candles(_t(spark, tables_dir).ticks(), 1, "event_time")
+    ticks = _t(spark, tables_dir).ticks()
+    return candle_ops.candles(ticks, 1, "event_time", candle_ops.seq_range(ticks))
 
 
 def candles_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def candles_batch_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return candle_ops.candles(_t(spark, tables_dir).ticks(), 60, "event_time")
+    ticks = _t(spark, tables_dir).ticks()
+    return candle_ops.candles(ticks, 60, "event_time", candle_ops.seq_range(ticks))
 
 
 def rollup_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def tuned_builder(app_name: str = "ticklake", master: str | None = None) -> Spar
     """A session builder with the settings the tick jobs are written for.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, and the UI off for batch runs.
+    partition coalescing, MIN/MAX/COUNT answered from Parquet footers where
+    possible, and the UI off for batch runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,7 @@ def tuned_builder(app_name: str = "ticklake", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.sql.parquet.aggregatePushdown", "true")
         .config("spark.ui.enabled", "false")
     )
 
