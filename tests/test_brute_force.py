@@ -182,7 +182,7 @@ def test_order_size_zscore(spark):
     for t in ticks:
         per_second[(t["symbol"], us(t["ts"]) // SECOND)].append(t["size"])
     got = {r.seq: r for r in spoofing.order_size_zscore(tables.ticks(), 300).collect()}
-    for t in ticks[::7]:
+    for t in ticks:
         sec = us(t["ts"]) // SECOND
         sample = [v for s in range(sec - 300, sec) for v in per_second.get((t["symbol"], s), [])]
         r = got[t["seq"]]

@@ -143,3 +143,14 @@ def test_watermark_loss_never_grows_with_delay(spark, tables):
     got = lateness.watermark_loss(decode.decode_feed(tables.feed())).orderBy("delay_s").collect()
     dropped = [r.dropped for r in got]
     assert dropped == sorted(dropped, reverse=True) and len(got) == 8
+
+
+def test_batch_ingest_in_small_loads_equals_one_load(spark, tables, workdir, sf001):
+    from ticklake.streaming.ingest import ingest_feed
+
+    store = Store(spark, workdir, base_candles=table_path(sf001, "candles_1s"))
+    loads = ingest_feed(store, tables.feed(), batches_per_load=1)
+    assert len(loads) > 1 and store.log.committed() == loads
+    expected = C.upsert_candles(tables.candles(), decode.decode_feed(tables.feed()))
+    assert rows(store.candles.read()) == rows(expected)
+    assert rows(store.rejects.read()) == rows(decode.rejected_messages(tables.feed()))

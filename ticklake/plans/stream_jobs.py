@@ -19,7 +19,8 @@ from ticklake.sources.store import CandleStore, CommitLog, Store, TickStore
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming import feed as feed_stream
 from ticklake.streaming import running
-from ticklake.streaming.ingest import ingest_load, start_ingest
+from ticklake.streaming.ingest import ingest_feed as ingest_feed_loads
+from ticklake.streaming.ingest import start_ingest
 from ticklake.streaming.live import LiveSnapshot
 from ticklake.streaming.watermarked import WatermarkedCandles
 
@@ -82,8 +83,9 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "ingest")
     store = Store(spark, root, base_candles=table_path(tables_dir, "candles_1s"))
     feed = Tables(spark, tables_dir).feed()
-    ingest_load(store, feed, 0)
-    ingest_load(store, feed, 0)
+    ingest_feed_loads(store, feed)
+    # A rerun skips committed loads and leaves every table unchanged.
+    ingest_feed_loads(store, feed)
     return store.ticks.read().select(*schema.TICK_COLUMNS)
 
 

@@ -20,7 +20,8 @@ def tuned_builder(app_name: str = "ticklake", master: str | None = None) -> Spar
 
     UTC session time, adaptive execution with skew-join splitting and
     partition coalescing, MIN/MAX/COUNT answered from Parquet footers where
-    possible, and the UI off for batch runs.
+    possible, RocksDB for streaming state (live candles without a watermark
+    keep state for every key they have seen), and the UI off for batch runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,11 @@ def tuned_builder(app_name: str = "ticklake", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.parquet.aggregatePushdown", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
 

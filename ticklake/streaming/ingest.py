@@ -69,6 +69,27 @@ def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = Tru
             rows.unpersist()
 
 
+def ingest_feed(store: Store, feed: DataFrame, batches_per_load: int = 100_000) -> list[int]:
+    """Ingests a whole feed table as a batch job, in loads of consecutive feed batches.
+
+    Load ``k`` holds the feed batches with ``batch_id // batches_per_load ==
+    k``, so each load has a bounded size (it is persisted while its three
+    writes run) and a failed load can be rerun on its own; loads already
+    committed are skipped. The filter on ``batch_id`` reaches the Parquet scan.
+    Returns the load ids.
+    """
+    bounds = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if bounds[0] is None:
+        return []
+    first, last = bounds[0] // batches_per_load, bounds[1] // batches_per_load
+    loads = list(range(int(first), int(last) + 1))
+    for load in loads:
+        lo, hi = load * batches_per_load, (load + 1) * batches_per_load
+        part = feed.where((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") < F.lit(hi)))
+        ingest_load(store, part, load)
+    return loads
+
+
 def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                  available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Runs the consumer over a stream of feed messages.
