@@ -5,16 +5,10 @@ answers a whole log of polls at once. Each poll counts every tick and candle
 of its symbol at or after its own cutoff (``requested_at - lookback_min``,
 no upper bound). Joining polls to ticks on that range would emit every
 poll x tick pair of a busy symbol, so the batch version uses suffix sums
-instead, split into three levels whose window partitions are all bounded:
-
-* per ``(symbol, day)``: sums of the days strictly after the cutoff day
-  (one window row per day of history);
-* per ``(symbol, second)`` within a day: sums of the later seconds of the
-  cutoff day (at most 86,400 window rows);
-* within the cutoff second: ticks at or after the cutoff instant (the ticks
-  of one symbol-second plus the polls that fall in it).
-
-Each poll adds the three parts; nothing is ever paired with individual ticks.
+instead, split into levels of time units (day, second, millisecond,
+microsecond) whose window partitions are all bounded by a constant; each
+poll adds one part per level, and nothing is ever paired with individual
+ticks.
 """
 
 from __future__ import annotations
@@ -90,10 +84,6 @@ def _floor_micros(us, unit: int):
     return us - F.pmod(us, F.lit(unit))
 
 
-def _day_of(us):
-    return (_floor_micros(us, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("long")
-
-
 def _zero_measures():
     return [
         F.lit(0).cast("long").alias("n"),
@@ -135,12 +125,28 @@ def _after(m: str, partition: Window, order: str):
     return F.sum(_zeroed(m)).over(partition) - F.sum(_zeroed(m)).over(running)
 
 
-def _from_here(m: str, partition: Window, order: list[str]):
+def _from_here(m: str, partition: Window, order: str):
     """Sum of ``m`` over this row and every row after it in ``order``."""
-    before = partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = partition.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.sum(_zeroed(m)).over(partition) - F.coalesce(F.sum(_zeroed(m)).over(before), _zeroed_lit(m))
 
 
+# Time units of the suffix-sum levels, coarse to fine, in microseconds.
+LEVEL_UNITS = (MICROS_PER_DAY, MICROS_PER_SECOND, 1_000, 1)
+
+
+def _bucket(us, unit: int):
+    return us if unit == 1 else _floor_micros(us, unit)
+
+
+def _level_sums(rows, unit: int):
+    """Sums per ``(symbol, bucket)``; a bucket holds at most one candle second below a day."""
+    return rows.groupBy("symbol", _bucket(F.col("t_us"), unit).alias("b")).agg(
+        *[F.sum(m).alias(m) for m in ["n", "cancels", "limits", "markets", "psum"]],
+        F.max("candles").alias("candles"),
+    )
+
+
 def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: DataFrame) -> DataFrame:
     """One row per poll: its candle summary and tick statistics.
 
@@ -148,83 +154,65 @@ def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: Dat
     (exact text), ``lookback_min`` and ``requested_at``. Columns:
     ``request_id, candle_rows, last_close, total_ticks, cancels, limits,
     markets, avg_price, cancel_ratio``.
+
+    A poll's sums over ``t >= cutoff`` are split by time unit: the days after
+    the cutoff's day, the seconds after its second within that day, the
+    milliseconds after its millisecond within that second, and the
+    microseconds from the cutoff on within that millisecond. Each level is
+    pre-aggregated and windowed inside its parent bucket, so a window
+    partition holds at most 86,400 (seconds), 1,000 (milliseconds) or 1,000
+    (microseconds) rows, or one row per day of history, however busy a symbol is.
     """
     probes = requests.select(
         "request_id",
         "symbol",
         (F.unix_micros(F.col("requested_at")) - F.col("lookback_min").cast("long") * F.lit(60 * MICROS_PER_SECOND)).alias("c_us"),
-    ).withColumn("sec_us", _floor_micros(F.col("c_us"), MICROS_PER_SECOND))
-
-    tick_events = ticks.select(
-        "symbol", F.unix_micros(F.col("ts")).alias("t_us"), *_tick_measures()
-    ).withColumn("sec_us", _floor_micros(F.col("t_us"), MICROS_PER_SECOND))
+    )
+    tick_events = ticks.select("symbol", F.unix_micros(F.col("ts")).alias("t_us"), *_tick_measures())
     candle_events = candles.select(
         "symbol", F.unix_micros(F.col("ts_bucket")).alias("t_us"), *_zero_measures()[:5], F.lit(1).cast("long").alias("candles")
-    ).withColumn("sec_us", _floor_micros(F.col("t_us"), MICROS_PER_SECOND))
-    probe_seconds = probes.select("symbol", F.col("c_us").alias("t_us"), *_zero_measures(), "sec_us")
-
-    # Level 2: one row per (symbol, second) holding data or a poll cutoff. A
-    # second holds at most one candle, so copies of a stored candle count once.
-    per_second = (
-        tick_events.unionByName(candle_events)
-        .unionByName(probe_seconds)
-        .groupBy("symbol", "sec_us")
-        .agg(
-            *[F.sum(m).alias(m) for m in ["n", "cancels", "limits", "markets", "psum"]],
-            F.max("candles").alias("candles"),
-        )
-        .withColumn("day", _day_of(F.col("sec_us")))
     )
-    per_day_window = Window.partitionBy("symbol", "day")
-    second_suffix = per_second.select(
-        "symbol",
-        "sec_us",
-        "day",
-        F.col("candles").alias("own_candle"),
-        *[_after(m, per_day_window, "sec_us").alias(f"sec_{m}") for m in _MEASURES],
+    events = tick_events.unionByName(candle_events)
+    probe_points = probes.select("symbol", F.col("c_us").alias("t_us"), *_zero_measures())
+
+    # Seconds over the whole history; days are built from them so that a
+    # candle second counts once however many copies the table holds.
+    seconds = _level_sums(events.unionByName(probe_points), MICROS_PER_SECOND)
+    days = seconds.groupBy("symbol", _bucket(F.col("b"), MICROS_PER_DAY).alias("b")).agg(
+        *[F.sum(m).alias(m) for m in _MEASURES]
     )
-
-    # Level 1: one row per (symbol, day); sums of the strictly later days.
-    per_day = per_second.groupBy("symbol", "day").agg(*[F.sum(m).alias(m) for m in _MEASURES])
-    per_symbol_window = Window.partitionBy("symbol")
-    day_suffix = per_day.select("symbol", "day", *[_after(m, per_symbol_window, "day").alias(f"day_{m}") for m in _MEASURES])
-
-    # Level 3: ticks in a poll's own second at or after its cutoff. Polls sort
-    # before ticks of the same instant, so a tick exactly on the cutoff counts.
-    in_poll_seconds = tick_events.join(probes.select("symbol", "sec_us").distinct(), ["symbol", "sec_us"], "left_semi")
-    same_second = (
-        in_poll_seconds.select("symbol", "sec_us", "t_us", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("request_id"), *_MEASURES[:5])
-        .unionByName(
-            probes.select("symbol", "sec_us", F.col("c_us").alias("t_us"), F.lit(0).alias("kind"), "request_id", *_zero_measures()[:5])
+    levels = {MICROS_PER_DAY: days, MICROS_PER_SECOND: seconds}
+    # Finer levels only inside the seconds and milliseconds that hold a cutoff.
+    for unit, parent in ((1_000, MICROS_PER_SECOND), (1, 1_000)):
+        wanted = probes.select("symbol", _bucket(F.col("c_us"), parent).alias("p")).distinct()
+        inside = events.withColumn("p", _bucket(F.col("t_us"), parent)).join(wanted, ["symbol", "p"], "left_semi").drop("p")
+        levels[unit] = _level_sums(inside.unionByName(probe_points), unit)
+
+    joined = probes
+    for i, unit in enumerate(LEVEL_UNITS):
+        parent = LEVEL_UNITS[i - 1] if i else None
+        rows = levels[unit]
+        window = Window.partitionBy("symbol") if parent is None else Window.partitionBy("symbol", _bucket(F.col("b"), parent))
+        # The finest level includes the cutoff's own microsecond; coarser
+        # levels take only the buckets after the cutoff's bucket.
+        part = _from_here if unit == 1 else _after
+        suffix = rows.select(
+            "symbol",
+            F.col("b").alias(f"b{i}"),
+            *[part(m, window, "b").alias(f"l{i}_{m}") for m in _MEASURES],
         )
-    )
-    second_window = Window.partitionBy("symbol", "sec_us")
-    within = same_second.select(
-        "request_id", "kind", *[_from_here(m, second_window, ["t_us", "kind"]).alias(f"own_{m}") for m in _MEASURES[:5]]
-    ).where(F.col("kind") == 0).drop("kind")
+        joined = joined.withColumn(f"b{i}", _bucket(F.col("c_us"), unit)).join(suffix, ["symbol", f"b{i}"], "left")
 
     latest = candles.groupBy("symbol").agg(F.max_by("close", "ts_bucket").alias("latest_close"))
-
-    joined = (
-        probes.withColumn("day", _day_of(F.col("sec_us")))
-        .join(second_suffix, ["symbol", "sec_us", "day"], "left")
-        .join(day_suffix, ["symbol", "day"], "left")
-        .join(within, "request_id", "left")
-        .join(latest, "symbol", "left")
-    )
+    joined = joined.join(latest, "symbol", "left")
 
     def total(m: str):
-        parts = [F.col(f"day_{m}"), F.col(f"sec_{m}")]
-        if m != "candles":
-            parts.append(F.col(f"own_{m}"))
-        zero = F.lit(0).cast(PRICE) if m == "psum" else F.lit(0).cast("long")
-        out = F.coalesce(parts[0], zero)
-        for p in parts[1:]:
-            out = out + F.coalesce(p, zero)
+        out = _zeroed_lit(m)
+        for i in range(len(LEVEL_UNITS)):
+            out = out + F.coalesce(F.col(f"l{i}_{m}"), _zeroed_lit(m))
         return out
 
-    on_whole_second = F.col("c_us") == F.col("sec_us")
-    candle_rows = total("candles") + F.when(on_whole_second, F.coalesce(F.col("own_candle"), F.lit(0))).otherwise(F.lit(0))
+    candle_rows = total("candles")
     n = total("n")
     return joined.select(
         "request_id",

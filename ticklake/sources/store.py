@@ -75,9 +75,18 @@ class CommitLog:
 
 
 def _only_loads(df: DataFrame, loads: list[int]) -> DataFrame:
+    """Rows of the given loads; a contiguous run of ids becomes a range predicate.
+
+    Stream epochs commit in order, so the committed loads are normally one
+    run and the partition filter stays two comparisons however many loads
+    exist.
+    """
     if not loads:
         return df.where(F.lit(False))
-    return df.where(F.col(LOAD_ID).isin(loads))
+    lo, hi = min(loads), max(loads)
+    if hi - lo + 1 == len(set(loads)):
+        return df.where(F.col(LOAD_ID).between(lo, hi))
+    return df.where(F.col(LOAD_ID).isin(sorted(set(loads))))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
