@@ -33,13 +33,19 @@ def lookback(df: DataFrame, time_col: str, minutes=DEFAULT_MINUTES, as_of=None)
     """Rows with ``time_col >= as_of - minutes``; rows after ``as_of`` are kept.
 
     ``as_of`` defaults to the current instant. It is a literal, so the bound
-    is constant-folded and pushed to the scan.
+    is constant-folded and pushed to the scan; a ``trade_date`` column, as
+    the stores have, also gets the matching date bound for partition pruning.
     """
     if as_of is None:
         from datetime import datetime, timezone
 
         as_of = datetime.now(timezone.utc)
-    return df.where(F.col(time_col) >= F.lit(cutoff(as_of, minutes)))
+    bound = cutoff(as_of, minutes)
+    rows = df.where(F.col(time_col) >= F.lit(bound))
+    if "trade_date" in df.columns:
+        # Stores partition by UTC date; Spark does not derive this from the time bound.
+        rows = rows.where(F.col("trade_date") >= F.lit(bound.date()))
+    return rows
 
 
 def symbol_lookback(ticks: DataFrame, symbol: str, minutes=DEFAULT_MINUTES, as_of=None) -> DataFrame:

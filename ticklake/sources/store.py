@@ -188,11 +188,14 @@ class CandleStore:
         ]
         return max(done) if done else None
 
-    def _partials(self, after: int | None) -> DataFrame | None:
+    def _partials(self, after: int | None, since=None) -> DataFrame | None:
         loads = [n for n in self.log.committed() if after is None or n > after]
         if not loads or not _path_exists(self.spark, self.path):
             return None
-        return _only_loads(self.spark.read.parquet(self.path), loads).drop(LOAD_ID, "trade_date")
+        rows = _only_loads(self.spark.read.parquet(self.path), loads)
+        if since is not None:
+            rows = rows.where(F.col("trade_date") >= F.lit(since.date()))
+        return rows.drop(LOAD_ID, "trade_date")
 
     def base(self) -> tuple[DataFrame | None, int | None]:
         upto = self._latest_compaction()
@@ -202,10 +205,16 @@ class CandleStore:
             return None, None
         return self.spark.read.schema(schema.CANDLE).parquet(self.base_path), None
 
-    def read(self) -> DataFrame:
-        """Merged candles: one row per ``(ts_bucket, symbol)``."""
+    def read(self, since=None) -> DataFrame:
+        """Merged candles: one row per ``(ts_bucket, symbol)``.
+
+        ``since`` (a UTC datetime) keeps buckets at or after it and prunes
+        partial-candle partitions of earlier dates before the merge.
+        """
         base, upto = self.base()
-        partials = self._partials(upto)
+        partials = self._partials(upto, since)
+        if since is not None and base is not None:
+            base = base.where(F.col("ts_bucket") >= F.lit(since))
         if partials is None:
             if base is None:
                 return self.spark.createDataFrame([], schema.CANDLE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.operators.lookback import candle_series
+from ticklake.operators.lookback import candle_series, cutoff
 from ticklake.operators.snapshot import SNAPSHOT_COLUMNS, market_snapshot
 from ticklake.sources.store import Store
 from ticklake.streaming.ingest import DEFAULT_TRIGGER, ingest_load
@@ -24,7 +24,7 @@ def store_snapshot(store: Store, symbol: str, minutes: int, as_of) -> tuple[Data
     Both halves use the same ``as_of`` and read only loads whose writes all
     completed.
     """
-    candles = store.candles.read()
+    candles = store.candles.read(since=cutoff(as_of, minutes))
     series = candle_series(candles, symbol, minutes, as_of)
     stats = market_snapshot(candles, store.ticks.read(), symbol, minutes, as_of)
     return series, stats
@@ -43,8 +43,9 @@ class LiveSnapshot:
 
     def current(self) -> DataFrame:
         """The snapshot over the stores as they are now (committed loads only)."""
+        since = cutoff(self.as_of, self.minutes)
         return market_snapshot(
-            self.store.candles.read(), self.store.ticks.read(), self.symbol, self.minutes, self.as_of
+            self.store.candles.read(since=since), self.store.ticks.read(), self.symbol, self.minutes, self.as_of
         )
 
     def process(self, messages: DataFrame, epoch: int) -> None:
