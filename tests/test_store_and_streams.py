@@ -42,10 +42,12 @@ def test_ingest_rerun_and_crash_between_writes(spark, tables, workdir, sf001):
     store = Store(spark, workdir, base_candles=table_path(sf001, "candles_1s"))
     feed = tables.feed()
     # A crash after the tick write: nothing is visible until the load commits.
-    store.ticks.write(decode.decode_feed(feed), 0)
+    crashed = store.begin(0)
+    store.append_ticks(decode.decode_feed(feed), 0, crashed)
     assert store.ticks.read().count() == 0
     ingest_load(store, feed, 0)
     ingest_load(store, feed, 0)
+    assert store.log.committed()[0] != crashed
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(decode.decode_feed(feed))
     assert rows(store.rejects.read()) == rows(decode.rejected_messages(feed))
     expected = C.upsert_candles(tables.candles(), decode.decode_feed(feed))
@@ -54,12 +56,15 @@ def test_ingest_rerun_and_crash_between_writes(spark, tables, workdir, sf001):
     assert rows(store.candles.read()) == rows(expected)
 
 
-def test_tick_store_retry_replaces_files(spark, tables, workdir):
+def test_tick_store_reads_only_the_committed_attempt(spark, tables, workdir):
     store = TickStore(spark, workdir)
     ticks = tables.ticks()
-    store.write(ticks, 3)
-    store.write(ticks, 3)
-    store.log.commit(3)
+    failed = store.log.begin(3)
+    store.write(ticks, 3, failed)
+    retry = store.log.begin(3)
+    store.write(ticks, 3, retry)
+    store.log.commit(3, retry)
+    store.log.commit(3, failed)
     back = store.read()
     assert back.count() == ticks.count()
     assert back.where(F.col("trade_date") != F.to_date("ts")).count() == 0
@@ -150,7 +155,7 @@ def test_batch_ingest_in_small_loads_equals_one_load(spark, tables, workdir, sf0
 
     store = Store(spark, workdir, base_candles=table_path(sf001, "candles_1s"))
     loads = ingest_feed(store, tables.feed(), batches_per_load=1)
-    assert len(loads) > 1 and store.log.committed() == loads
+    assert len(loads) > 1 and sorted(store.log.committed()) == loads
     expected = C.upsert_candles(tables.candles(), decode.decode_feed(tables.feed()))
     assert rows(store.candles.read()) == rows(expected)
     assert rows(store.rejects.read()) == rows(decode.rejected_messages(tables.feed()))

@@ -168,12 +168,16 @@ def spoofing_alerts(ticks: DataFrame, zscore: float = DEFAULT_ALERT_ZSCORE, min_
     )
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Writes alerts to a Parquet table partitioned by UTC date, replacing the dates present."""
+def write_alerts(alerts: DataFrame, path: str, run_id: str) -> None:
+    """Appends one run's alerts to a Parquet table partitioned by run and UTC date.
+
+    Each run writes its own ``run_id`` partition, so rerunning the detection
+    adds a new run rather than rewriting earlier ones; readers pick a run.
+    """
     (
-        alerts.withColumn("alert_date", utc_date(F.col("alert_second")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("alert_date")
+        alerts.withColumn("run_id", F.lit(run_id))
+        .withColumn("alert_date", utc_date(F.col("alert_second")))
+        .write.mode("append")
+        .partitionBy("run_id", "alert_date")
         .parquet(path)
     )

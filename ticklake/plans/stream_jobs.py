@@ -15,7 +15,7 @@ from ticklake.operators import decode, metrics
 from ticklake.operators.candles import upsert_candles
 from ticklake.plans.jobs import DEFAULT_MINUTES, DEFAULT_SYMBOL, LIVE_AS_OF
 from ticklake.session import fresh_work_dir
-from ticklake.sources.store import CandleStore, CommitLog, Store, TickStore
+from ticklake.sources.store import CandleStore, Store, TickStore
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming import feed as feed_stream
 from ticklake.streaming import running
@@ -38,15 +38,19 @@ def _run(query) -> None:
 def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the stored candles merged with the feed's accepted ticks, and reads them back.
 
-    The feed's ticks are applied as one load; applying it again is a no-op.
-    The merged table is then compacted into a new base, one row per key.
+    The feed's ticks are applied as one load, twice, to show that a repeated
+    batch changes nothing. The merged table is then compacted into a new
+    base, one row per key.
     """
     t = Tables(spark, tables_dir)
     root = fresh_work_dir(spark, "candle_upsert")
     store = CandleStore(spark, root, base_path=table_path(tables_dir, "candles_1s"))
-    log = CommitLog(spark, root)
-    store.write(decode.decode_feed(t.feed()), 0)
-    log.commit(0)
+    incoming = decode.decode_feed(t.feed())
+    for _ in range(2):
+        # Applying the same batch again is a new attempt at the same load; only one is read.
+        attempt = store.log.begin(0)
+        store.write(incoming, 0, attempt)
+        store.log.commit(0, attempt)
     store.compact()
     return store.read()
 
@@ -60,17 +64,22 @@ def candle_upsert_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
 
-    The feed's load is written twice to show that a retry replaces its files.
+    The feed's load is written twice, as a failed attempt and its retry, to
+    show that a retry does not add rows.
     """
     t = Tables(spark, tables_dir)
     root = fresh_work_dir(spark, "tick_store")
     store = TickStore(spark, root)
-    store.write(t.ticks(), 0)
-    store.log.commit(0)
+    first = store.log.begin(0)
+    store.write(t.ticks(), 0, first)
+    store.log.commit(0, first)
     accepted = decode.decode_feed(t.feed())
-    store.write(accepted, 1)
-    store.write(accepted, 1)
-    store.log.commit(1)
+    # A failed attempt at load 1, then its retry: only the committed retry is read.
+    failed = store.log.begin(1)
+    store.write(accepted, 1, failed)
+    retry = store.log.begin(1)
+    store.write(accepted, 1, retry)
+    store.log.commit(1, retry)
     return store.read().select(*schema.TICK_COLUMNS, "trade_date")
 
 

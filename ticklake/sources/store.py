@@ -1,31 +1,38 @@
-"""Retry-safe tick, reject and candle stores on Parquet.
+"""Retry-safe tick, reject and candle stores on Parquet, append-only.
 
 A *load* is one unit of ingestion: a streaming micro-batch (its epoch id) or
-a batch job run. Every file a load writes lives in partitions keyed by its
-``load_id`` and is written with dynamic partition overwrite, so rerunning a
-load replaces exactly its own files. A load becomes visible only when its
-commit marker is written, after all of its writes (ticks first, then rejects,
-then candles); readers ignore loads without a marker, so a crash between two
-writes is invisible and repaired by rerunning the load.
-
-Candles are kept as an immutable base table plus one file set of *partial*
-candles per load, carrying their order keys. Reading merges them with the
-upsert rule (stored open kept, incoming close wins, volumes added), which is
-associative, so the result does not depend on how ticks were split into
-loads. :meth:`CandleStore.compact` folds committed partials into a new base.
+a batch of feed batches. Each try at a load is an *attempt*: its files are
+appended under ``load_id=N/attempt=A`` partitions, and once all of its
+writes are done (ticks first, then rejects, then candles) a commit marker
+names the attempt. Readers take only committed attempts, so a crash between
+two writes is invisible, and a rerun writes a new attempt instead of
+touching the old one. Nothing is ever overwritten or deleted; files of
+abandoned attempts stay unread.
+
+The first attempt at a load is called ``a0`` and later ones get a unique
+name, so the reader's filter is a range of load ids on ``a0`` plus the few
+loads that needed a retry.
+
+Candles are kept as a base table plus one set of *partial* candles per load,
+carrying their order keys. Reading merges them with the upsert rule (stored
+open kept, incoming close wins, volumes added), which is associative, so the
+result does not depend on how ticks were split into loads.
+:meth:`CandleStore.compact` writes the merged state as a new base.
 
 Layout under ``root``::
 
-    ticks/trade_date=YYYY-MM-DD/load_id=N/
-    rejects/load_id=N/
-    candle_partials/trade_date=YYYY-MM-DD/load_id=N/
-    candle_base/upto=N/            (compactions)
-    _commits/N                     (one empty marker per committed load)
+    ticks/trade_date=YYYY-MM-DD/load_id=N/attempt=A/
+    rejects/load_id=N/attempt=A/
+    candle_partials/trade_date=YYYY-MM-DD/load_id=N/attempt=A/
+    candle_base/upto=N/attempt=A/        (compactions)
+    _attempts/N.A   _commits/N.A   _compactions/N.A   (empty marker files)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +41,8 @@ from ticklake.functions.time import utc_date
 from ticklake.operators import candles as candle_ops
 
 LOAD_ID = "load_id"
+ATTEMPT = "attempt"
+FIRST_ATTEMPT = "a0"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -43,63 +52,109 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def _write_replacing_loads(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
 
 
-class CommitLog:
-    """Marker files naming the loads whose writes all completed."""
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    fs.create(p, False).close()
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.dir = f"{root}/_commits"
 
-    def commit(self, load_id: int) -> None:
-        fs, p = _hadoop_path(self.spark, f"{self.dir}/{int(load_id)}")
-        fs.create(p, True).close()
+def _markers(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """``(load_id, attempt)`` of the ``N.A`` marker files in ``folder``."""
+    fs, p = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        load, _, attempt = name.partition(".")
+        if load.lstrip("-").isdigit() and attempt:
+            out.append((int(load), attempt))
+    return out
 
-    def committed(self) -> list[int]:
-        fs, p = _hadoop_path(self.spark, self.dir)
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
 
-    def is_committed(self, load_id: int) -> bool:
-        fs, p = _hadoop_path(self.spark, f"{self.dir}/{int(load_id)}")
-        return bool(fs.exists(p))
+def append_attempt(df: DataFrame, path: str, partition_cols: list[str], load_id: int, attempt: str) -> None:
+    """Appends ``df`` as one attempt of a load under ``partition_cols + [load_id, attempt]``."""
+    (
+        df.withColumn(LOAD_ID, F.lit(int(load_id)).cast("long"))
+        .withColumn(ATTEMPT, F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(*partition_cols, LOAD_ID, ATTEMPT)
+        .parquet(path)
+    )
 
 
-def _only_loads(df: DataFrame, loads: list[int]) -> DataFrame:
-    """Rows of the given loads; a contiguous run of ids becomes a range predicate.
+def _runs(ids: list[int]) -> list[tuple[int, int]]:
+    runs: list[tuple[int, int]] = []
+    for n in sorted(set(ids)):
+        if runs and n == runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], n)
+        else:
+            runs.append((n, n))
+    return runs
 
-    Stream epochs commit in order, so the committed loads are normally one
-    run and the partition filter stays two comparisons however many loads
-    exist.
+
+def committed_only(df: DataFrame, committed: dict[int, str]) -> DataFrame:
+    """Rows of committed attempts, as a partition filter.
+
+    Loads committed on their first attempt become ranges of ``load_id`` on
+    ``attempt = 'a0'`` (normally a single range); retried loads are listed by
+    their attempt name.
     """
-    if not loads:
+    if not committed:
         return df.where(F.lit(False))
-    lo, hi = min(loads), max(loads)
-    if hi - lo + 1 == len(set(loads)):
-        return df.where(F.col(LOAD_ID).between(lo, hi))
-    return df.where(F.col(LOAD_ID).isin(sorted(set(loads))))
+    firsts = [n for n, a in committed.items() if a == FIRST_ATTEMPT]
+    retried = sorted({a for a in committed.values() if a != FIRST_ATTEMPT})
+    cond: Column | None = None
+    for lo, hi in _runs(firsts):
+        part = (F.col(ATTEMPT) == F.lit(FIRST_ATTEMPT)) & F.col(LOAD_ID).between(lo, hi)
+        cond = part if cond is None else cond | part
+    if retried:
+        part = F.col(ATTEMPT).isin(retried)
+        cond = part if cond is None else cond | part
+    return df.where(cond)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+class CommitLog:
+    """Attempt and commit markers of the loads of one store."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def begin(self, load_id: int) -> str:
+        """Names a new attempt at ``load_id``: ``a0`` the first time, a unique name after."""
+        tried = [a for n, a in _markers(self.spark, f"{self.root}/_attempts") if n == int(load_id)]
+        attempt = FIRST_ATTEMPT if not tried else f"r{uuid.uuid4().hex[:16]}"
+        _touch(self.spark, f"{self.root}/_attempts/{int(load_id)}.{attempt}")
+        return attempt
+
+    def commit(self, load_id: int, attempt: str) -> None:
+        """Makes ``attempt`` the visible content of ``load_id``; call after all of its writes."""
+        if not self.is_committed(load_id):
+            _touch(self.spark, f"{self.root}/_commits/{int(load_id)}.{attempt}")
+
+    def committed(self) -> dict[int, str]:
+        """Committed loads and their attempts (the first commit of a load wins)."""
+        out: dict[int, str] = {}
+        for n, a in sorted(_markers(self.spark, f"{self.root}/_commits")):
+            out.setdefault(n, a)
+        return out
+
+    def is_committed(self, load_id: int) -> bool:
+        return int(load_id) in self.committed()
 
 
 class TickStore:
-    """Typed ticks partitioned by UTC date and load, optionally over a base table."""
+    """Typed ticks partitioned by UTC date, load and attempt, optionally over a base table."""
 
     STORED = T.StructType(list(schema.TICK.fields) + [
         T.StructField("trade_date", T.DateType()),
         T.StructField(LOAD_ID, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
     ])
 
     def __init__(self, spark: SparkSession, root: str, base_path: str | None = None):
@@ -109,20 +164,18 @@ class TickStore:
         self.base_path = base_path
         self.log = CommitLog(spark, self.root)
 
-    def write(self, ticks: DataFrame, load_id: int) -> None:
-        """Writes (or rewrites) one load's ticks; cancels and unknown types included."""
-        out = ticks.select(*schema.TICK_COLUMNS).withColumn("trade_date", utc_date(F.col("ts"))).withColumn(
-            LOAD_ID, F.lit(int(load_id)).cast("long")
-        )
-        _write_replacing_loads(out, self.path, ["trade_date", LOAD_ID])
+    def write(self, ticks: DataFrame, load_id: int, attempt: str) -> None:
+        """Appends one attempt's ticks; cancels and unknown types included."""
+        out = ticks.select(*schema.TICK_COLUMNS).withColumn("trade_date", utc_date(F.col("ts")))
+        append_attempt(out, self.path, ["trade_date"], load_id, attempt)
 
-    def loads(self, loads: list[int] | None = None) -> DataFrame:
-        """Stored rows of the given loads (default: committed loads), with ``trade_date``."""
-        loads = self.log.committed() if loads is None else loads
+    def loads(self, committed: dict[int, str] | None = None) -> DataFrame:
+        """Rows of the given ``{load: attempt}`` (default: all committed loads), with ``trade_date``."""
+        committed = self.log.committed() if committed is None else committed
         if not _path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.STORED).drop(LOAD_ID)
+            return self.spark.createDataFrame([], self.STORED).drop(LOAD_ID, ATTEMPT)
         rows = self.spark.read.schema(self.STORED).parquet(self.path)
-        return _only_loads(rows, loads).drop(LOAD_ID)
+        return committed_only(rows, committed).drop(LOAD_ID, ATTEMPT)
 
     def read(self) -> DataFrame:
         """The base table (if any) plus every committed load, with ``trade_date``."""
@@ -134,31 +187,48 @@ class TickStore:
 
 
 class RejectStore:
-    """Quarantined messages with their reason, one partition per load."""
+    """Quarantined messages with their reason, partitioned by load and attempt."""
 
-    STORED = T.StructType(list(schema.REJECT.fields) + [T.StructField(LOAD_ID, T.LongType())])
+    STORED = T.StructType(list(schema.REJECT.fields) + [
+        T.StructField(LOAD_ID, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+    ])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/rejects"
-        self.log = CommitLog(spark, root.rstrip("/"))
+        self.log = CommitLog(spark, root)
 
-    def write(self, rejects: DataFrame, load_id: int) -> None:
-        out = rejects.select(*[f.name for f in schema.REJECT.fields]).withColumn(
-            LOAD_ID, F.lit(int(load_id)).cast("long")
-        )
-        _write_replacing_loads(out, self.path, [LOAD_ID])
+    def write(self, rejects: DataFrame, load_id: int, attempt: str) -> None:
+        out = rejects.select(*[f.name for f in schema.REJECT.fields])
+        append_attempt(out, self.path, [], load_id, attempt)
 
     def read(self) -> DataFrame:
         if not _path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema.REJECT)
         rows = self.spark.read.schema(self.STORED).parquet(self.path)
-        return _only_loads(rows, self.log.committed()).drop(LOAD_ID)
+        return committed_only(rows, self.log.committed()).drop(LOAD_ID, ATTEMPT)
+
+
+_KEY = T.StructType([
+    T.StructField("rank", T.IntegerType(), False),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+])
 
 
 class CandleStore:
     """One-second candle state: a base table plus partial candles per load, merged on read."""
 
+    PARTIALS = T.StructType(list(schema.CANDLE.fields) + [
+        T.StructField("open_key", _KEY),
+        T.StructField("close_key", _KEY),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField(LOAD_ID, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+    ])
+
     def __init__(self, spark: SparkSession, root: str, base_path: str | None = None, width=1):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -167,40 +237,31 @@ class CandleStore:
         self.width = width
         self.log = CommitLog(spark, self.root)
 
-    def write(self, ticks: DataFrame, load_id: int) -> None:
-        """Writes (or rewrites) the partial candles of one load's non-cancel ticks."""
+    def write(self, ticks: DataFrame, load_id: int, attempt: str) -> None:
+        """Appends the partial candles of one attempt's non-cancel ticks."""
         partials = candle_ops.incoming_partials(ticks, self.width).drop("stored")
-        out = partials.withColumn("trade_date", utc_date(F.col("ts_bucket"))).withColumn(
-            LOAD_ID, F.lit(int(load_id)).cast("long")
-        )
-        _write_replacing_loads(out, self.path, ["trade_date", LOAD_ID])
-
-    def _latest_compaction(self) -> int | None:
-        fs, p = _hadoop_path(self.spark, f"{self.root}/candle_base")
-        if not fs.exists(p):
-            return None
-        done = [
-            int(s.getPath().getName().split("=", 1)[1])
-            for s in fs.listStatus(p)
-            if s.getPath().getName().startswith("upto=") and fs.exists(
-                self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")
-            )
-        ]
+        out = partials.withColumn("trade_date", utc_date(F.col("ts_bucket")))
+        append_attempt(out, self.path, ["trade_date"], load_id, attempt)
+
+    def _latest_compaction(self) -> tuple[int, str] | None:
+        done = _markers(self.spark, f"{self.root}/_compactions")
         return max(done) if done else None
 
     def _partials(self, after: int | None, since=None) -> DataFrame | None:
-        loads = [n for n in self.log.committed() if after is None or n > after]
-        if not loads or not _path_exists(self.spark, self.path):
+        committed = {n: a for n, a in self.log.committed().items() if after is None or n > after}
+        if not committed or not _path_exists(self.spark, self.path):
             return None
-        rows = _only_loads(self.spark.read.parquet(self.path), loads)
+        rows = committed_only(self.spark.read.schema(self.PARTIALS).parquet(self.path), committed)
         if since is not None:
             rows = rows.where(F.col("trade_date") >= F.lit(since.date()))
-        return rows.drop(LOAD_ID, "trade_date")
+        return rows.drop(LOAD_ID, ATTEMPT, "trade_date")
 
     def base(self) -> tuple[DataFrame | None, int | None]:
-        upto = self._latest_compaction()
-        if upto is not None:
-            return self.spark.read.schema(schema.CANDLE).parquet(f"{self.root}/candle_base/upto={upto}"), upto
+        latest = self._latest_compaction()
+        if latest is not None:
+            upto, attempt = latest
+            path = f"{self.root}/candle_base/upto={upto}/attempt={attempt}"
+            return self.spark.read.schema(schema.CANDLE).parquet(path), upto
         if self.base_path is None:
             return None, None
         return self.spark.read.schema(schema.CANDLE).parquet(self.base_path), None
@@ -215,26 +276,22 @@ class CandleStore:
         partials = self._partials(upto, since)
         if since is not None and base is not None:
             base = base.where(F.col("ts_bucket") >= F.lit(since))
-        if partials is None:
-            if base is None:
-                return self.spark.createDataFrame([], schema.CANDLE)
-            return candle_ops.upsert_partials(base, None)
         if base is None:
             base = self.spark.createDataFrame([], schema.CANDLE)
         return candle_ops.upsert_partials(base, partials)
 
     def compact(self) -> int | None:
-        """Writes the merged state of all committed loads as the new base; returns its load id."""
+        """Writes the merged state of all committed loads as a new base; returns its last load id."""
         committed = self.log.committed()
         if not committed:
             return None
         upto = max(committed)
-        if self._latest_compaction() == upto:
-            return upto
-        merged = self.read()
-        merged.withColumn("trade_date", utc_date(F.col("ts_bucket"))).write.mode("overwrite").partitionBy(
-            "trade_date"
-        ).parquet(f"{self.root}/candle_base/upto={upto}")
+        latest = self._latest_compaction()
+        if latest is not None and latest[0] >= upto:
+            return latest[0]
+        attempt = f"c{uuid.uuid4().hex[:16]}"
+        self.read().write.mode("errorifexists").parquet(f"{self.root}/candle_base/upto={upto}/attempt={attempt}")
+        _touch(self.spark, f"{self.root}/_compactions/{upto}.{attempt}")
         return upto
 
 
@@ -250,19 +307,22 @@ class Store:
         self.candles = CandleStore(spark, self.root, base_candles)
         self.log = CommitLog(spark, self.root)
 
-    def append_ticks(self, ticks: DataFrame, load_id: int) -> None:
-        """Stores one load's decoded ticks (cancels included); a rerun replaces them."""
-        self.ticks.write(ticks, load_id)
+    def begin(self, load_id: int) -> str:
+        """Starts an attempt at a load; pass the returned name to each write and to :meth:`commit`."""
+        return self.log.begin(load_id)
 
-    def quarantine(self, rejects: DataFrame, load_id: int) -> None:
-        """Stores one load's rejected messages with their reasons; a rerun replaces them."""
-        self.rejects.write(rejects, load_id)
+    def append_ticks(self, ticks: DataFrame, load_id: int, attempt: str) -> None:
+        """Stores one attempt's decoded ticks (cancels included)."""
+        self.ticks.write(ticks, load_id, attempt)
 
-    def upsert_candles(self, ticks: DataFrame, load_id: int) -> None:
-        """Merges one load's non-cancel ticks into the candle state (as partials, merged on read)."""
-        self.candles.write(ticks, load_id)
+    def quarantine(self, rejects: DataFrame, load_id: int, attempt: str) -> None:
+        """Stores one attempt's rejected messages with their reasons."""
+        self.rejects.write(rejects, load_id, attempt)
 
-    def commit(self, load_id: int) -> None:
-        """Makes the load visible to readers; call after all of its writes."""
-        self.log.commit(load_id)
+    def upsert_candles(self, ticks: DataFrame, load_id: int, attempt: str) -> None:
+        """Merges one attempt's non-cancel ticks into the candle state (as partials, merged on read)."""
+        self.candles.write(ticks, load_id, attempt)
 
+    def commit(self, load_id: int, attempt: str) -> None:
+        """Makes the attempt visible to readers; call after all of its writes."""
+        self.log.commit(load_id, attempt)

@@ -3,9 +3,10 @@
 :func:`ingest_load` is the whole per-batch job. It runs as a plain batch job
 over any feed DataFrame, and unchanged as the ``foreachBatch`` body of
 :func:`start_ingest`, where the stream's epoch id is the load id. Spark
-replays an uncommitted epoch with the same id after a failure, and every
-write replaces that load's files, so a restart neither loses nor doubles a
-row, even when it stopped between the tick write and the candle write.
+replays an uncommitted epoch with the same id after a failure; the replay
+is a new attempt at that load and only a completed attempt is ever read, so
+a restart neither loses nor doubles a row, even when it stopped between the
+tick write and the candle write.
 """
 
 from __future__ import annotations
@@ -55,15 +56,16 @@ def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = Tru
     """
     if store.log.is_committed(load_id):
         return
+    attempt = store.begin(load_id)
     rows = feed if classified else decode.classify_feed(feed)
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_ticks(decode.ticks_of(rows), load_id)
-        store.quarantine(decode.rejects_of(rows), load_id)
-        # Candles are built from the tick files just written for this load.
-        store.upsert_candles(store.ticks.loads([load_id]), load_id)
-        store.commit(load_id)
+        store.append_ticks(decode.ticks_of(rows), load_id, attempt)
+        store.quarantine(decode.rejects_of(rows), load_id, attempt)
+        # Candles are built from the tick files just written by this attempt.
+        store.upsert_candles(store.ticks.loads({load_id: attempt}), load_id, attempt)
+        store.commit(load_id, attempt)
     finally:
         if persist:
             rows.unpersist()

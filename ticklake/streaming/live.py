@@ -2,8 +2,9 @@
 
 After each micro-batch of the ingest stream has committed its ticks and
 candles, the snapshot is re-evaluated against the committed state only and
-kept under the epoch id, so a reader always sees a snapshot of complete
-batches, and a replayed epoch rewrites its own snapshot.
+appended under the epoch id, so a reader always sees a snapshot of complete
+batches; a replayed epoch that had not committed its snapshot writes it
+again as a new attempt.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.lookback import candle_series, cutoff
 from ticklake.operators.snapshot import SNAPSHOT_COLUMNS, market_snapshot
-from ticklake.sources.store import Store
+from ticklake.sources.store import LOAD_ID, CommitLog, Store, append_attempt, committed_only
 from ticklake.streaming.ingest import DEFAULT_TRIGGER, ingest_load
 
 
@@ -40,6 +41,7 @@ class LiveSnapshot:
         self.minutes = minutes
         self.as_of = as_of
         self.path = f"{store.root}/snapshots"
+        self.log = CommitLog(spark, self.path)
 
     def current(self) -> DataFrame:
         """The snapshot over the stores as they are now (committed loads only)."""
@@ -50,19 +52,16 @@ class LiveSnapshot:
 
     def process(self, messages: DataFrame, epoch: int) -> None:
         ingest_load(self.store, messages, epoch)
-        (
-            self.current()
-            .withColumn("epoch", F.lit(int(epoch)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(self.path)
-        )
+        if self.log.is_committed(epoch):
+            return
+        attempt = self.log.begin(epoch)
+        append_attempt(self.current(), self.path, [], epoch, attempt)
+        self.log.commit(epoch, attempt)
 
     def latest(self) -> DataFrame:
         """The snapshot written after the latest committed micro-batch."""
-        rows = self.spark.read.parquet(self.path)
-        last = rows.agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.col("epoch")).alias("s"))
+        rows = committed_only(self.spark.read.parquet(self.path), self.log.committed())
+        last = rows.agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.col(LOAD_ID)).alias("s"))
         return last.select(*[F.col("s").getField(c).alias(c) for c in SNAPSHOT_COLUMNS])
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = False,

@@ -2,9 +2,10 @@
 
 Both are Spark streaming aggregations in ``update`` mode with checkpointed
 state and no watermark: a tick of any age updates its row. Each micro-batch
-emits the rows it changed as running totals; the sink keeps them per epoch
-(rewriting an epoch on replay) and a reader takes, per key, the row of the
-latest epoch, which is the current value.
+emits the rows it changed as running totals; the sink appends them per
+epoch (a replay is a new attempt, and only committed attempts are read) and
+a reader takes, per key, the row of the latest epoch, which is the current
+value.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from ticklake.operators import decode
 from ticklake.operators.candles import candle_aggs, exclude_cancels, order_key
 from ticklake.operators.stats import flow_aggs
 from ticklake.schema import CANDLE_COLUMNS, CANDLE_KEY
-
-EPOCH = "epoch"
+from ticklake.sources.store import LOAD_ID, CommitLog, append_attempt, committed_only
 
 
 def candle_updates(messages: DataFrame, width=1) -> DataFrame:
@@ -39,13 +39,17 @@ def stats_updates(messages: DataFrame) -> DataFrame:
 
 
 def _write_epoch(df: DataFrame, epoch: int, sink_dir: str) -> None:
-    (
-        df.withColumn(EPOCH, F.lit(int(epoch)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
-        .parquet(sink_dir)
-    )
+    """Appends one epoch's changed rows as an attempt, committed once written.
+
+    A replayed epoch that already committed is skipped; one that did not is
+    written again as a new attempt, and readers see only the committed one.
+    """
+    log = CommitLog(df.sparkSession, sink_dir)
+    if log.is_committed(epoch):
+        return
+    attempt = log.begin(epoch)
+    append_attempt(df, sink_dir, [], epoch, attempt)
+    log.commit(epoch, attempt)
 
 
 def start_updates(updates: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True,
@@ -65,7 +69,7 @@ def start_updates(updates: DataFrame, sink_dir: str, checkpoint: str, available_
 
 def latest_rows(spark: SparkSession, sink_dir: str, key: list[str], columns: list[str]) -> DataFrame:
     """Per key, the row written by the latest epoch: the current running value."""
-    rows = spark.read.parquet(sink_dir)
+    rows = committed_only(spark.read.parquet(sink_dir), CommitLog(spark, sink_dir).committed())
     value_cols = [c for c in columns if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col(EPOCH)).alias("_v"))
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col(LOAD_ID)).alias("_v"))
     return latest.select(*key, *[F.col("_v").getField(c).alias(c) for c in value_cols]).select(*columns)
