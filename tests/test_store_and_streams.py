@@ -159,3 +159,38 @@ def test_batch_ingest_in_small_loads_equals_one_load(spark, tables, workdir, sf0
     expected = C.upsert_candles(tables.candles(), decode.decode_feed(tables.feed()))
     assert rows(store.candles.read()) == rows(expected)
     assert rows(store.rejects.read()) == rows(decode.rejected_messages(tables.feed()))
+
+
+@pytest.fixture()
+def growing_feed(spark, tables, workdir):
+    """A feed folder holding the first half of the messages; the second half is appended later."""
+    path = os.path.join(workdir, "growing")
+    feed = tables.feed()
+    middle = feed.approxQuantile("seq", [0.5], 0.0)[0]
+    feed.where(F.col("seq") <= middle).write.parquet(path)
+
+    def add_rest():
+        feed.where(F.col("seq") > middle).write.mode("append").parquet(path)
+
+    return path, add_rest
+
+
+def test_candle_stream_restart_gives_the_same_result(spark, tables, workdir, growing_feed):
+    path, add_rest = growing_feed
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    running.start_updates(running.candle_updates(feed_stream.read_feed_stream(spark, path, 1)), out, ck).awaitTermination()
+    add_rest()
+    running.start_updates(running.candle_updates(feed_stream.read_feed_stream(spark, path, 1)), out, ck).awaitTermination()
+    got = running.latest_rows(spark, out, schema.CANDLE_KEY, schema.CANDLE_COLUMNS)
+    assert rows(got) == rows(C.candles(decode.decode_feed(tables.feed())))
+
+
+def test_watermarked_stream_restart_gives_the_same_result(spark, tables, workdir, growing_feed):
+    path, add_rest = growing_feed
+    sink = WatermarkedCandles(spark, os.path.join(workdir, "out"), 2.0)
+    ck = os.path.join(workdir, "ck")
+    sink.start(feed_stream.read_feed_stream(spark, path, 1), ck).awaitTermination()
+    add_rest()
+    sink.start(feed_stream.read_feed_stream(spark, path, 1), ck).awaitTermination()
+    expected = lateness.candles_with_watermark(decode.decode_feed(tables.feed()), 2.0)
+    assert rows(sink.read()) == rows(expected)
