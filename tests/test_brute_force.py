@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_root
-from test_decode_brute_force import parse_instant, reference_decode
+from test_decode_brute_force import parse_instant, decode_by_rules
 from ticklake.operators import candles as C
 from ticklake.operators import decode, encode, lateness, metrics, quality, spoofing
 from ticklake.sources.tables import Tables
@@ -35,7 +35,7 @@ def feed_rows():
 def decoded(feed_rows):
     out = []
     for r in feed_rows:
-        f = reference_decode(r["value"])
+        f = decode_by_rules(r["value"])
         if f is not None:
             out.append({"seq": r["seq"], "batch_id": r["batch_id"], "received_at": r["received_at"],
                         "ts": f[0], "symbol": f[1], "price": f[3], "size": f[4], "order_type": f[5]})
@@ -54,7 +54,7 @@ def test_duplicate_messages(tables, feed_rows):
     expected = {
         min(x["seq"] for x in rows): (
             max(x["seq"] for x in rows), len(rows), sum(bool(x["redelivered"]) for x in rows),
-            len({x["batch_id"] for x in rows}), reference_decode(value) is not None,
+            len({x["batch_id"] for x in rows}), decode_by_rules(value) is not None,
         )
         for value, rows in groups.items() if len(rows) > 1
     }

@@ -1,6 +1,6 @@
 """The decoder against an independent row-by-row implementation of the message rules.
 
-The reference here uses Python's ``json`` module and ``decimal`` arithmetic
+The row-by-row version here uses Python's ``json`` module and ``decimal`` arithmetic
 on every message of the test feeds; Spark's result must agree on which
 messages are ticks and on every decoded value.
 """
@@ -38,7 +38,7 @@ def parse_instant(text: str):
     return base + timedelta(microseconds=micros) - offset
 
 
-def reference_decode(value: bytes | None):
+def decode_by_rules(value: bytes | None):
     """The tick fields of a valid message, or None."""
     if value is None:
         return None
@@ -78,12 +78,12 @@ def _utc(ts):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decoder_matches_row_by_row_reference(spark, folder):
+def test_decoder_matches_row_by_row_version(spark, folder):
     tables_dir = str(data_root() / folder)
     raw = pq.read_table(f"{tables_dir}/tick_feed.parquet", columns=["seq", "value"]).to_pylist()
     expected = {}
     for row in raw:
-        fields = reference_decode(row["value"])
+        fields = decode_by_rules(row["value"])
         if fields is not None:
             expected[row["seq"]] = fields
     feed = Tables(spark, tables_dir).feed()

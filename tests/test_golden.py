@@ -188,6 +188,7 @@ CASES = [
 
 def test_messages_are_routed(spark):
     rows = [(i, 0, t(0), False, body.encode()) for i, (body, _) in enumerate(CASES)]
+    # A made-up body with bytes that are not UTF-8.
     rows.append((len(CASES), 0, t(0), False, b'{"ts":"2024-01-01T00:00:00Z","sy\xff\xfembol":"AAA"}'))
     feed = spark.createDataFrame(rows, schema.FEED)
     ok = {r.seq for r in decode.decode_feed(feed).collect()}

@@ -73,7 +73,7 @@ def _day(us):
 def order_size_zscore(ticks: DataFrame, window_s: int = DEFAULT_ZSCORE_WINDOW_S) -> DataFrame:
     """Each tick's size scored against its symbol's sizes in the preceding ``window_s`` seconds.
 
-    The reference sample is every tick of the same exact symbol whose second
+    The comparison sample is every tick of the same exact symbol whose second
     lies in ``[s - window_s, s)`` for the tick's second ``s`` (earlier seconds
     only, so a burst does not dilute its own score). ``zscore`` is
     ``(size - mean) / stddev`` with the population standard deviation, null
