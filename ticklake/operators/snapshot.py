@@ -140,10 +140,15 @@ def _bucket(us, unit: int):
 
 
 def _level_sums(rows, unit: int):
-    """Sums per ``(symbol, bucket)``; a bucket holds at most one candle second below a day."""
+    """Sums per ``(symbol, bucket)``; a bucket holds at most one candle second below a day.
+
+    ``probe`` marks buckets that hold a poll cutoff: only those rows are
+    joined back to the polls once the window has used every row.
+    """
     return rows.groupBy("symbol", _bucket(F.col("t_us"), unit).alias("b")).agg(
         *[F.sum(m).alias(m) for m in ["n", "cancels", "limits", "markets", "psum"]],
         F.max("candles").alias("candles"),
+        F.max("probe").alias("probe"),
     )
 
 
@@ -172,14 +177,14 @@ def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: Dat
     candle_events = candles.select(
         "symbol", F.unix_micros(F.col("ts_bucket")).alias("t_us"), *_zero_measures()[:5], F.lit(1).cast("long").alias("candles")
     )
-    events = tick_events.unionByName(candle_events)
-    probe_points = probes.select("symbol", F.col("c_us").alias("t_us"), *_zero_measures())
+    events = tick_events.unionByName(candle_events).withColumn("probe", F.lit(False))
+    probe_points = probes.select("symbol", F.col("c_us").alias("t_us"), *_zero_measures(), F.lit(True).alias("probe"))
 
     # Seconds over the whole history; days are built from them so that a
     # candle second counts once however many copies the table holds.
     seconds = _level_sums(events.unionByName(probe_points), MICROS_PER_SECOND)
     days = seconds.groupBy("symbol", _bucket(F.col("b"), MICROS_PER_DAY).alias("b")).agg(
-        *[F.sum(m).alias(m) for m in _MEASURES]
+        *[F.sum(m).alias(m) for m in _MEASURES], F.max("probe").alias("probe")
     )
     levels = {MICROS_PER_DAY: days, MICROS_PER_SECOND: seconds}
     # Finer levels only inside the seconds and milliseconds that hold a cutoff.
@@ -198,9 +203,10 @@ def answer_snapshot_requests(requests: DataFrame, candles: DataFrame, ticks: Dat
         part = _from_here if unit == 1 else _after
         suffix = rows.select(
             "symbol",
+            "probe",
             F.col("b").alias(f"b{i}"),
             *[part(m, window, "b").alias(f"l{i}_{m}") for m in _MEASURES],
-        )
+        ).where(F.col("probe")).drop("probe")
         joined = joined.withColumn(f"b{i}", _bucket(F.col("c_us"), unit)).join(suffix, ["symbol", f"b{i}"], "left")
 
     latest = candles.groupBy("symbol").agg(F.max_by("close", "ts_bucket").alias("latest_close"))
