@@ -248,3 +248,9 @@ def test_packed_key_is_refused_outside_its_range():
     assert not C.packed_key_fits((0, 2**43), 1)
     assert C.packed_key_fits((0, 2**43 - 1), 1)
     assert not C.packed_key_fits((0, 2**37), 60)
+
+
+def test_daily_packed_key_matches_struct_key(nine):
+    packed = stats.daily_ohlcv(nine, C.seq_range(nine)).collect()
+    plain = stats.daily_ohlcv(nine).collect()
+    assert sorted(packed) == sorted(plain)

@@ -94,7 +94,7 @@ def packed_key_fits(seq_range: tuple[int, int] | None, width=1) -> bool:
     return 0 <= lo and hi < 2 ** packed_seq_bits(width)
 
 
-def packed_event_key(width=1) -> Column:
+def packed_event_key(width=1, bucket_col: str = "ts_bucket") -> Column:
     """Event-time order ``(ts, seq)`` within one bucket as a single long.
 
     The offset of ``ts`` inside its bucket takes the high bits and ``seq`` the
@@ -102,7 +102,7 @@ def packed_event_key(width=1) -> Column:
     A long key keeps ``min_by``/``max_by`` in a hash aggregate (a struct key
     forces a sort-based one). Valid only when :func:`packed_key_fits`.
     """
-    offset = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("ts_bucket"))
+    offset = F.unix_micros(F.col("ts")) - F.unix_micros(F.col(bucket_col))
     return offset * F.lit(2 ** packed_seq_bits(width)) + F.col("seq")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.time import floor_time, instant, utc_date
-from ticklake.operators.candles import is_cancel, order_key
+from ticklake.operators.candles import is_cancel, order_key, packed_event_key, packed_key_fits
 from ticklake.operators.lookback import DEFAULT_MINUTES, symbol_lookback
 
 STATS_COLUMNS = ["total_ticks", "cancels", "limits", "markets", "avg_price"]
@@ -93,17 +93,24 @@ def order_type_counts(ticks: DataFrame, width=60) -> DataFrame:
     )
 
 
-def daily_ohlcv(ticks: DataFrame) -> DataFrame:
+def daily_ohlcv(ticks: DataFrame, seq_range: tuple[int, int] | None = None) -> DataFrame:
     """Per UTC trading day and exact symbol: OHLC and volume of trades, plus all ticks and cancels.
 
     Trades are the non-cancel ticks; open and close follow event time
     ``(ts, seq)``. A day of only cancels has null prices and zero volume.
+    A known ``seq_range`` that fits lets the event-time key be a packed long
+    (hash aggregation); otherwise it is a struct.
     """
+    day = 86_400
     trade = ~is_cancel(F.col("order_type"))
-    key = F.when(trade, order_key("event_time"))
+    if packed_key_fits(seq_range, day):
+        key = F.when(trade, packed_event_key(day, "_day_start"))
+    else:
+        key = F.when(trade, order_key("event_time"))
     trade_price = F.when(trade, F.col("price"))
     return (
         ticks.withColumn("trade_date", utc_date(F.col("ts")))
+        .withColumn("_day_start", floor_time(F.col("ts"), day))
         .groupBy("trade_date", "symbol")
         .agg(
             F.min_by("price", key).alias("open"),

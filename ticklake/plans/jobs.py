@@ -110,7 +110,8 @@ def order_type_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.daily_ohlcv(_t(spark, tables_dir).ticks())
+    ticks = _t(spark, tables_dir).ticks()
+    return stats.daily_ohlcv(ticks, candle_ops.seq_range(ticks))
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
