@@ -194,3 +194,21 @@ def test_watermarked_stream_restart_gives_the_same_result(spark, tables, workdir
     sink.start(feed_stream.read_feed_stream(spark, path, 1), ck).awaitTermination()
     expected = lateness.candles_with_watermark(decode.decode_feed(tables.feed()), 2.0)
     assert rows(sink.read()) == rows(expected)
+
+
+def test_live_snapshot_equals_batch_snapshot(spark, tables, spool, workdir, sf001):
+    from ticklake.operators.snapshot import market_snapshot
+    from ticklake.streaming.live import LiveSnapshot
+
+    store = Store(spark, os.path.join(workdir, "store"), base_ticks=table_path(sf001, "ticks"),
+                  base_candles=table_path(sf001, "candles_1s"))
+    live = LiveSnapshot(spark, store, "QXR", 5, "2026-03-11T19:00:00Z")
+    live.start(feed_stream.read_feed_stream(spark, spool, 1), os.path.join(workdir, "ck"), available_now=True).awaitTermination()
+    accepted = decode.decode_feed(tables.feed())
+    expected = market_snapshot(
+        C.upsert_candles(tables.candles(), accepted),
+        tables.ticks().unionByName(accepted),
+        "QXR", 5, "2026-03-11T19:00:00Z",
+    )
+    assert rows(live.latest()) == rows(expected)
+    assert len(store.log.committed()) >= 4
