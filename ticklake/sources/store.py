@@ -62,13 +62,9 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
-def _markers(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """``(load_id, attempt)`` of the ``N.A`` marker files in ``folder``."""
-    fs, p = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return []
+def _parse_markers(statuses) -> list[tuple[int, str]]:
     out = []
-    for status in fs.listStatus(p):
+    for status in statuses or []:
         name = status.getPath().getName()
         load, _, attempt = name.partition(".")
         if load.lstrip("-").isdigit() and attempt:
@@ -76,6 +72,21 @@ def _markers(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     return out
 
 
+def _markers(spark: SparkSession, folder: str, load_id: int | None = None) -> list[tuple[int, str]]:
+    """``(load_id, attempt)`` of the ``N.A`` marker files in ``folder``.
+
+    With ``load_id`` only that load's markers are listed, through a glob on
+    its ``N.`` prefix, so a per-batch check does not list every marker.
+    """
+    if load_id is not None:
+        fs, p = _hadoop_path(spark, f"{folder}/{int(load_id)}.*")
+        return _parse_markers(fs.globStatus(p))
+    fs, p = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return _parse_markers(fs.listStatus(p))
+
+
 def append_attempt(df: DataFrame, path: str, partition_cols: list[str], load_id: int, attempt: str) -> None:
     """Appends ``df`` as one attempt of a load under ``partition_cols + [load_id, attempt]``."""
     (
@@ -127,7 +138,7 @@ class CommitLog:
 
     def begin(self, load_id: int) -> str:
         """Names a new attempt at ``load_id``: ``a0`` the first time, a unique name after."""
-        tried = [a for n, a in _markers(self.spark, f"{self.root}/_attempts") if n == int(load_id)]
+        tried = _markers(self.spark, f"{self.root}/_attempts", load_id)
         attempt = FIRST_ATTEMPT if not tried else f"r{uuid.uuid4().hex[:16]}"
         _touch(self.spark, f"{self.root}/_attempts/{int(load_id)}.{attempt}")
         return attempt
@@ -145,7 +156,7 @@ class CommitLog:
         return out
 
     def is_committed(self, load_id: int) -> bool:
-        return int(load_id) in self.committed()
+        return bool(_markers(self.spark, f"{self.root}/_commits", load_id))
 
 
 class TickStore:
