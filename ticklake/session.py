@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def tuned_builder(app_name: str = "ticklake", master: str | None = None) -> SparkSession.Builder:
+def tuned_builder(app_name: str = "ticklake", master: str | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """A session builder with the settings the tick jobs are written for.
 
     UTC session time, adaptive execution with skew-join splitting and
@@ -26,11 +27,15 @@ def tuned_builder(app_name: str = "ticklake", master: str | None = None) -> Spar
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        # Set high for big inputs; adaptive execution coalesces small partitions.
+        builder = builder.config("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.parquet.aggregatePushdown", "true")
         .config(
