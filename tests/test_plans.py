@@ -50,3 +50,18 @@ def test_no_python_evaluation(spark, sf01, name):
 def test_event_time_candles_hash_aggregate_with_packed_key(spark, sf01):
     plan = plan_text(jobs.candles_event_time(spark, sf01))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_store_lookback_prunes_date_and_load_partitions(spark, sf001, workdir):
+    from ticklake.sources.store import Store
+    from ticklake.sources.tables import Tables, table_path
+    from ticklake.streaming.ingest import ingest_load
+    from ticklake.streaming.live import store_snapshot
+
+    store = Store(spark, workdir, base_ticks=table_path(sf001, "ticks"), base_candles=table_path(sf001, "candles_1s"))
+    ingest_load(store, Tables(spark, sf001).feed(), 0)
+    _, stats = store_snapshot(store, "QXR", 5, "2026-03-11T19:00:00Z")
+    partition_filters = [line for line in plan_text(stats).splitlines() if line.startswith("PartitionFilters")]
+    assert len(partition_filters) == 2
+    for line in partition_filters:
+        assert "trade_date" in line and "2026-03-11" in line and "load_id" in line
