@@ -212,3 +212,18 @@ def test_live_snapshot_equals_batch_snapshot(spark, tables, spool, workdir, sf00
     )
     assert rows(live.latest()) == rows(expected)
     assert len(store.log.committed()) >= 4
+
+
+def test_candle_store_apply_twice_changes_nothing(spark, tables, workdir, sf001):
+    from ticklake.sources.store import CandleStore
+
+    store = CandleStore(spark, workdir, base_path=table_path(sf001, "candles_1s"))
+    incoming = decode.decode_feed(tables.feed())
+    store.apply(incoming, 0)
+    once = rows(store.read())
+    store.apply(incoming, 0)
+    assert rows(store.read()) == once == rows(C.upsert_candles(tables.candles(), incoming))
+    # A failed attempt at the next load is never read; its retry is.
+    failed = store.log.begin(1)
+    store.write(incoming, 1, failed)
+    assert rows(store.read()) == once

@@ -38,19 +38,17 @@ def _run(query) -> None:
 def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the stored candles merged with the feed's accepted ticks, and reads them back.
 
-    The feed's ticks are applied as one load, twice, to show that a repeated
-    batch changes nothing. The merged table is then compacted into a new
-    base, one row per key.
+    The feed's ticks are applied as one load, twice: the repeat changes
+    nothing. The merged table is then compacted into a new base, one row per
+    key.
     """
     t = Tables(spark, tables_dir)
     root = fresh_work_dir(spark, "candle_upsert")
     store = CandleStore(spark, root, base_path=table_path(tables_dir, "candles_1s"))
     incoming = decode.decode_feed(t.feed())
-    for _ in range(2):
-        # Applying the same batch again is a new attempt at the same load; only one is read.
-        attempt = store.log.begin(0)
-        store.write(incoming, 0, attempt)
-        store.log.commit(0, attempt)
+    store.apply(incoming, 0)
+    # Applying the same batch again finds the load committed and changes nothing.
+    store.apply(incoming, 0)
     store.compact()
     return store.read()
 
@@ -64,22 +62,17 @@ def candle_upsert_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
 
-    The feed's load is written twice, as a failed attempt and its retry, to
-    show that a retry does not add rows.
+    The feed's load is written twice; the repeat adds no rows. A retry after
+    a failed attempt writes a new attempt, and only the committed one is read.
     """
     t = Tables(spark, tables_dir)
     root = fresh_work_dir(spark, "tick_store")
     store = TickStore(spark, root)
-    first = store.log.begin(0)
-    store.write(t.ticks(), 0, first)
-    store.log.commit(0, first)
+    store.append(t.ticks(), 0)
     accepted = decode.decode_feed(t.feed())
-    # A failed attempt at load 1, then its retry: only the committed retry is read.
-    failed = store.log.begin(1)
-    store.write(accepted, 1, failed)
-    retry = store.log.begin(1)
-    store.write(accepted, 1, retry)
-    store.log.commit(1, retry)
+    store.append(accepted, 1)
+    # Writing the batch again finds the load committed and adds nothing.
+    store.append(accepted, 1)
     return store.read().select(*schema.TICK_COLUMNS, "trade_date")
 
 

@@ -180,6 +180,14 @@ class TickStore:
         out = ticks.select(*schema.TICK_COLUMNS).withColumn("trade_date", utc_date(F.col("ts")))
         append_attempt(out, self.path, ["trade_date"], load_id, attempt)
 
+    def append(self, ticks: DataFrame, load_id: int) -> None:
+        """Stores ``ticks`` as load ``load_id`` in one call; a load already committed is left as it is."""
+        if self.log.is_committed(load_id):
+            return
+        attempt = self.log.begin(load_id)
+        self.write(ticks, load_id, attempt)
+        self.log.commit(load_id, attempt)
+
     def loads(self, committed: dict[int, str] | None = None) -> DataFrame:
         """Rows of the given ``{load: attempt}`` (default: all committed loads), with ``trade_date``."""
         committed = self.log.committed() if committed is None else committed
@@ -254,6 +262,14 @@ class CandleStore:
         out = partials.withColumn("trade_date", utc_date(F.col("ts_bucket")))
         append_attempt(out, self.path, ["trade_date"], load_id, attempt)
 
+    def apply(self, ticks: DataFrame, load_id: int) -> None:
+        """Merges ``ticks`` as load ``load_id`` in one call; a load already committed is left as it is."""
+        if self.log.is_committed(load_id):
+            return
+        attempt = self.log.begin(load_id)
+        self.write(ticks, load_id, attempt)
+        self.log.commit(load_id, attempt)
+
     def _latest_compaction(self) -> tuple[int, str] | None:
         done = _markers(self.spark, f"{self.root}/_compactions")
         return max(done) if done else None
