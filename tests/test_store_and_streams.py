@@ -227,3 +227,14 @@ def test_candle_store_apply_twice_changes_nothing(spark, tables, workdir, sf001)
     failed = store.log.begin(1)
     store.write(incoming, 1, failed)
     assert rows(store.read()) == once
+
+
+def test_batch_ingest_refuses_another_load_width(spark, tables, workdir):
+    from ticklake.streaming.ingest import ingest_feed
+
+    store = Store(spark, workdir)
+    ingest_feed(store, tables.feed(), batches_per_load=2)
+    with pytest.raises(ValueError):
+        ingest_feed(store, tables.feed(), batches_per_load=3)
+    ingest_feed(store, tables.feed(), batches_per_load=2)
+    assert store.ticks.read().count() == decode.decode_feed(tables.feed()).count()

@@ -158,6 +158,22 @@ class CommitLog:
     def is_committed(self, load_id: int) -> bool:
         return bool(_markers(self.spark, f"{self.root}/_commits", load_id))
 
+    def fix_load_width(self, batches_per_load: int) -> None:
+        """Records how many feed batches make one load, or checks it against the recorded value.
+
+        Load ids are derived from feed batch ids; mixing widths in one store
+        would give the same batches two load ids and store them twice.
+        """
+        fs, p = _hadoop_path(self.spark, f"{self.root}/_load_width")
+        known = [int(s.getPath().getName()) for s in (fs.listStatus(p) if fs.exists(p) else [])
+                 if s.getPath().getName().isdigit()]
+        if not known:
+            _touch(self.spark, f"{self.root}/_load_width/{int(batches_per_load)}")
+        elif known != [int(batches_per_load)]:
+            raise ValueError(
+                f"store {self.root} holds loads of {known[0]} feed batches; got batches_per_load={batches_per_load}"
+            )
+
 
 class TickStore:
     """Typed ticks partitioned by UTC date, load and attempt, optionally over a base table."""

@@ -78,8 +78,11 @@ def ingest_feed(store: Store, feed: DataFrame, batches_per_load: int = 100_000)
     k``, so each load has a bounded size (it is persisted while its three
     writes run) and a failed load can be rerun on its own; loads already
     committed are skipped. The filter on ``batch_id`` reaches the Parquet scan.
-    Returns the load ids.
+    A store keeps the ``batches_per_load`` it was first filled with, so a
+    rerun with another width cannot store the same batches twice. Returns
+    the load ids.
     """
+    store.log.fix_load_width(batches_per_load)
     bounds = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
     if bounds[0] is None:
         return []
