@@ -19,6 +19,7 @@ from ticklake.streaming.live import store_snapshot
 from ticklake.streaming.watermarked import WatermarkedCandles
 
 from compare import normalize
+from conftest import data_root
 
 
 def rows(df):
@@ -229,12 +230,15 @@ def test_candle_store_apply_twice_changes_nothing(spark, tables, workdir, sf001)
     assert rows(store.read()) == once
 
 
-def test_batch_ingest_refuses_another_load_width(spark, tables, workdir):
+def test_store_refuses_another_kind_of_load(spark, tables, workdir):
     from ticklake.streaming.ingest import ingest_feed
 
     store = Store(spark, workdir)
     ingest_feed(store, tables.feed(), batches_per_load=2)
     with pytest.raises(ValueError):
         ingest_feed(store, tables.feed(), batches_per_load=3)
+    with pytest.raises(ValueError):
+        start_ingest(feed_stream.read_feed_stream(spark, table_path(str(data_root() / "sf0.001"), "tick_feed")),
+                     store, os.path.join(workdir, "ck"), available_now=True)
     ingest_feed(store, tables.feed(), batches_per_load=2)
     assert store.ticks.read().count() == decode.decode_feed(tables.feed()).count()

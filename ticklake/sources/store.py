@@ -158,21 +158,20 @@ class CommitLog:
     def is_committed(self, load_id: int) -> bool:
         return bool(_markers(self.spark, f"{self.root}/_commits", load_id))
 
-    def fix_load_width(self, batches_per_load: int) -> None:
-        """Records how many feed batches make one load, or checks it against the recorded value.
+    def fix_load_kind(self, kind: str) -> None:
+        """Records what load ids mean in this store, or checks it against the recorded meaning.
 
-        Load ids are derived from feed batch ids; mixing widths in one store
-        would give the same batches two load ids and store them twice.
+        ``kind`` is ``stream`` (load ids are a stream's epoch ids) or
+        ``batches-N`` (load ``k`` holds feed batches ``k*N`` to ``k*N + N - 1``).
+        Mixing kinds in one store would give the same messages two load ids
+        and store them twice, or skip new ones as already committed.
         """
-        fs, p = _hadoop_path(self.spark, f"{self.root}/_load_width")
-        known = [int(s.getPath().getName()) for s in (fs.listStatus(p) if fs.exists(p) else [])
-                 if s.getPath().getName().isdigit()]
+        fs, p = _hadoop_path(self.spark, f"{self.root}/_load_kind")
+        known = sorted(s.getPath().getName() for s in (fs.listStatus(p) if fs.exists(p) else []))
         if not known:
-            _touch(self.spark, f"{self.root}/_load_width/{int(batches_per_load)}")
-        elif known != [int(batches_per_load)]:
-            raise ValueError(
-                f"store {self.root} holds loads of {known[0]} feed batches; got batches_per_load={batches_per_load}"
-            )
+            _touch(self.spark, f"{self.root}/_load_kind/{kind}")
+        elif known != [kind]:
+            raise ValueError(f"store {self.root} holds loads of kind {known[0]!r}; this run uses {kind!r}")
 
 
 class TickStore:

@@ -78,11 +78,11 @@ def ingest_feed(store: Store, feed: DataFrame, batches_per_load: int = 100_000)
     k``, so each load has a bounded size (it is persisted while its three
     writes run) and a failed load can be rerun on its own; loads already
     committed are skipped. The filter on ``batch_id`` reaches the Parquet scan.
-    A store keeps the ``batches_per_load`` it was first filled with, so a
-    rerun with another width cannot store the same batches twice. Returns
-    the load ids.
+    A store keeps the ``batches_per_load`` it was first filled with (and
+    refuses stream epochs), so a rerun with another width cannot store the
+    same batches twice. Returns the load ids.
     """
-    store.log.fix_load_width(batches_per_load)
+    store.log.fix_load_kind(f"batches-{int(batches_per_load)}")
     bounds = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
     if bounds[0] is None:
         return []
@@ -102,8 +102,10 @@ def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: st
     ``trigger`` is the processing-time interval (2 seconds by default);
     ``available_now`` drains what is waiting and stops, for backfills and
     tests. The checkpoint ties the stream to this store: a new checkpoint
-    restarts epoch ids at 0.
+    restarts epoch ids at 0. The store records that its load ids are epoch
+    ids and refuses batch loads.
     """
+    store.log.fix_load_kind("stream")
     writer = observed(messages).writeStream.foreachBatch(
         lambda df, epoch: ingest_load(store, df, epoch, classified=True)
     ).option("checkpointLocation", checkpoint)

@@ -66,6 +66,7 @@ class LiveSnapshot:
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = False,
               trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+        self.store.log.fix_load_kind("stream")
         writer = messages.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
