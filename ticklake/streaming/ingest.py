@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.functions.time import floor_time
 from ticklake.operators import decode
 from ticklake.sources.store import Store
+from ticklake.streaming.feed import start_with_trigger
 
 DEFAULT_TRIGGER = "2 seconds"
 LIVE_METRICS = "ingest_batch"
@@ -111,8 +112,4 @@ def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: st
     ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_with_trigger(writer, available_now, trigger)

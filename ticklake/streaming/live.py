@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators.lookback import candle_series, cutoff
 from ticklake.operators.snapshot import SNAPSHOT_COLUMNS, market_snapshot
 from ticklake.sources.store import LOAD_ID, CommitLog, Store, append_attempt, committed_only
+from ticklake.streaming.feed import start_with_trigger
 from ticklake.streaming.ingest import DEFAULT_TRIGGER, ingest_load
 
 
@@ -68,8 +69,4 @@ class LiveSnapshot:
               trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
         self.store.log.fix_load_kind("stream")
         writer = messages.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif trigger:
-            writer = writer.trigger(processingTime=trigger)
-        return writer.start()
+        return start_with_trigger(writer, available_now, trigger)

@@ -20,6 +20,7 @@ from ticklake.operators.candles import candle_aggs, exclude_cancels, order_key
 from ticklake.operators.stats import flow_aggs
 from ticklake.schema import CANDLE_COLUMNS, CANDLE_KEY
 from ticklake.sources.store import LOAD_ID, CommitLog, append_attempt, committed_only
+from ticklake.streaming.feed import start_with_trigger
 
 
 def candle_updates(messages: DataFrame, width=1) -> DataFrame:
@@ -60,11 +61,7 @@ def start_updates(updates: DataFrame, sink_dir: str, checkpoint: str, available_
         .foreachBatch(lambda df, epoch: _write_epoch(df, epoch, sink_dir))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_with_trigger(writer, available_now, trigger)
 
 
 def latest_rows(spark: SparkSession, sink_dir: str, key: list[str], columns: list[str]) -> DataFrame:
