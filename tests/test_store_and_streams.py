@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake import schema
 from ticklake.operators import candles as C
-from ticklake.operators import decode, lateness, stats
+from ticklake.operators import decode, lateness, metrics, stats
 from ticklake.sources.store import Store, TickStore
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming import feed as feed_stream
@@ -51,6 +51,7 @@ def test_ingest_rerun_and_crash_between_writes(spark, tables, workdir, sf001):
     assert store.log.committed()[0] != crashed
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(decode.decode_feed(feed))
     assert rows(store.rejects.read()) == rows(decode.rejected_messages(feed))
+    assert rows(store.metrics.read()) == rows(metrics.batch_metrics(feed))
     expected = C.upsert_candles(tables.candles(), decode.decode_feed(feed))
     assert rows(store.candles.read()) == rows(expected)
     store.candles.compact()

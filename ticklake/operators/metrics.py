@@ -17,7 +17,11 @@ def batch_metrics(feed: DataFrame, width=1) -> DataFrame:
     accepted non-cancel ticks. A batch holds at most a bounded number of
     messages, so grouping by it cannot skew. Law: accepted + rejected = messages.
     """
-    classified = decode.classify_feed(feed)
+    return metrics_of(decode.classify_feed(feed), width)
+
+
+def metrics_of(classified: DataFrame, width=1) -> DataFrame:
+    """:func:`batch_metrics` of already classified messages (see ``decode.classify_feed``)."""
     ok = F.col("reason").isNull()
     trade = ok & ~is_cancel(F.col("order_type"))
     candle_key = F.when(trade, F.struct(floor_time(F.col("ts"), width).alias("b"), F.col("symbol").alias("s")))

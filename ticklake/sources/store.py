@@ -23,6 +23,7 @@ Layout under ``root``::
 
     ticks/trade_date=YYYY-MM-DD/load_id=N/attempt=A/
     rejects/load_id=N/attempt=A/
+    batch_metrics/load_id=N/attempt=A/
     candle_partials/trade_date=YYYY-MM-DD/load_id=N/attempt=A/
     candle_base/upto=N/attempt=A/        (compactions)
     _attempts/N.A   _commits/N.A   _compactions/N.A   (empty marker files)
@@ -337,8 +338,39 @@ class CandleStore:
         return upto
 
 
+class MetricsStore:
+    """Per-feed-batch ingest metrics, partitioned by load and attempt."""
+
+    STORED = T.StructType([
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("accepted", T.LongType()),
+        T.StructField("rejected", T.LongType()),
+        T.StructField("cancels", T.LongType()),
+        T.StructField("candles", T.LongType()),
+        T.StructField(LOAD_ID, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+    ])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/batch_metrics"
+        self.log = CommitLog(spark, root)
+
+    def write(self, metrics: DataFrame, load_id: int, attempt: str) -> None:
+        out = metrics.select(*[f.name for f in self.STORED.fields if f.name not in (LOAD_ID, ATTEMPT)])
+        append_attempt(out, self.path, [], load_id, attempt)
+
+    def read(self) -> DataFrame:
+        """Metrics of every committed load, one row per feed batch and load."""
+        if not _path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.STORED).drop(LOAD_ID, ATTEMPT)
+        rows = self.spark.read.schema(self.STORED).parquet(self.path)
+        return committed_only(rows, self.log.committed()).drop(LOAD_ID, ATTEMPT)
+
+
 class Store:
-    """The consumer's three tables and their shared commit log."""
+    """The consumer's tables (ticks, rejects, candles, batch metrics) and their shared commit log."""
 
     def __init__(self, spark: SparkSession, root: str, base_ticks: str | None = None,
                  base_candles: str | None = None):
@@ -347,6 +379,7 @@ class Store:
         self.ticks = TickStore(spark, self.root, base_ticks)
         self.rejects = RejectStore(spark, self.root)
         self.candles = CandleStore(spark, self.root, base_candles)
+        self.metrics = MetricsStore(spark, self.root)
         self.log = CommitLog(spark, self.root)
 
     def begin(self, load_id: int) -> str:
@@ -365,6 +398,10 @@ class Store:
         """Merges one attempt's non-cancel ticks into the candle state (as partials, merged on read)."""
         self.candles.write(ticks, load_id, attempt)
 
+    def record_metrics(self, metrics: DataFrame, load_id: int, attempt: str) -> None:
+        """Stores one attempt's per-feed-batch counts (see ``operators.metrics``)."""
+        self.metrics.write(metrics, load_id, attempt)
+
     def commit(self, load_id: int, attempt: str) -> None:
         """Makes the attempt visible to readers; call after all of its writes."""
         self.log.commit(load_id, attempt)

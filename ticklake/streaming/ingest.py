@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.time import floor_time
-from ticklake.operators import decode
+from ticklake.operators import decode, metrics
 from ticklake.sources.store import Store
 from ticklake.streaming.feed import start_with_trigger
 
@@ -47,7 +47,7 @@ def observed(messages: DataFrame) -> DataFrame:
 
 def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = True,
                 classified: bool = False) -> None:
-    """Stores one load: ticks, then rejects, then candle partials, then the commit marker.
+    """Stores one load: ticks, rejects, batch metrics, candle partials, then the commit marker.
 
     ``feed`` holds raw messages, or classified ones (from :func:`observed`)
     when ``classified`` is true. The decoded batch feeds three writes, so it
@@ -64,6 +64,7 @@ def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = Tru
     try:
         store.append_ticks(decode.ticks_of(rows), load_id, attempt)
         store.quarantine(decode.rejects_of(rows), load_id, attempt)
+        store.record_metrics(metrics.metrics_of(rows), load_id, attempt)
         # Candles are built from the tick files just written by this attempt.
         store.upsert_candles(store.ticks.loads({load_id: attempt}), load_id, attempt)
         store.commit(load_id, attempt)
