@@ -9,9 +9,10 @@ it stored, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklake import schema
-from ticklake.operators import decode, metrics
+from ticklake.operators import decode, metrics, spoofing
 from ticklake.operators.candles import upsert_candles
 from ticklake.plans.jobs import DEFAULT_MINUTES, DEFAULT_SYMBOL, LIVE_AS_OF
 from ticklake.session import fresh_work_dir
@@ -153,3 +154,18 @@ def live_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
     _run(live.start(messages, f"{root}/checkpoint", available_now=True))
     return live.latest()
+
+
+def spoofing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags bursts of large limit orders followed by rapid cancels, writes them to an alerts table
+    and returns this run's alerts read back from it."""
+    root = fresh_work_dir(spark, "alerts")
+    run_id = root.rsplit("-", 1)[-1]
+    alerts = spoofing.spoofing_alerts(Tables(spark, tables_dir).ticks())
+    spoofing.write_alerts(alerts, f"{root}/alerts", run_id)
+    return (
+        spark.read.parquet(f"{root}/alerts")
+        .where(F.col("run_id") == F.lit(run_id))
+        .select("symbol", "alert_second", "large_orders", "large_volume", "cancels_after", "cancel_share")
+    )
+
