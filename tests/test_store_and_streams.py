@@ -93,8 +93,8 @@ def test_ingest_stream_with_restart_equals_batch(spark, tables, spool, workdir,
     q.awaitTermination()
     expected = C.upsert_candles(tables.candles(), decode.decode_feed(tables.feed()))
     assert len(store.log.committed()) >= 4
-    live = [p["observedMetrics"][LIVE_METRICS] for p in q.recentProgress if LIVE_METRICS in p.get("observedMetrics", {})]
-    assert all(m["accepted"] + m["rejected"] == m["messages"] for m in live)
+    assert rows(store.metrics.read().groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in ("messages", "accepted", "rejected", "cancels")])) == \
+        rows(metrics.batch_metrics(tables.feed()).select("batch_id", "messages", "accepted", "rejected", "cancels"))
     assert rows(store.candles.read()) == rows(expected)
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(decode.decode_feed(tables.feed()))
 
@@ -105,7 +105,6 @@ def test_first_run_reports_every_message(spark, tables, spool, workdir):
     q.awaitTermination()
     live = [p["observedMetrics"][LIVE_METRICS] for p in q.recentProgress if LIVE_METRICS in p.get("observedMetrics", {})]
     assert sum(m["messages"] for m in live) == tables.feed().count()
-    assert sum(m["rejected"] for m in live) == decode.rejected_messages(tables.feed()).count()
 
 
 def test_store_snapshot_halves_share_as_of(spark, tables, workdir, sf001):

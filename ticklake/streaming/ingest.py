@@ -26,34 +26,24 @@ LIVE_METRICS = "ingest_batch"
 
 
 def observed(messages: DataFrame) -> DataFrame:
-    """Classified messages that report per-micro-batch counts while streaming.
+    """Messages that report their count per micro-batch while streaming.
 
-    Counts appear in ``StreamingQueryProgress.observedMetrics`` under
-    ``ingest_batch``: messages, accepted, rejected and cancels, plus an
-    approximate count of candle keys touched.
+    The count appears in ``StreamingQueryProgress.observedMetrics`` under
+    ``ingest_batch``; accepted, rejected and cancelled counts per feed batch
+    are stored durably with each load (``Store.metrics``).
     """
-    classified = decode.classify_feed(messages)
-    ok = F.col("reason").isNull()
-    trade = ok & ~F.col("order_type").eqNullSafe(F.lit("CANCEL"))
-    return classified.observe(
-        LIVE_METRICS,
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(ok).alias("accepted"),
-        F.count_if(~ok).alias("rejected"),
-        F.count_if(ok & F.col("order_type").eqNullSafe(F.lit("CANCEL"))).alias("cancels"),
-        F.approx_count_distinct(F.when(trade, F.struct(floor_time(F.col("ts")), F.col("symbol")))).alias("candles_approx"),
-    )
+    return messages.observe(LIVE_METRICS, F.count(F.lit(1)).alias("messages"))
 
 
 def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = True,
                 classified: bool = False) -> None:
     """Stores one load: ticks, rejects, batch metrics, candle partials, then the commit marker.
 
-    ``feed`` holds raw messages, or classified ones (from :func:`observed`)
-    when ``classified`` is true. The decoded batch feeds three writes, so it
-    is persisted for their duration (micro-batches are small; a batch job
-    over a huge feed can pass ``persist=False`` and decode twice instead).
-    An empty load writes nothing but its marker.
+    ``feed`` holds raw messages, or messages already classified by
+    ``decode.classify_feed`` when ``classified`` is true. The decoded batch
+    feeds three writes, so it is persisted for their duration (loads are
+    bounded; ``persist=False`` decodes once per write instead). Candles are
+    then built from the tick files this attempt wrote.
     """
     if store.log.is_committed(load_id):
         return
@@ -109,7 +99,7 @@ def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: st
     """
     store.log.fix_load_kind("stream")
     writer = observed(messages).writeStream.foreachBatch(
-        lambda df, epoch: ingest_load(store, df, epoch, classified=True)
+        lambda df, epoch: ingest_load(store, df, epoch)
     ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
