@@ -122,7 +122,8 @@ def test_unknown_symbol_gives_zeros(nine):
     assert snap.candle_rows == 0 and snap.last_close is None and snap.cancel_ratio == 0.0
 
 
-def test_snapshot_requests_equal_single_snapshots(spark, nine):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_snapshot_requests_equal_single_snapshots(spark, nine, copies):
     polls = [
         (1, 7, datetime(2024, 1, 1, 0, 1, 0, 500000, tzinfo=timezone.utc), "AAA", 1, 3),
         (2, 7, datetime(2024, 1, 1, 0, 1, 1, tzinfo=timezone.utc), "AAA", 1, 3),
@@ -131,6 +132,9 @@ def test_snapshot_requests_equal_single_snapshots(spark, nine):
     ]
     requests = spark.createDataFrame(polls, schema.SNAPSHOT_REQUEST)
     candles = C.candles(nine)
+    for _ in range(copies - 1):
+        # Repeated candle rows, as a candle table with copies of a key holds them.
+        candles = candles.unionByName(C.candles(nine))
     got = {r.request_id: r for r in snapshot.answer_snapshot_requests(requests, candles, nine).collect()}
     for rid, _, at, sym, minutes, _ in polls:
         one = snapshot.market_snapshot(candles, nine, sym, minutes, at).first()
