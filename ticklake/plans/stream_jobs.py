@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ticklake import schema
 from ticklake.operators import decode, metrics, spoofing
-from ticklake.operators.candles import upsert_candles
 from ticklake.plans.jobs import DEFAULT_MINUTES, DEFAULT_SYMBOL, LIVE_AS_OF
 from ticklake.session import fresh_work_dir
 from ticklake.sources.store import CandleStore, Store, TickStore
@@ -54,12 +53,6 @@ def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
-def candle_upsert_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same merge as one query, without a store."""
-    t = Tables(spark, tables_dir)
-    return upsert_candles(t.candles(), decode.decode_feed(t.feed()))
-
-
 def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
 
