@@ -242,3 +242,20 @@ def test_store_refuses_another_kind_of_load(spark, tables, workdir):
                      store, os.path.join(workdir, "ck"), available_now=True)
     ingest_feed(store, tables.feed(), batches_per_load=2)
     assert store.ticks.read().count() == decode.decode_feed(tables.feed()).count()
+
+
+def test_tick_compaction_keeps_every_row_and_later_loads(spark, tables, workdir, sf001):
+    from ticklake.streaming.ingest import ingest_feed
+
+    store = Store(spark, workdir, base_ticks=table_path(sf001, "ticks"))
+    feed = tables.feed()
+    middle = feed.approxQuantile("batch_id", [0.5], 0.0)[0]
+    ingest_feed(store, feed.where(F.col("batch_id") <= middle), batches_per_load=1)
+    before = rows(store.ticks.read())
+    assert store.ticks.compact() == max(store.log.committed())
+    assert rows(store.ticks.read()) == before
+    ingest_feed(store, feed.where(F.col("batch_id") > middle), batches_per_load=1)
+    expected = tables.ticks().unionByName(decode.decode_feed(feed))
+    assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(expected)
+    store.ticks.compact()
+    assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(expected)

@@ -25,8 +25,9 @@ Layout under ``root``::
     rejects/load_id=N/attempt=A/
     batch_metrics/load_id=N/attempt=A/
     candle_partials/trade_date=YYYY-MM-DD/load_id=N/attempt=A/
-    candle_base/upto=N/attempt=A/        (compactions)
-    _attempts/N.A   _commits/N.A   _compactions/N.A   (empty marker files)
+    candle_base/upto=N/attempt=A/        (candle compactions)
+    ticks_compacted/upto=N/attempt=A/trade_date=YYYY-MM-DD/   (tick compactions)
+    _attempts/N.A   _commits/N.A   _compactions/N.A   _tick_compactions/N.A   (empty markers)
 """
 
 from __future__ import annotations
@@ -212,14 +213,58 @@ class TickStore:
         rows = self.spark.read.schema(self.STORED).parquet(self.path)
         return committed_only(rows, committed).drop(LOAD_ID, ATTEMPT)
 
+    def _latest_compaction(self) -> tuple[int, str] | None:
+        done = _markers(self.spark, f"{self.root}/_tick_compactions")
+        return max(done) if done else None
+
     def read(self) -> DataFrame:
-        """The base table (if any) plus every committed load, with ``trade_date``."""
-        stored = self.loads()
+        """The base table (if any), the latest compaction and every committed load after it."""
+        latest = self._latest_compaction()
+        committed = self.log.committed()
+        if latest is None:
+            stored = self.loads(committed)
+        else:
+            upto, attempt = latest
+            compacted_schema = T.StructType(list(schema.TICK.fields) + [T.StructField("trade_date", T.DateType())])
+            compacted = self.spark.read.schema(compacted_schema).parquet(
+                f"{self.root}/ticks_compacted/upto={upto}/attempt={attempt}"
+            )
+            stored = compacted.unionByName(self.loads({n: a for n, a in committed.items() if n > upto}))
         if self.base_path is None:
             return stored
         base = self.spark.read.schema(schema.TICK).parquet(self.base_path)
         return base.withColumn("trade_date", utc_date(F.col("ts"))).unionByName(stored)
 
+    def compact(self, rows_per_file: int = 5_000_000) -> int | None:
+        """Rewrites the committed loads (and any earlier compaction) as few large files per date.
+
+        Frequent triggers leave small files per load and date; this folds
+        them into one set, partitioned by ``trade_date``, recorded by a marker
+        once written. Readers switch to it atomically; nothing is deleted.
+        Returns the last load id it covers.
+        """
+        committed = self.log.committed()
+        if not committed:
+            return None
+        upto = max(committed)
+        latest = self._latest_compaction()
+        if latest is not None and latest[0] >= upto:
+            return latest[0]
+        # Only the stored loads (and any earlier compaction), never the base table.
+        current = TickStore(self.spark, self.root).read()
+        attempt = f"c{uuid.uuid4().hex[:16]}"
+        # No shuffle: each scan split (small files packed up to maxPartitionBytes)
+        # writes its own larger files, sorted so row groups prune symbol and time.
+        (
+            current.sortWithinPartitions("trade_date", "symbol", "ts")
+            .write.mode("errorifexists")
+            .option("maxRecordsPerFile", int(rows_per_file))
+            .partitionBy("trade_date")
+            .parquet(f"{self.root}/ticks_compacted/upto={upto}/attempt={attempt}")
+        )
+        _touch(self.spark, f"{self.root}/_tick_compactions/{upto}.{attempt}")
+        return upto
+
 
 class RejectStore:
     """Quarantined messages with their reason, partitioned by load and attempt."""
