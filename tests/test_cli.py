@@ -20,3 +20,16 @@ def test_runs_a_job_to_parquet(spark, sf001, workdir):
     assert main(["run", "tick_stats", sf001, "--out", out]) == 0
     row = spark.read.parquet(out).first()
     assert row.total_ticks >= row.cancels + row.limits + row.markets
+
+
+def test_compacts_a_store(spark, sf001, workdir, capsys):
+    from ticklake.sources.store import Store
+    from ticklake.sources.tables import Tables
+    from ticklake.streaming.ingest import ingest_load
+
+    store = Store(spark, workdir)
+    ingest_load(store, Tables(spark, sf001).feed(), 0)
+    before = store.ticks.read().count()
+    assert main(["compact", workdir]) == 0
+    assert "through load 0" in capsys.readouterr().out
+    assert store.ticks.read().count() == before
