@@ -49,6 +49,7 @@ def test_ingest_rerun_and_crash_between_writes(spark, tables, workdir, sf001):
     ingest_load(store, feed, 0)
     ingest_load(store, feed, 0)
     assert store.log.committed()[0] != crashed
+    assert store.log.abandoned() == [(0, crashed)]
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(decode.decode_feed(feed))
     assert rows(store.rejects.read()) == rows(decode.rejected_messages(feed))
     assert rows(store.metrics.read()) == rows(metrics.batch_metrics(feed))

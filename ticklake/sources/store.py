@@ -160,6 +160,15 @@ class CommitLog:
     def is_committed(self, load_id: int) -> bool:
         return bool(_markers(self.spark, f"{self.root}/_commits", load_id))
 
+    def abandoned(self) -> list[tuple[int, str]]:
+        """Attempts that were begun but are not the committed attempt of their load.
+
+        Their files are never read. The library deletes nothing; this list is
+        for an operator's housekeeping once no writer can still be running them.
+        """
+        committed = self.committed()
+        return sorted((n, a) for n, a in _markers(self.spark, f"{self.root}/_attempts") if committed.get(n) != a)
+
     def fix_load_kind(self, kind: str) -> None:
         """Records what load ids mean in this store, or checks it against the recorded meaning.
 
