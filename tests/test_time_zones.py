@@ -23,7 +23,7 @@ ZONE_SENSITIVE = [
     "market_snapshot",
     "answer_snapshot_requests",
     "cancel_to_fill_ratio_5s",
-    "spoofing_alerts",
+    "spoofing_alert_seconds",
 ]
 
 

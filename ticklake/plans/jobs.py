@@ -75,7 +75,7 @@ def candle_order_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candle_ops.order_divergence(_t(spark, tables_dir).ticks())
 
 
-def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upserted_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored candles merged with the feed's accepted ticks (one query, no store)."""
     t = _t(spark, tables_dir)
     return candle_ops.upsert_candles(t.candles(), decode.decode_feed(t.feed()))
@@ -221,6 +221,6 @@ def order_size_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spoofing.order_size_zscore(_t(spark, tables_dir).ticks())
 
 
-def spoofing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spoofing_alert_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds with a burst of large limit orders followed by rapid cancels."""
     return spoofing.spoofing_alerts(_t(spark, tables_dir).ticks())
