@@ -258,3 +258,17 @@ def test_daily_packed_key_matches_struct_key(nine):
     packed = stats.daily_ohlcv(nine, C.seq_range(nine)).collect()
     plain = stats.daily_ohlcv(nine).collect()
     assert sorted(packed) == sorted(plain)
+
+
+@pytest.mark.parametrize("order", sorted(C.ORDER_KEYS))
+def test_long_keys_match_struct_keys(nine, order):
+    ranges = C.key_ranges(nine)
+    assert by_key(C.candles(nine, 1, order, ranges=ranges)) == by_key(C.candles(nine, 1, order))
+    assert sorted(C.order_divergence(nine, 1, ranges).collect()) == sorted(C.order_divergence(nine).collect())
+
+
+def test_batch_key_is_refused_when_it_does_not_fit():
+    assert C.packed_batch_key(1, {"seq": (0, 2**40), "batch_id": (0, 2**10)}) is None
+    assert C.packed_batch_key(1, {"seq": (-1, 5), "batch_id": (0, 1)}) is None
+    assert C.packed_batch_key(1, None) is None
+    assert C.packed_batch_key(1, {"seq": (0, 2**30), "batch_id": (7, 2**10)}) is not None

@@ -106,20 +106,66 @@ def packed_event_key(width=1, bucket_col: str = "ts_bucket") -> Column:
     return offset * F.lit(2 ** packed_seq_bits(width)) + F.col("seq")
 
 
+def key_ranges(ticks: DataFrame) -> dict[str, tuple[int, int]]:
+    """``{"seq": (min, max), "batch_id": (min, max)}`` in one small aggregate."""
+    row = ticks.agg(F.min("seq"), F.max("seq"), F.min("batch_id"), F.max("batch_id")).first()
+    return {"seq": (row[0], row[1]), "batch_id": (row[2], row[3])}
+
+
+def _bits(n: int) -> int:
+    return max(1, int(n).bit_length())
+
+
+def packed_batch_key(width, ranges: dict[str, tuple[int, int]] | None) -> Column | None:
+    """Batch order ``(batch_id, ts, seq)`` within one bucket as a single long, or None.
+
+    The batch id relative to the smallest one takes the high bits, the offset
+    of ``ts`` in its bucket the middle ones and ``seq`` the low ones. None
+    when the ranges are unknown, ``seq`` or the relative batch id can be
+    negative, or the three fields need more than 63 bits.
+    """
+    if not ranges or None in ranges.get("seq", (None,)) or None in ranges.get("batch_id", (None,)):
+        return None
+    (seq_lo, seq_hi), (batch_lo, batch_hi) = ranges["seq"], ranges["batch_id"]
+    if seq_lo < 0:
+        return None
+    seq_bits, off_bits = _bits(seq_hi), _bits(width_micros(width) - 1)
+    if _bits(batch_hi - batch_lo) + off_bits + seq_bits > 63:
+        return None
+    offset = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("ts_bucket"))
+    return (
+        (F.col("batch_id") - F.lit(int(batch_lo))) * F.lit(2 ** (off_bits + seq_bits))
+        + offset * F.lit(2 ** seq_bits)
+        + F.col("seq")
+    )
+
+
+def fast_order_key(order: str, width, ranges: dict[str, tuple[int, int]] | None) -> Column:
+    """The long key of ``order`` when the ranges allow an exact one, else :func:`order_key`."""
+    if order == "event_time" and ranges and packed_key_fits(ranges.get("seq"), width):
+        return packed_event_key(width)
+    if order == "batch":
+        packed = packed_batch_key(width, ranges)
+        if packed is not None:
+            return packed
+    return order_key(order)
+
+
 def candles(ticks: DataFrame, width=1, order: str = "event_time",
-            seq_range: tuple[int, int] | None = None) -> DataFrame:
+            seq_range: tuple[int, int] | None = None,
+            ranges: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Candles of the non-cancel ticks, one row per ``(ts_bucket, symbol)`` that has any.
 
     ``width`` is the bucket width in seconds; buckets are UTC
     ``[ts_bucket, ts_bucket + width)``; symbols compare exactly. Passing the
     known ``(min, max)`` of ``seq`` as ``seq_range`` lets event-time candles
-    use a packed long key when it is exact; otherwise the struct key is used.
+    use a packed long key when it is exact; ``ranges`` (from :func:`key_ranges`)
+    does the same for batch order too. Otherwise the struct key is used.
     """
     bucketed = exclude_cancels(ticks).withColumn("ts_bucket", floor_time(F.col("ts"), width))
-    if order == "event_time" and packed_key_fits(seq_range, width):
-        key = packed_event_key(width)
-    else:
-        key = order_key(order)
+    if ranges is None and seq_range is not None:
+        ranges = {"seq": seq_range}
+    key = fast_order_key(order, width, ranges)
     return bucketed.groupBy(*CANDLE_KEY).agg(*candle_aggs(key, with_keys=False)).select(*CANDLE_COLUMNS)
 
 
@@ -278,13 +324,14 @@ def rollup_candles(candles_df: DataFrame, width=60) -> DataFrame:
     )
 
 
-def order_divergence(ticks: DataFrame, width=1) -> DataFrame:
+def order_divergence(ticks: DataFrame, width=1, ranges: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Candles whose open or close differs between event-time, batch and arrival order.
 
     All three opens and closes come from one aggregation over the same
-    groups, so the three candle sets are never joined.
+    groups, so the three candle sets are never joined. Known ``ranges``
+    (from :func:`key_ranges`) let all three keys be longs.
     """
-    keys = {name: order_key(name) for name in ORDER_KEYS}
+    keys = {name: fast_order_key(name, width, ranges) for name in ORDER_KEYS}
     aggs = []
     for name, label in (("event_time", "event"), ("batch", "batch"), ("arrival", "arrival")):
         aggs.append(F.min_by("price", keys[name]).alias(f"open_{label}"))

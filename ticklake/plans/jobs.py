@@ -56,7 +56,8 @@ def candles_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candles_batch_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-second candles as a per-batch consumer with upserts leaves them."""
-    return candle_ops.candles(_t(spark, tables_dir).ticks(), 1, "batch")
+    ticks = _t(spark, tables_dir).ticks()
+    return candle_ops.candles(ticks, 1, "batch", ranges=candle_ops.key_ranges(ticks))
 
 
 def candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def rollup_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candle_order_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles whose open or close depends on the order used."""
-    return candle_ops.order_divergence(_t(spark, tables_dir).ticks())
+    ticks = _t(spark, tables_dir).ticks()
+    return candle_ops.order_divergence(ticks, 1, candle_ops.key_ranges(ticks))
 
 
 def upserted_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
