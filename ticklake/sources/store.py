@@ -3,7 +3,7 @@
 A *load* is one unit of ingestion: a streaming micro-batch (its epoch id) or
 a batch of feed batches. Each try at a load is an *attempt*: its files are
 appended under ``load_id=N/attempt=A`` partitions, and once all of its
-writes are done (ticks first, then rejects, then candles) a commit marker
+writes are done (ticks, rejects, batch metrics, then candles) a commit marker
 names the attempt. Readers take only committed attempts, so a crash between
 two writes is invisible, and a rerun writes a new attempt instead of
 touching the old one. Nothing is ever overwritten or deleted; files of
