@@ -260,3 +260,15 @@ def test_tick_compaction_keeps_every_row_and_later_loads(spark, tables, workdir,
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(expected)
     store.ticks.compact()
     assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(expected)
+
+
+def test_commit_markers_of_one_load_do_not_match_another(spark, workdir):
+    from ticklake.sources.store import CommitLog
+
+    log = CommitLog(spark, workdir)
+    a10 = log.begin(10)
+    log.commit(10, a10)
+    assert not log.is_committed(1) and log.is_committed(10)
+    assert log.begin(1) == "a0"
+    assert log.begin(10) != "a0"
+    assert log.committed() == {10: a10}
