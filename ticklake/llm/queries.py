@@ -8,14 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.curve_packing import pack_documents
+from ticklake.llm.decontamination import benchmark_hits
+from ticklake.llm.language import identify_language, learn_dictionaries
+from ticklake.llm.licenses import scan_licenses
+from ticklake.llm.secret_scan import made_up_findings, scan_secrets, train
 from ticklake.llm.sharding import shard_documents
 from ticklake.llm.token_files import read_token_files, write_token_files
+from ticklake.llm.url_filter import judge_urls
 from ticklake.session import fresh_work_dir
 from ticklake.sources.tables import table_path
 
 #: The id that ends every document.
 END_ID = 2
 
+#: Sites and paths with an editorial decision: host, path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+#: Gambling, pharmacy and advertising sites, blocked where no rule decides.
+BLOCKED_SITES = ["casino-win.example.com", "free-bets.example.com", "cheap-pills.example.com", "ads-track.example.com"]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -42,3 +58,38 @@ def shard_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes, equal texts side by side in one shard."""
     placed = shard_documents(_table(spark, tables_dir, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A fifth of all documents, from which nothing is learned."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    judged = identify_language(docs.select("doc_id", "text"), learn_dictionaries(docs, ~held_out()))
+    return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's verdict by the editorial rules, else by the blocked sites."""
+    listed = spark.createDataFrame([(*r, True) for r in URL_RULES] + [(site, "", "block", False) for site in BLOCKED_SITES], "host string, path string, verdict string, named boolean")
+    return judge_urls(_table(spark, tables_dir, "pages"), listed)
+
+
+def find_benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    hits = benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "spans")
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence phrases and notices in every document."""
+    return scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key-like string in the documents with the forest's verdict; the string itself is left out."""
+    found = scan_secrets(_table(spark, tables_dir, "documents"), train(made_up_findings(spark)))
+    return found.select("doc_id", "begin", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")

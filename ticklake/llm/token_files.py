@@ -5,8 +5,8 @@ document ids, in ascending order:
 
 * ``part-N.ids.arrow``: the ids of all documents of the range, end ids
   included, one after another, cut into sequences of equal length. Every row
-  has ``ids`` and ``mask``, both fixed-size lists; the mask is 1 for an id and
-  0 for the padding that fills the range's last sequence. All record batches
+  has ``ids`` and ``mask``, both fixed-size lists; the mask is true for an id
+  and false for the padding that fills the range's last sequence. All record batches
   but the last have the same number of rows, so the place of any sequence
   follows from its number, and a memory-mapped file serves it in place.
 * ``part-N.docs.arrow``: ``doc_id`` and ``n_tokens`` of these documents.
@@ -34,7 +34,7 @@ DOCS_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
 def ids_schema(dtype: np.dtype, length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(dtype), length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(dtype), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class _Sequences:
@@ -64,8 +64,7 @@ class _Sequences:
     def _write(self, ids: np.ndarray, n: int) -> None:
         padded = np.zeros(-(-n // self._length) * self._length, ids.dtype)
         padded[:n] = ids
-        mask = np.zeros(len(padded), np.uint8)
-        mask[:n] = 1
+        mask = np.arange(len(padded)) < n
         arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (padded, mask)]
         self._writer.write_batch(pa.record_batch(arrays, schema=self._schema))
 
@@ -136,7 +135,7 @@ class TokenFile:
         """The ids and the mask of one sequence."""
         batch = self.reader.get_batch(number // ROWS_PER_BATCH)
         row = number % ROWS_PER_BATCH
-        return tuple(batch.column(c)[row].values.to_numpy() for c in ("ids", "mask"))
+        return tuple(batch.column(c)[row].values.to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
 
     def ids(self, start: int, n: int) -> np.ndarray:
         """The n ids from place ``start`` of the file."""

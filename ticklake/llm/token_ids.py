@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordEncoder:
@@ -27,17 +27,36 @@ class WordEncoder:
         wide = self._tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
         self.dtype = np.dtype("<u4" if wide else "<u2")
         self._known: dict[str, bytes] = {}
+        # Where the vocabulary marks the end of a word, many words can share one call.
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends = np.zeros(1 << 20, bool)
+        if self._word_end:
+            self._ends[[i for t, i in self._tokenizer.get_vocab().items() if t.endswith(self._word_end)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of words, encoding runs of purely alphabetic ones together."""
+        plain = [w for w in words if w.isalpha()] if self._word_end else []
+        rest = [w for w in words if not w.isalpha()] if self._word_end else words
+        runs = [plain[i : i + 200] for i in range(0, len(plain), 200)]
+        for run, encoding in zip(runs, self._tokenizer.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(encoding.ids, self.dtype)
+            ends = ((np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize).tolist()
+            if len(ends) != len(run):
+                rest += run
+                continue
+            raw = ids.tobytes()
+            self._known.update((w, raw[a:b]) for w, a, b in zip(run, [0, *ends], ends))
+        for word, encoding in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self._known[word] = np.array(encoding.ids, self.dtype).tobytes()
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         # A mark after a plain word is a token of its own: "end." shares the ids of "end".
-        parts = [(w[:-1].lower(), w[-1]) if w[-1:] in (".", ",") and w[:-1].isascii() and w[:-1].isalpha()
-                 else (w.lower() if w.isascii() and w.isalpha() else w, "") for w in words]
-        new = [w for w in {p for pair in parts for p in pair} if w not in known]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, self.dtype).tobytes()
+        parts = [(w[:-1], w[-1]) if w[-1:] in (".", ",") and w[:-1].isalpha() else (w, "") for w in words]
+        parts = [(w.lower() if w.isascii() else w, mark) for w, mark in parts]
+        self._learn([w for w in {p for pair in parts for p in pair} if w not in known])
         return [known[word] + known[mark] if mark else known[word] for word, mark in parts]
 
     def encode(self, column: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
