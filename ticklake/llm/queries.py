@@ -11,6 +11,7 @@ from ticklake.llm.curve_packing import pack_documents
 from ticklake.llm.decontamination import benchmark_hits
 from ticklake.llm.language import identify_language, learn_dictionaries
 from ticklake.llm.licenses import scan_licenses
+from ticklake.llm.ngram_join import join_similar
 from ticklake.llm.secret_scan import made_up_findings, scan_secrets, train
 from ticklake.llm.sharding import shard_documents
 from ticklake.llm.token_files import read_token_files, write_token_files
@@ -93,3 +94,8 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key-like string in the documents with the forest's verdict; the string itself is left out."""
     found = scan_secrets(_table(spark, tables_dir, "documents"), train(made_up_findings(spark)))
     return found.select("doc_id", "begin", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
+
+
+def join_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return join_similar(_table(spark, tables_dir, "documents"))

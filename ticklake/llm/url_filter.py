@@ -36,10 +36,10 @@ def _block_and_mask(key_hash: Column, blocks: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(key_hash, 40).bitwiseAND(blocks - 1), mask
 
 
-def bloom_filter(keys: DataFrame, key: str) -> np.ndarray:
-    """The filter's blocks over a column of addresses; its size is bounded whatever the number of keys."""
+def bloom_filter(keys: DataFrame, key_hash: Column) -> np.ndarray:
+    """The filter's blocks over 64-bit hashes of keys; its size is bounded whatever the number of keys."""
     blocks = min(MAX_BLOCKS, 1 << max(4, keys.count() * BITS_PER_ENTRY // 64).bit_length())
-    block, mask = _block_and_mask(F.xxhash64(key), blocks)
+    block, mask = _block_and_mask(key_hash, blocks)
     out = np.zeros(blocks, np.int64)
     for row in keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("mask")).toLocalIterator():
         out[row["block"]] = row["mask"]
@@ -77,7 +77,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url
         .agg(F.min(F.struct(~F.col("named"), "verdict")).alias("first"))
         .select("entry", F.col("first.verdict").alias("verdict"), (~F.col("first.col1")).alias("named"))
     )
-    blocks = pages.sparkSession.sparkContext.broadcast(bloom_filter(entries, "entry"))
+    blocks = pages.sparkSession.sparkContext.broadcast(bloom_filter(entries, F.xxhash64("entry")))
 
     @F.pandas_udf("array<boolean>")
     def passes(hashes: pd.Series) -> pd.Series:
