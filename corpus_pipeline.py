@@ -1,5 +1,68 @@
-"""Prepares a corpus for training: five stages, each reading what the one before it kept."""
+"""Prepares a corpus for training: five stages, each working on all that the one before it kept.
+
+Run it with ``run(spark, folder)``, the folder holding ``documents.parquet``
+and ``benchmark.parquet``. Every stage's result is written as Parquet under
+the session's checkpoint folder and read again by the next one.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticklake.llm.curve_packing import pack_documents
+from ticklake.llm.decontamination import benchmark_hits
+from ticklake.llm.language import identify_language, learn_dictionaries
+from ticklake.llm.ngram_join import join_similar
+from ticklake.llm.queries import END_ID, tokenizer_file
+from ticklake.llm.secret_scan import made_up_findings, redact_secrets, train
+from ticklake.llm.stored import stored
+from ticklake.sources.tables import table_path
+
+
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops documents whose language can't be told: no letters, or two languages fit alike."""
+    judged = identify_language(docs, learn_dictionaries(docs, F.lit(True)))
+    return judged.where(~F.col("lang_rejected")).select(docs.columns)
+
+
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps the document with the smallest id of every group of near copies."""
+    groups = join_similar(docs.select("doc_id", "text"))
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops documents of which a twentieth or more stands in benchmark items."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    hits = benchmark_hits(docs.select("doc_id", "text"), benchmark)
+    return docs.join(hits.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replaces credentials in the texts by a mark; every document stays."""
+    clean = redact_secrets(docs, train(made_up_findings(spark)))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+
+
+def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Packs the documents into training sequences: one row per piece, with its token ids."""
+    return pack_documents(docs, tokenizer_file(), END_ID)
+
+
+STAGES = [
+    ("language", known_language),
+    ("near copies", one_of_near_copies),
+    ("benchmarks", free_of_benchmarks),
+    ("secrets", without_secrets),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies all stages to the folder's documents and returns the packed sequences."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+    return docs

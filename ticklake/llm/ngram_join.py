@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.graph import components
+from ticklake.llm.blocks import block_pairs
+from ticklake.llm.graph import components, forest
 from ticklake.llm.stored import stored
 from ticklake.llm.url_filter import bloom_filter, may_contain
 from ticklake.llm.words import SPACED, mix, slices, text_buffers, word_hashes
@@ -36,6 +37,8 @@ SMALL = 64
 AGREEING = 30
 #: Members of an index entry up to which all pairs are candidates.
 FULL_ENTRY = 24
+#: Sets that are compared at once where families are compared in full.
+BLOCK = 500
 #: Members of an entry that a task holds at once.
 LONGEST_RUN = 2_000_000
 #: Sets that a task remembers to have sent.
@@ -209,10 +212,33 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked; their sets are made again from the texts."""
-    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    blocks = docs.sparkSession.sparkContext.broadcast(bloom_filter(ends, F.col("node")))
+def _links_across(piece: pa.Table) -> pa.Table:
+    """Links between the parts of a family within one pair of blocks, as few as connect the same sets."""
+    node, part, block = (piece.column(c).to_numpy() for c in ("node", "part", "block"))
+    raw = piece.column("set").combine_chunks()
+    sets = [np.frombuffer(s.as_buffer(), np.uint8).reshape(-1, KEPT) for s in raw]
+    n = np.array([len(s) for s in sets])
+    # Shingles counted by a part of their hash: rows that share too few counts can't share enough shingles.
+    counts = np.zeros((len(sets), 4096), np.float32)
+    for row, s in zip(counts, sets):
+        row[:] = np.bincount(s[:, 0].astype(np.int64) << 4 | s[:, 1] & 15, minlength=4096)
+    left, right = (np.flatnonzero(block == piece.column(c)[0].as_py()) for c in ("low", "high"))
+    most = counts[left] @ counts[right].T
+    i, j = np.nonzero((100 * most >= 75 * (n[left][:, None] + n[right] - most)) & (part[left][:, None] != part[right]))
+    pairs = pa.record_batch([pa.array(node[left[i]]), pa.array(node[right[j]]), pa.array(left[i]), pa.array(right[j])], names=["a", "b", "x", "y"])
+    found = []
+    for at in range(0, len(i), 2000):
+        some = pairs.slice(at, 2000)
+        whole = pa.record_batch([*some.columns[:2], raw.take(some.column("x")), raw.take(some.column("y"))], names=["a", "b", "left", "right"])
+        found += _linked(iter([whole]))
+    linked = pa.Table.from_batches(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    a, b = forest(linked.column("a").to_numpy(), linked.column("b").to_numpy())
+    return pa.table({"a": a, "b": b})
+
+
+def _kept_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, set) for the named sets and perhaps a few others, made again from the texts."""
+    blocks = docs.sparkSession.sparkContext.broadcast(bloom_filter(nodes, F.col("node")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, kept, size = [], [], 0
@@ -226,7 +252,13 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keys, kept, size = [], [], 0
         yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(kept, pa.binary())], names=["node", "set"])
 
-    found = docs.mapInArrow(sets, "node long, set binary").dropDuplicates(["node"])
+    return docs.mapInArrow(sets, "node long, set binary").dropDuplicates(["node"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are linked."""
+    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    found = _kept_sets(ends, docs)
     left, right = (found.select(F.col("node").alias(x), F.col("set").alias(side)) for x, side in (("a", "left"), ("b", "right")))
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_linked, "a long, b long")
 
@@ -263,18 +295,21 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = links.unionByName(stored(_verified(rest, source), "verified"))
     groups = components(links)
 
-    # Entries with many members were not compared in full. That matters only to sets most of whose entries are such.
+    # Entries with many members were not compared in full. That matters only to sets most of whose entries are such:
+    # families of these are compared in blocks, where parts of them are still apart.
     members = pairs.where("shared = 0").select(F.col("a").alias("node"), F.col("b").alias("entry"))
-    sizes = heads.groupBy("node").agg(F.first("n").alias("n"), F.first("entries").alias("entries"))
-    crowded = members.groupBy("node").agg(F.count("*").alias("large")).join(sizes, "node").where("2 * large > entries").select("node", "n")
-    open_members = members.join(crowded, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = open_members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry")
-    open_members = stored(open_members.join(split, "entry"), "members")
-    x, y = (open_members.select("entry", F.col("node").alias(e), F.col("n").alias(f"{e}_n"), F.col("component").alias(f"{e}_in")) for e in ("a", "b"))
-    last = x.join(y, "entry").where("a < b and a_in <> b_in and 4 * a_n >= 3 * b_n and 4 * b_n >= 3 * a_n").select("a", "b").distinct()
-    last = stored(last.join(found, ["a", "b"], "left_anti"), "pairs")
-    if not last.isEmpty():
-        groups = components(links.unionByName(_verified(last, source)))
+    entries = heads.groupBy("node").agg(F.first("entries").alias("entries"))
+    crowded = members.groupBy("node").agg(F.count("*").alias("large")).join(entries, "node").where("2 * large > entries").select("node")
+    members = stored(members.join(crowded, "node"), "members")
+    if not members.isEmpty():
+        families = components(members.join(members.groupBy("entry").agg(F.min("node").alias("first")), "entry"), "node", "first")
+        inside = members.select("node").distinct().join(families.withColumnRenamed("component", "family"), "node", "left").join(groups, "node", "left")
+        inside = inside.select("node", F.coalesce("family", "node").alias("family"), F.coalesce("component", "node").alias("part"))
+        apart = inside.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("family")
+        inside = stored(inside.join(apart, "family"), "families")
+        pieces = block_pairs(inside, "family", "node", BLOCK).join(_kept_sets(inside.select("node"), source), "node")
+        links = links.unionByName(pieces.groupBy("family", "low", "high").applyInArrow(_links_across, "a long, b long"))
+        groups = components(stored(links, "verified"))
 
     placed = heads.join(groups, "node", "left").withColumn("root", F.coalesce("component", "node"))
     smallest = placed.where("n > 0").groupBy("root").agg(F.min("id").alias("smallest"))

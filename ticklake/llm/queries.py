@@ -11,6 +11,7 @@ from ticklake.llm.curve_packing import pack_documents
 from ticklake.llm.decontamination import benchmark_hits
 from ticklake.llm.language import identify_language, learn_dictionaries
 from ticklake.llm.licenses import scan_licenses
+from ticklake.llm.near_vectors import link_near_vectors
 from ticklake.llm.ngram_join import join_similar
 from ticklake.llm.secret_scan import made_up_findings, scan_secrets, train
 from ticklake.llm.sharding import shard_documents
@@ -99,3 +100,8 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies."""
     return join_similar(_table(spark, tables_dir, "documents"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its near duplicates of the same label."""
+    return link_near_vectors(_table(spark, tables_dir, "embeddings"))

@@ -48,9 +48,6 @@ def _features() -> dict[str, Column]:
     }
 
 
-FEATURES = list(_features())
-
-
 def candidates(docs: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
     """One row per different candidate of a text: the id columns, begin (from 0, of its first place), candidate, before, after."""
     found = docs.select(*id_cols, F.col(text_col).alias("scanned"), F.explode(F.array_distinct(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
@@ -104,7 +101,7 @@ def train(findings: DataFrame) -> PipelineModel:
     """A forest from labelled findings: candidate, before, after, secret (boolean). They should fit on one machine."""
     rows = findings.withColumns(_features()).withColumn("label", F.col("secret").cast("double"))
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=11, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(_features()), outputCol="features"), forest]).fit(rows)
 
 
 def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
