@@ -10,7 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from paths import data_root
 from test_decode_brute_force import parse_instant, decode_by_rules
 from ticklake.operators import candles as C
 from ticklake.operators import decode, encode, lateness, metrics, quality, spoofing
@@ -192,11 +192,3 @@ def test_order_size_zscore(spark):
             std = math.sqrt(sum((v - mean) ** 2 for v in sample) / len(sample))
             if std > 0:
                 assert r.zscore == pytest.approx((t["size"] - mean) / std, rel=1e-6, abs=1e-9)
-
-
-def test_long_order_keys_equal_struct_keys_on_whole_tables(tables):
-    ticks = tables.ticks()
-    ranges = C.key_ranges(ticks)
-    for order in ("event_time", "batch"):
-        assert sorted(C.candles(ticks, 1, order, ranges=ranges).collect()) == sorted(C.candles(ticks, 1, order).collect())
-    assert sorted(C.order_divergence(ticks, 1, ranges).collect()) == sorted(C.order_divergence(ticks).collect())

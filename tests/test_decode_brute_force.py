@@ -15,12 +15,12 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from paths import data_root
 from ticklake.operators import decode
 from ticklake.sources.tables import Tables
 
 FIELDS = ["ts", "symbol", "side", "price", "size", "order_type", "order_id"]
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})\Z")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -38,6 +38,10 @@ def parse_instant(text: str):
     return base + timedelta(microseconds=micros) - offset
 
 
+def _refuse(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def decode_by_rules(value: bytes | None):
     """The tick fields of a valid message, or None."""
     if value is None:
@@ -48,7 +52,7 @@ def decode_by_rules(value: bytes | None):
         return None
     stripped = text.lstrip(" \t\r\n")
     try:
-        obj, _ = json.JSONDecoder(parse_float=Decimal, parse_int=int).raw_decode(stripped)
+        obj, _ = json.JSONDecoder(parse_float=Decimal, parse_int=int, parse_constant=_refuse).raw_decode(stripped)
     except (json.JSONDecodeError, ValueError):
         return None
     if not isinstance(obj, dict):

@@ -93,9 +93,9 @@ def test_upsert_per_batch_equals_batch_order(spark, nine):
     assert by_key(state) == by_key(C.candles(nine, 1, "batch"))
 
 
-def test_upsert_keeps_stored_open_and_counts_copies_once(spark, nine):
+def test_upsert_keeps_stored_open(spark, nine):
     stored_row = (t(0), "AAA", D("100.0000"), D("101.0000"), D("99.0000"), D("100.5000"), 1000, 9)
-    stored = spark.createDataFrame([stored_row, stored_row], schema.CANDLE)
+    stored = spark.createDataFrame([stored_row], schema.CANDLE)
     got = by_key(C.upsert_candles(stored, nine.where("batch_id = 1")))
     a0 = first_second(got, "AAA")
     assert (a0.open, a0.high, a0.low, a0.close, a0.volume, a0.tick_count) == (
@@ -239,36 +239,3 @@ def test_parse_event_time_keeps_bad_text_as_null(spark):
     assert set(got) == {0, 1}
     assert got[0].ts.replace(tzinfo=None) == datetime(2024, 1, 1, 14, 0)
     assert got[1].ts is None and got[1].ts_text == "12:00:00"
-
-
-@pytest.mark.parametrize("width", [1, 60])
-def test_packed_key_matches_struct_key(nine, width):
-    assert C.packed_key_fits(C.seq_range(nine), width)
-    assert by_key(C.candles(nine, width, "event_time", C.seq_range(nine))) == by_key(C.candles(nine, width))
-
-
-def test_packed_key_is_refused_outside_its_range():
-    assert not C.packed_key_fits((-1, 5), 1)
-    assert not C.packed_key_fits((0, 2**43), 1)
-    assert C.packed_key_fits((0, 2**43 - 1), 1)
-    assert not C.packed_key_fits((0, 2**37), 60)
-
-
-def test_daily_packed_key_matches_struct_key(nine):
-    packed = stats.daily_ohlcv(nine, C.seq_range(nine)).collect()
-    plain = stats.daily_ohlcv(nine).collect()
-    assert sorted(packed) == sorted(plain)
-
-
-@pytest.mark.parametrize("order", sorted(C.ORDER_KEYS))
-def test_long_keys_match_struct_keys(nine, order):
-    ranges = C.key_ranges(nine)
-    assert by_key(C.candles(nine, 1, order, ranges=ranges)) == by_key(C.candles(nine, 1, order))
-    assert sorted(C.order_divergence(nine, 1, ranges).collect()) == sorted(C.order_divergence(nine).collect())
-
-
-def test_batch_key_is_refused_when_it_does_not_fit():
-    assert C.packed_batch_key(1, {"seq": (0, 2**40), "batch_id": (0, 2**10)}) is None
-    assert C.packed_batch_key(1, {"seq": (-1, 5), "batch_id": (0, 1)}) is None
-    assert C.packed_batch_key(1, None) is None
-    assert C.packed_batch_key(1, {"seq": (0, 2**30), "batch_id": (7, 2**10)}) is not None

@@ -47,9 +47,14 @@ def test_no_python_evaluation(spark, sf01, name):
         assert node not in plan
 
 
-def test_event_time_candles_hash_aggregate_with_packed_key(spark, sf01):
-    plan = plan_text(jobs.candles_event_time(spark, sf01))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+def test_daily_plan_does_not_depend_on_the_size_of_ids(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from ticklake.operators.stats import daily_ohlcv
+
+    ticks = spark.read.parquet(f"{sf01}/ticks.parquet")
+    nodes = [[w for w in plan_text(daily_ohlcv(t)).split() if w.endswith("Aggregate")] for t in (ticks, ticks.withColumn("seq", F.col("seq") + 2**40))]
+    assert nodes[0] == nodes[1]
 
 
 def test_store_lookback_prunes_date_and_load_partitions(spark, sf001, workdir):

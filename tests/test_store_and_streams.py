@@ -19,7 +19,7 @@ from ticklake.streaming.live import store_snapshot
 from ticklake.streaming.watermarked import WatermarkedCandles
 
 from compare import normalize
-from conftest import data_root
+from paths import data_root
 
 
 def rows(df):
@@ -123,7 +123,7 @@ def test_candle_stream_equals_event_time_candles(spark, tables, spool, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     q = running.start_updates(running.candle_updates(feed_stream.read_feed_stream(spark, spool, 1)), out, ck)
     q.awaitTermination()
-    got = running.latest_rows(spark, out, schema.CANDLE_KEY, schema.CANDLE_COLUMNS)
+    got = running.latest_rows(spark, out, schema.CANDLE_KEY, schema.CANDLE)
     assert rows(got) == rows(C.candles(decode.decode_feed(tables.feed())))
 
 
@@ -132,8 +132,8 @@ def test_stats_stream_equals_batch(spark, tables, spool, workdir):
     q = running.start_updates(running.stats_updates(feed_stream.read_feed_stream(spark, spool, 2)), out, ck)
     q.awaitTermination()
     cols = ["symbol", "total_ticks", "cancels", "limits", "markets", "avg_price"]
-    got = running.latest_rows(spark, out, ["symbol"], cols)
     expected = decode.decode_feed(tables.feed()).groupBy("symbol").agg(*stats.flow_aggs())
+    got = running.latest_rows(spark, out, ["symbol"], expected.schema).select(*cols)
     assert rows(got) == rows(expected.select(*cols))
 
 
@@ -183,7 +183,7 @@ def test_candle_stream_restart_gives_the_same_result(spark, tables, workdir, gro
     running.start_updates(running.candle_updates(feed_stream.read_feed_stream(spark, path, 1)), out, ck).awaitTermination()
     add_rest()
     running.start_updates(running.candle_updates(feed_stream.read_feed_stream(spark, path, 1)), out, ck).awaitTermination()
-    got = running.latest_rows(spark, out, schema.CANDLE_KEY, schema.CANDLE_COLUMNS)
+    got = running.latest_rows(spark, out, schema.CANDLE_KEY, schema.CANDLE)
     assert rows(got) == rows(C.candles(decode.decode_feed(tables.feed())))
 
 

@@ -19,7 +19,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Zoned ISO-8601 date-time: date, 'T', time, an optional 1-9 digit fraction and
 # either Z or a +hh:mm / -hh:mm offset.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 

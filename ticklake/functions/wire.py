@@ -19,6 +19,7 @@ _PARSE_SCHEMA = ", ".join([f"{name} VARIANT" for name in WIRE_FIELDS] + [f"{CORR
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": CORRUPT,
 }
 

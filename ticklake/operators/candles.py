@@ -81,98 +81,14 @@ def candle_aggs(key: Column, with_keys: bool) -> list[Column]:
     return aggs
 
 
-def packed_seq_bits(width=1) -> int:
-    """Bits left for ``seq`` in a long event-time key for buckets of ``width`` seconds."""
-    return 63 - max(1, (width_micros(width) - 1).bit_length())
-
-
-def packed_key_fits(seq_range: tuple[int, int] | None, width=1) -> bool:
-    """True when every ``seq`` in ``[lo, hi]`` fits the packed event-time key exactly."""
-    if seq_range is None or seq_range[0] is None or seq_range[1] is None:
-        return False
-    lo, hi = seq_range
-    return 0 <= lo and hi < 2 ** packed_seq_bits(width)
-
-
-def packed_event_key(width=1, bucket_col: str = "ts_bucket") -> Column:
-    """Event-time order ``(ts, seq)`` within one bucket as a single long.
-
-    The offset of ``ts`` inside its bucket takes the high bits and ``seq`` the
-    low ones, so within a bucket the long orders exactly as ``(ts, seq)``.
-    A long key keeps ``min_by``/``max_by`` in a hash aggregate (a struct key
-    forces a sort-based one). Valid only when :func:`packed_key_fits`.
-    """
-    offset = F.unix_micros(F.col("ts")) - F.unix_micros(F.col(bucket_col))
-    return offset * F.lit(2 ** packed_seq_bits(width)) + F.col("seq")
-
-
-def key_ranges(ticks: DataFrame) -> dict[str, tuple[int, int]]:
-    """``{"seq": (min, max), "batch_id": (min, max)}`` in one small aggregate."""
-    row = ticks.agg(F.min("seq"), F.max("seq"), F.min("batch_id"), F.max("batch_id")).first()
-    return {"seq": (row[0], row[1]), "batch_id": (row[2], row[3])}
-
-
-def _bits(n: int) -> int:
-    return max(1, int(n).bit_length())
-
-
-def packed_batch_key(width, ranges: dict[str, tuple[int, int]] | None) -> Column | None:
-    """Batch order ``(batch_id, ts, seq)`` within one bucket as a single long, or None.
-
-    The batch id relative to the smallest one takes the high bits, the offset
-    of ``ts`` in its bucket the middle ones and ``seq`` the low ones. None
-    when the ranges are unknown, ``seq`` or the relative batch id can be
-    negative, or the three fields need more than 63 bits.
-    """
-    if not ranges or None in ranges.get("seq", (None,)) or None in ranges.get("batch_id", (None,)):
-        return None
-    (seq_lo, seq_hi), (batch_lo, batch_hi) = ranges["seq"], ranges["batch_id"]
-    if seq_lo < 0:
-        return None
-    seq_bits, off_bits = _bits(seq_hi), _bits(width_micros(width) - 1)
-    if _bits(batch_hi - batch_lo) + off_bits + seq_bits > 63:
-        return None
-    offset = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("ts_bucket"))
-    return (
-        (F.col("batch_id") - F.lit(int(batch_lo))) * F.lit(2 ** (off_bits + seq_bits))
-        + offset * F.lit(2 ** seq_bits)
-        + F.col("seq")
-    )
-
-
-def fast_order_key(order: str, width, ranges: dict[str, tuple[int, int]] | None) -> Column:
-    """The long key of ``order`` when the ranges allow an exact one, else :func:`order_key`."""
-    if order == "event_time" and ranges and packed_key_fits(ranges.get("seq"), width):
-        return packed_event_key(width)
-    if order == "batch":
-        packed = packed_batch_key(width, ranges)
-        if packed is not None:
-            return packed
-    return order_key(order)
-
-
-def candles(ticks: DataFrame, width=1, order: str = "event_time",
-            seq_range: tuple[int, int] | None = None,
-            ranges: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+def candles(ticks: DataFrame, width=1, order: str = "event_time") -> DataFrame:
     """Candles of the non-cancel ticks, one row per ``(ts_bucket, symbol)`` that has any.
 
     ``width`` is the bucket width in seconds; buckets are UTC
-    ``[ts_bucket, ts_bucket + width)``; symbols compare exactly. Passing the
-    known ``(min, max)`` of ``seq`` as ``seq_range`` lets event-time candles
-    use a packed long key when it is exact; ``ranges`` (from :func:`key_ranges`)
-    does the same for batch order too. Otherwise the struct key is used.
+    ``[ts_bucket, ts_bucket + width)``; symbols compare exactly.
     """
     bucketed = exclude_cancels(ticks).withColumn("ts_bucket", floor_time(F.col("ts"), width))
-    if ranges is None and seq_range is not None:
-        ranges = {"seq": seq_range}
-    key = fast_order_key(order, width, ranges)
-    return bucketed.groupBy(*CANDLE_KEY).agg(*candle_aggs(key, with_keys=False)).select(*CANDLE_COLUMNS)
-
-
-def seq_range(ticks: DataFrame) -> tuple[int, int]:
-    """``(min, max)`` of ``seq``: one small aggregate, answered from Parquet footers when possible."""
-    row = ticks.agg(F.min("seq"), F.max("seq")).first()
-    return row[0], row[1]
+    return bucketed.groupBy(*CANDLE_KEY).agg(*candle_aggs(order_key(order), with_keys=False)).select(*CANDLE_COLUMNS)
 
 
 def partial_candles(ticks: DataFrame, width=1, order: str = "event_time") -> DataFrame:
@@ -222,8 +138,7 @@ def stored_as_partials(stored: DataFrame) -> DataFrame:
     """Stored candles as partials that rank before any incoming tick.
 
     A stored open therefore always survives a merge and an incoming close
-    always replaces the stored one. The ``stored`` flag lets the merge count a
-    stored key once even when the table holds copies of its row.
+    always replaces the stored one.
     """
     none_ts = F.lit(None).cast("timestamp")
     none_long = F.lit(None).cast("long")
@@ -238,7 +153,6 @@ def stored_as_partials(stored: DataFrame) -> DataFrame:
         F.col("tick_count").cast("long").alias("tick_count"),
         key.alias("open_key"),
         key.alias("close_key"),
-        F.lit(True).alias("stored"),
     )
 
 
@@ -250,7 +164,6 @@ def incoming_partials(ticks: DataFrame, width=1) -> DataFrame:
         .withColumn("ts_bucket", floor_time(F.col("ts"), width))
         .groupBy(*CANDLE_KEY)
         .agg(*candle_aggs(key, with_keys=True))
-        .withColumn("stored", F.lit(False))
     )
 
 
@@ -260,32 +173,15 @@ def upsert_candles(stored: DataFrame, ticks: DataFrame, width=1) -> DataFrame:
     One row per key in either input. A stored-only key is copied; an
     incoming-only key is built with batch order; a key in both keeps the
     stored open and takes the greater high, the lesser low, the incoming
-    close, and stored plus incoming volume and tick_count. Copies of a stored
-    row count once. One exchange on ``(ts_bucket, symbol)``.
+    close, and stored plus incoming volume and tick_count. One exchange on
+    ``(ts_bucket, symbol)``.
     """
-    return upsert_partials(stored, incoming_partials(ticks, width).drop("stored"))
+    return as_candles(merge_candles(stored_as_partials(stored), incoming_partials(ticks, width)))
 
 
-def upsert_partials(stored: DataFrame, partials: DataFrame | None) -> DataFrame:
-    """Merges incoming partial candles (from :func:`incoming_partials`) into stored candles."""
-    both = stored_as_partials(stored)
-    if partials is not None:
-        both = both.unionByName(partials.withColumn("stored", F.lit(False)))
-    stored_only = F.col("stored")
-    return both.groupBy(*CANDLE_KEY).agg(
-        F.min_by("open", "open_key").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "close_key").alias("close"),
-        (
-            F.coalesce(F.max(F.when(stored_only, F.col("volume"))), F.lit(0))
-            + F.coalesce(F.sum(F.when(~stored_only, F.col("volume"))), F.lit(0))
-        ).alias("volume"),
-        (
-            F.coalesce(F.max(F.when(stored_only, F.col("tick_count"))), F.lit(0))
-            + F.coalesce(F.sum(F.when(~stored_only, F.col("tick_count"))), F.lit(0))
-        ).alias("tick_count"),
-    ).select(
+def as_candles(partials: DataFrame) -> DataFrame:
+    """Merged partial candles as rows of the candle table."""
+    return partials.select(
         *CANDLE_KEY,
         *[F.col(c).cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
         F.col("volume").cast("long").alias("volume"),
@@ -298,19 +194,9 @@ def rollup_candles(candles_df: DataFrame, width=60) -> DataFrame:
 
     Open is the open of the earliest source bucket, close the close of the
     latest; high, low, volume and tick_count combine as max, min and sums.
-    Repeated rows of one source key are copies and count once: the rows are
-    hash-partitioned on the wide key once, and both aggregation levels reuse
-    that partitioning, so there is a single exchange.
     """
-    wide = floor_time(F.col("ts_bucket"), width).alias("wide_bucket")
-    per_source = (
-        candles_df.select(wide, *CANDLE_COLUMNS)
-        .repartition("wide_bucket", "symbol")
-        .groupBy("wide_bucket", "symbol", "ts_bucket")
-        .agg(*[F.any_value(c).alias(c) for c in ("open", "high", "low", "close", "volume", "tick_count")])
-    )
     return (
-        per_source.groupBy("wide_bucket", "symbol")
+        candles_df.groupBy(floor_time(F.col("ts_bucket"), width).alias("wide_bucket"), "symbol")
         .agg(
             F.min_by("open", "ts_bucket").alias("open"),
             F.max("high").alias("high"),
@@ -324,14 +210,13 @@ def rollup_candles(candles_df: DataFrame, width=60) -> DataFrame:
     )
 
 
-def order_divergence(ticks: DataFrame, width=1, ranges: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+def order_divergence(ticks: DataFrame, width=1) -> DataFrame:
     """Candles whose open or close differs between event-time, batch and arrival order.
 
     All three opens and closes come from one aggregation over the same
-    groups, so the three candle sets are never joined. Known ``ranges``
-    (from :func:`key_ranges`) let all three keys be longs.
+    groups, so the three candle sets are never joined.
     """
-    keys = {name: fast_order_key(name, width, ranges) for name in ORDER_KEYS}
+    keys = {name: order_key(name) for name in ORDER_KEYS}
     aggs = []
     for name, label in (("event_time", "event"), ("batch", "batch"), ("arrival", "arrival")):
         aggs.append(F.min_by("price", keys[name]).alias(f"open_{label}"))

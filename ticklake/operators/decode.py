@@ -23,26 +23,7 @@ _TEXT = "_text"
 _MSG = "_msg"
 
 
-def spread_for_decoding(feed: DataFrame) -> DataFrame:
-    """Spreads a batch input with fewer partitions than cores before the CPU-heavy parse.
-
-    A source of one large unsplittable file (or one row group) scans as a
-    single task; round-robin repartitioning then lets every core decode. An
-    input that already has enough partitions, as a multi-file feed does, and
-    streaming inputs are returned unchanged, so no shuffle is added at scale.
-    """
-    if feed.isStreaming:
-        return feed
-    try:
-        cores = feed.sparkSession.sparkContext.defaultParallelism
-        partitions = feed.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
-        return feed
-    return feed if partitions >= cores else feed.repartition(cores)
-
-
-def _with_parsed(feed: DataFrame) -> DataFrame:
+def _with_parsed(feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Adds the body text and its one JSON parse as columns, computed once per row.
 
     The parse is emitted through a one-element ``explode``. Filters on the
@@ -50,13 +31,18 @@ def _with_parsed(feed: DataFrame) -> DataFrame:
     generator's output below the generator, so it cannot copy ``from_json``
     into every check of the filter and parse each body dozens of times.
     """
-    with_text = spread_for_decoding(feed).withColumn(_TEXT, wire.body_text(F.col("value")))
+    spread = feed.repartition(partitions) if partitions else feed
+    with_text = spread.withColumn(_TEXT, wire.body_text(F.col("value")))
     return with_text.select("*", F.explode(F.array(wire.parse_body(F.col(_TEXT)))).alias(_MSG))
 
 
-def classify_feed(feed: DataFrame) -> DataFrame:
-    """Every feed row with its typed tick fields and ``reason`` (null for a valid tick)."""
-    parsed = _with_parsed(feed)
+def classify_feed(feed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every feed row with its typed tick fields and ``reason`` (null for a valid tick).
+
+    ``partitions`` spreads a batch feed first, for a source of a few
+    unsplittable files whose parsing would otherwise use as few cores.
+    """
+    parsed = _with_parsed(feed, partitions)
     msg = F.col(_MSG)
     fields = wire.tick_fields(msg)
     return parsed.select(

@@ -88,11 +88,12 @@ def order_size_zscore(ticks: DataFrame, window_s: int = DEFAULT_ZSCORE_WINDOW_S)
         )
         .withColumn("day", _day(F.col("sec_us")))
     )
-    # Seconds near the end of a day also serve the first window of the next day.
+    # A second also serves the windows of every later day that reach back to it.
     window_us = window_s * MICROS_PER_SECOND
-    tail = per_second.where(
-        F.col("sec_us") >= (F.col("day") + 1) * F.lit(MICROS_PER_DAY) - F.lit(window_us)
-    ).withColumn("day", F.col("day") + 1)
+    reach = F.sequence(F.lit(1), F.lit(-(-window_us // MICROS_PER_DAY)))
+    tail = per_second.withColumn("day", F.explode(F.transform(reach, lambda d: F.col("day") + d))).where(
+        F.col("sec_us") >= F.col("day") * F.lit(MICROS_PER_DAY) - F.lit(window_us)
+    )
     frame = Window.partitionBy("symbol", "day").orderBy("sec_us").rangeBetween(-window_us, -1)
     rolling = (
         per_second.withColumn("_own", F.lit(True))
@@ -132,8 +133,8 @@ def spoofing_alerts(ticks: DataFrame, zscore: float = DEFAULT_ALERT_ZSCORE, min_
     A large order is a LIMIT tick whose size z-score (see
     :func:`order_size_zscore`) is at least ``zscore``. An alert is raised for
     ``(symbol, alert_second)`` when that second holds at least ``min_large``
-    large orders and the symbol's cancels in ``[alert_second, alert_second +
-    horizon_s)`` number at least as many. Columns: ``symbol, alert_second,
+    large orders and at least as many of the symbol's cancels follow the last
+    of them before ``alert_second + horizon_s``. Columns: ``symbol, alert_second,
     large_orders, large_volume, cancels_after, cancel_share``.
     """
     scored = order_size_zscore(ticks, window_s)
@@ -142,21 +143,19 @@ def spoofing_alerts(ticks: DataFrame, zscore: float = DEFAULT_ALERT_ZSCORE, min_
     )
     bursts = (
         large.groupBy("symbol", _second_us(F.col("ts")).alias("sec_us"))
-        .agg(F.count(F.lit(1)).alias("large_orders"), F.sum(F.col("size").cast("long")).alias("large_volume"))
+        .agg(F.count(F.lit(1)).alias("large_orders"), F.sum(F.col("size").cast("long")).alias("large_volume"), F.max("ts").alias("last_large"))
         .where(F.col("large_orders") >= F.lit(min_large))
     )
-    cancels = ticks.where(is_cancel(F.col("order_type"))).groupBy(
-        "symbol", _second_us(F.col("ts")).alias("c_us")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    # Each second's cancels count for the horizon_s seconds that look ahead to it.
-    cancel_reach = (
-        cancels.select("symbol", "c_us", "n", F.explode(F.sequence(F.lit(0), F.lit(horizon_s - 1))).alias("_lead"))
-        .select("symbol", (F.col("c_us") - F.col("_lead").cast("long") * F.lit(MICROS_PER_SECOND)).alias("sec_us"), "n")
-        .groupBy("symbol", "sec_us")
-        .agg(F.sum("n").alias("cancels_after"))
-    )
-    alerts = bursts.join(cancel_reach, ["symbol", "sec_us"], "inner").where(
-        F.col("cancels_after") >= F.col("large_orders")
+    # Each cancel is offered to the horizon_s seconds that look ahead to it; few of them saw a burst.
+    lead = F.sequence(F.lit(0).cast("long"), F.lit(horizon_s - 1).cast("long"))
+    second = F.explode(F.transform(lead, lambda s: _second_us(F.col("ts")) - s * F.lit(MICROS_PER_SECOND)))
+    cancels = ticks.where(is_cancel(F.col("order_type"))).select("symbol", F.col("ts").alias("cancelled"), second.alias("sec_us"))
+    burst = ["symbol", "sec_us", "large_orders", "large_volume"]
+    alerts = (
+        bursts.join(cancels, ["symbol", "sec_us"])
+        .where(F.col("cancelled") > F.col("last_large"))
+        .groupBy(*burst).agg(F.count(F.lit(1)).alias("cancels_after"))
+        .where(F.col("cancels_after") >= F.col("large_orders"))
     )
     return alerts.select(
         "symbol",
@@ -168,6 +167,9 @@ def spoofing_alerts(ticks: DataFrame, zscore: float = DEFAULT_ALERT_ZSCORE, min_
     )
 
 
+ALERTS = "symbol string, alert_second timestamp, large_orders long, large_volume long, cancels_after long, cancel_share double, run_id string, alert_date date"
+
+
 def write_alerts(alerts: DataFrame, path: str, run_id: str) -> None:
     """Appends one run's alerts to a Parquet table partitioned by run and UTC date.
 

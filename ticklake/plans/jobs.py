@@ -46,7 +46,7 @@ def non_cancel_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candles_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-second candles of the stored ticks, open and close by event time."""
     ticks = _t(spark, tables_dir).ticks()
-    return candle_ops.candles(ticks, 1, "event_time", candle_ops.seq_range(ticks))
+    return candle_ops.candles(ticks, 1, "event_time")
 
 
 def candles_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def candles_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candles_batch_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-second candles as a per-batch consumer with upserts leaves them."""
     ticks = _t(spark, tables_dir).ticks()
-    return candle_ops.candles(ticks, 1, "batch", ranges=candle_ops.key_ranges(ticks))
+    return candle_ops.candles(ticks, 1, "batch")
 
 
 def candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute candles of the stored ticks, open and close by event time."""
     ticks = _t(spark, tables_dir).ticks()
-    return candle_ops.candles(ticks, 60, "event_time", candle_ops.seq_range(ticks))
+    return candle_ops.candles(ticks, 60, "event_time")
 
 
 def rollup_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def rollup_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_order_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles whose open or close depends on the order used."""
     ticks = _t(spark, tables_dir).ticks()
-    return candle_ops.order_divergence(ticks, 1, candle_ops.key_ranges(ticks))
+    return candle_ops.order_divergence(ticks, 1)
 
 
 def upserted_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def order_type_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFr
 def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's trading day: OHLC, volume, trades, all ticks and cancels."""
     ticks = _t(spark, tables_dir).ticks()
-    return stats.daily_ohlcv(ticks, candle_ops.seq_range(ticks))
+    return stats.daily_ohlcv(ticks)
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

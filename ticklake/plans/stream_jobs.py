@@ -53,6 +53,25 @@ def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def candle_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candle table after loads arrive out of order and are folded into the base twice.
+
+    Every feed batch is one load. Odd ones are committed and compacted first,
+    then the even ones: the order of batches, not of commits, decides open and
+    close.
+    """
+    t = Tables(spark, tables_dir)
+    store = CandleStore(spark, fresh_work_dir(spark, "compaction"), base_path=table_path(tables_dir, "candles_1s"))
+    ticks = decode.decode_feed(t.feed()).persist()
+    loads = [r[0] for r in ticks.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for odd in (1, 0):
+        for load in (n for n in loads if n % 2 == odd):
+            store.apply(ticks.where(F.col("batch_id") == load), load)
+        store.compact()
+    ticks.unpersist()
+    return store.read()
+
+
 def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
 
@@ -106,8 +125,9 @@ def candle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live one-second candles with no watermark: the current row of every key."""
     root = fresh_work_dir(spark, "candle_stream")
     messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
-    _run(running.start_updates(running.candle_updates(messages), f"{root}/out", f"{root}/checkpoint"))
-    return running.latest_rows(spark, f"{root}/out", schema.CANDLE_KEY, schema.CANDLE_COLUMNS)
+    updates = running.candle_updates(messages)
+    _run(running.start_updates(updates, f"{root}/out", f"{root}/checkpoint"))
+    return running.latest_rows(spark, f"{root}/out", schema.CANDLE_KEY, updates.schema)
 
 
 def candles_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,10 +143,9 @@ def tick_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running order-flow statistics per symbol: the current row of every symbol."""
     root = fresh_work_dir(spark, "stats_stream")
     messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir))
-    _run(running.start_updates(running.stats_updates(messages), f"{root}/out", f"{root}/checkpoint"))
-    return running.latest_rows(
-        spark, f"{root}/out", ["symbol"], ["symbol", "total_ticks", "cancels", "limits", "markets", "avg_price"]
-    )
+    updates = running.stats_updates(messages).select("symbol", "total_ticks", "cancels", "limits", "markets", "avg_price")
+    _run(running.start_updates(updates, f"{root}/out", f"{root}/checkpoint"))
+    return running.latest_rows(spark, f"{root}/out", ["symbol"], updates.schema)
 
 
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +176,7 @@ def spoofing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = spoofing.spoofing_alerts(Tables(spark, tables_dir).ticks())
     spoofing.write_alerts(alerts, f"{root}/alerts", run_id)
     return (
-        spark.read.parquet(f"{root}/alerts")
+        spark.read.schema(spoofing.ALERTS).parquet(f"{root}/alerts")
         .where(F.col("run_id") == F.lit(run_id))
         .select("symbol", "alert_second", "large_orders", "large_volume", "cancels_after", "cancel_share")
     )

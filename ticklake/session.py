@@ -50,14 +50,17 @@ def tuned_builder(app_name: str = "ticklake", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session; when it is unset, makes
-    a private temporary folder, records it in the session and in the
-    SparkContext, and returns it.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local
+    session gets a private temporary folder, recorded in the session and in
+    the SparkContext; on a cluster that is an error.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ticklake-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

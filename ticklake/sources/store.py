@@ -141,21 +141,17 @@ class CommitLog:
     def begin(self, load_id: int) -> str:
         """Names a new attempt at ``load_id``: ``a0`` the first time, a unique name after."""
         tried = _markers(self.spark, f"{self.root}/_attempts", load_id)
-        attempt = FIRST_ATTEMPT if not tried else f"r{uuid.uuid4().hex[:16]}"
+        attempt = FIRST_ATTEMPT if not tried else f"r{len(tried):06d}{uuid.uuid4().hex[:16]}"
         _touch(self.spark, f"{self.root}/_attempts/{int(load_id)}.{attempt}")
         return attempt
 
     def commit(self, load_id: int, attempt: str) -> None:
         """Makes ``attempt`` the visible content of ``load_id``; call after all of its writes."""
-        if not self.is_committed(load_id):
-            _touch(self.spark, f"{self.root}/_commits/{int(load_id)}.{attempt}")
+        _touch(self.spark, f"{self.root}/_commits/{int(load_id)}.{attempt}")
 
     def committed(self) -> dict[int, str]:
-        """Committed loads and their attempts (the first commit of a load wins)."""
-        out: dict[int, str] = {}
-        for n, a in sorted(_markers(self.spark, f"{self.root}/_commits")):
-            out.setdefault(n, a)
-        return out
+        """Committed loads and their attempts (the latest attempt of a load wins)."""
+        return dict(sorted(_markers(self.spark, f"{self.root}/_commits")))
 
     def is_committed(self, load_id: int) -> bool:
         return bool(_markers(self.spark, f"{self.root}/_commits", load_id))
@@ -185,6 +181,31 @@ class CommitLog:
             raise ValueError(f"store {self.root} holds loads of kind {known[0]!r}; this run uses {kind!r}")
 
 
+class Compactions:
+    """Tables that loads of a store were folded into, each with the list of exactly these loads."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def latest(self) -> tuple[str | None, set[int]]:
+        """The newest table's path and the loads it covers; no path and no loads without any."""
+        done = _markers(self.spark, f"{self.folder}/_done")
+        if not done:
+            return None, set()
+        path = "{}/{}.{}".format(self.folder, *max(done))
+        covered = self.spark.read.schema("first long, last long").parquet(f"{path}/loads").collect()
+        return f"{path}/rows", {n for r in covered for n in range(r["first"], r["last"] + 1)}
+
+    def write(self, rows: DataFrame, loads: set[int], partition_by: list[str], options: dict[str, int]) -> None:
+        """Writes a table that covers ``loads``; readers switch to it once it is whole."""
+        done = _markers(self.spark, f"{self.folder}/_done")
+        name = f"{max(done)[0] + 1 if done else 0}.c{uuid.uuid4().hex[:16]}"
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.folder}/{name}/rows")
+        self.spark.createDataFrame(_runs(list(loads)), "first long, last long").coalesce(1).write.parquet(f"{self.folder}/{name}/loads")
+        _touch(self.spark, f"{self.folder}/_done/{name}")
+
+
 class TickStore:
     """Typed ticks partitioned by UTC date, load and attempt, optionally over a base table."""
 
@@ -200,6 +221,7 @@ class TickStore:
         self.path = f"{self.root}/ticks"
         self.base_path = base_path
         self.log = CommitLog(spark, self.root)
+        self.compactions = Compactions(spark, f"{self.root}/ticks_compacted")
 
     def write(self, ticks: DataFrame, load_id: int, attempt: str) -> None:
         """Appends one attempt's ticks; cancels and unknown types included."""
@@ -207,9 +229,12 @@ class TickStore:
         append_attempt(out, self.path, ["trade_date"], load_id, attempt)
 
     def append(self, ticks: DataFrame, load_id: int) -> None:
-        """Stores ``ticks`` as load ``load_id`` in one call; a load already committed is left as it is."""
-        if self.log.is_committed(load_id):
-            return
+        """Stores ``ticks`` as load ``load_id`` in one call, in place of what was stored as that load.
+
+        A load that compaction has folded into others can't be replaced.
+        """
+        if load_id in self.compactions.latest()[1]:
+            raise ValueError(f"load {load_id} is compacted and can't be written again")
         attempt = self.log.begin(load_id)
         self.write(ticks, load_id, attempt)
         self.log.commit(load_id, attempt)
@@ -222,57 +247,37 @@ class TickStore:
         rows = self.spark.read.schema(self.STORED).parquet(self.path)
         return committed_only(rows, committed).drop(LOAD_ID, ATTEMPT)
 
-    def _latest_compaction(self) -> tuple[int, str] | None:
-        done = _markers(self.spark, f"{self.root}/_tick_compactions")
-        return max(done) if done else None
-
     def read(self) -> DataFrame:
-        """The base table (if any), the latest compaction and every committed load after it."""
-        latest = self._latest_compaction()
-        committed = self.log.committed()
-        if latest is None:
-            stored = self.loads(committed)
-        else:
-            upto, attempt = latest
-            compacted_schema = T.StructType(list(schema.TICK.fields) + [T.StructField("trade_date", T.DateType())])
-            compacted = self.spark.read.schema(compacted_schema).parquet(
-                f"{self.root}/ticks_compacted/upto={upto}/attempt={attempt}"
-            )
-            stored = compacted.unionByName(self.loads({n: a for n, a in committed.items() if n > upto}))
+        """The base table (if any), the latest compaction and every committed load outside it."""
+        stored = self._stored(self.log.committed())
         if self.base_path is None:
             return stored
         base = self.spark.read.schema(schema.TICK).parquet(self.base_path)
         return base.withColumn("trade_date", utc_date(F.col("ts"))).unionByName(stored)
 
+    def _stored(self, committed: dict[int, str]) -> DataFrame:
+        path, covered = self.compactions.latest()
+        rest = self.loads({n: a for n, a in committed.items() if n not in covered})
+        if path is None:
+            return rest
+        columns = T.StructType(list(schema.TICK.fields) + [T.StructField("trade_date", T.DateType())])
+        return self.spark.read.schema(columns).parquet(path).unionByName(rest)
+
     def compact(self, rows_per_file: int = 5_000_000) -> int | None:
         """Rewrites the committed loads (and any earlier compaction) as few large files per date.
 
         Frequent triggers leave small files per load and date; this folds
-        them into one set, partitioned by ``trade_date``, recorded by a marker
-        once written. Readers switch to it atomically; nothing is deleted.
-        Returns the last load id it covers.
+        them into one set, partitioned by ``trade_date``. Loads committed
+        meanwhile or later, whatever their ids, stay as they are. Nothing is
+        deleted. Returns the last load id covered.
         """
         committed = self.log.committed()
-        if not committed:
-            return None
-        upto = max(committed)
-        latest = self._latest_compaction()
-        if latest is not None and latest[0] >= upto:
-            return latest[0]
-        # Only the stored loads (and any earlier compaction), never the base table.
-        current = TickStore(self.spark, self.root).read()
-        attempt = f"c{uuid.uuid4().hex[:16]}"
-        # No shuffle: each scan split (small files packed up to maxPartitionBytes)
-        # writes its own larger files, sorted so row groups prune symbol and time.
-        (
-            current.sortWithinPartitions("trade_date", "symbol", "ts")
-            .write.mode("errorifexists")
-            .option("maxRecordsPerFile", int(rows_per_file))
-            .partitionBy("trade_date")
-            .parquet(f"{self.root}/ticks_compacted/upto={upto}/attempt={attempt}")
-        )
-        _touch(self.spark, f"{self.root}/_tick_compactions/{upto}.{attempt}")
-        return upto
+        if set(committed) - self.compactions.latest()[1]:
+            # No shuffle: each scan split (small files packed up to maxPartitionBytes)
+            # writes its own larger files, sorted so row groups prune symbol and time.
+            rows = self._stored(committed).sortWithinPartitions("trade_date", "symbol", "ts")
+            self.compactions.write(rows, set(committed), ["trade_date"], {"maxRecordsPerFile": int(rows_per_file)})
+        return max(committed, default=None)
 
 
 class RejectStore:
@@ -325,10 +330,11 @@ class CandleStore:
         self.base_path = base_path
         self.width = width
         self.log = CommitLog(spark, self.root)
+        self.compactions = Compactions(spark, f"{self.root}/candles_compacted")
 
     def write(self, ticks: DataFrame, load_id: int, attempt: str) -> None:
         """Appends the partial candles of one attempt's non-cancel ticks."""
-        partials = candle_ops.incoming_partials(ticks, self.width).drop("stored")
+        partials = candle_ops.incoming_partials(ticks, self.width)
         out = partials.withColumn("trade_date", utc_date(F.col("ts_bucket")))
         append_attempt(out, self.path, ["trade_date"], load_id, attempt)
 
@@ -340,28 +346,24 @@ class CandleStore:
         self.write(ticks, load_id, attempt)
         self.log.commit(load_id, attempt)
 
-    def _latest_compaction(self) -> tuple[int, str] | None:
-        done = _markers(self.spark, f"{self.root}/_compactions")
-        return max(done) if done else None
-
-    def _partials(self, after: int | None, since=None) -> DataFrame | None:
-        committed = {n: a for n, a in self.log.committed().items() if after is None or n > after}
-        if not committed or not _path_exists(self.spark, self.path):
-            return None
-        rows = committed_only(self.spark.read.schema(self.PARTIALS).parquet(self.path), committed)
+    def _merged(self, committed: dict[int, str], since=None) -> DataFrame:
+        """Base and committed partials, merged but with their order keys."""
+        path, covered = self.compactions.latest()
+        parts = [candle_ops.stored_as_partials(self.spark.createDataFrame([], schema.CANDLE))]
+        columns = T.StructType([f for f in self.PARTIALS.fields if f.name not in ("trade_date", LOAD_ID, ATTEMPT)])
+        if path is not None:
+            parts.append(self.spark.read.schema(columns).parquet(path))
+        elif self.base_path is not None:
+            parts.append(candle_ops.stored_as_partials(self.spark.read.schema(schema.CANDLE).parquet(self.base_path)))
+        rest = {n: a for n, a in committed.items() if n not in covered}
+        if rest and _path_exists(self.spark, self.path):
+            rows = committed_only(self.spark.read.schema(self.PARTIALS).parquet(self.path), rest)
+            if since is not None:
+                rows = rows.where(F.col("trade_date") >= F.lit(since.date()))
+            parts.append(rows.drop(LOAD_ID, ATTEMPT, "trade_date"))
         if since is not None:
-            rows = rows.where(F.col("trade_date") >= F.lit(since.date()))
-        return rows.drop(LOAD_ID, ATTEMPT, "trade_date")
-
-    def base(self) -> tuple[DataFrame | None, int | None]:
-        latest = self._latest_compaction()
-        if latest is not None:
-            upto, attempt = latest
-            path = f"{self.root}/candle_base/upto={upto}/attempt={attempt}"
-            return self.spark.read.schema(schema.CANDLE).parquet(path), upto
-        if self.base_path is None:
-            return None, None
-        return self.spark.read.schema(schema.CANDLE).parquet(self.base_path), None
+            parts = [p.where(F.col("ts_bucket") >= F.lit(since)) for p in parts]
+        return candle_ops.merge_candles(*parts)
 
     def read(self, since=None) -> DataFrame:
         """Merged candles: one row per ``(ts_bucket, symbol)``.
@@ -369,27 +371,18 @@ class CandleStore:
         ``since`` (a UTC datetime) keeps buckets at or after it and prunes
         partial-candle partitions of earlier dates before the merge.
         """
-        base, upto = self.base()
-        partials = self._partials(upto, since)
-        if since is not None and base is not None:
-            base = base.where(F.col("ts_bucket") >= F.lit(since))
-        if base is None:
-            base = self.spark.createDataFrame([], schema.CANDLE)
-        return candle_ops.upsert_partials(base, partials)
+        return candle_ops.as_candles(self._merged(self.log.committed(), since))
 
     def compact(self) -> int | None:
-        """Writes the merged state of all committed loads as a new base; returns its last load id."""
+        """Folds all committed loads into a new base, order keys included; returns the last load id covered.
+
+        Readers see the same candles before and after, also when loads with
+        lower ids are committed later.
+        """
         committed = self.log.committed()
-        if not committed:
-            return None
-        upto = max(committed)
-        latest = self._latest_compaction()
-        if latest is not None and latest[0] >= upto:
-            return latest[0]
-        attempt = f"c{uuid.uuid4().hex[:16]}"
-        self.read().write.mode("errorifexists").parquet(f"{self.root}/candle_base/upto={upto}/attempt={attempt}")
-        _touch(self.spark, f"{self.root}/_compactions/{upto}.{attempt}")
-        return upto
+        if set(committed) - self.compactions.latest()[1]:
+            self.compactions.write(self._merged(committed), set(committed), [], {})
+        return max(committed, default=None)
 
 
 class MetricsStore:

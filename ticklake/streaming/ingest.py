@@ -41,22 +41,23 @@ def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = Tru
 
     ``feed`` holds raw messages, or messages already classified by
     ``decode.classify_feed`` when ``classified`` is true. The decoded batch
-    feeds three writes, so it is persisted for their duration (loads are
-    bounded; ``persist=False`` decodes once per write instead). Candles are
-    then built from the tick files this attempt wrote.
+    feeds four writes, so it is persisted for their duration (loads are
+    bounded; ``persist=False`` decodes once per write instead). An empty feed
+    writes nothing.
     """
     if store.log.is_committed(load_id):
         return
-    attempt = store.begin(load_id)
     rows = feed if classified else decode.classify_feed(feed)
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if rows.isEmpty():
+            return
+        attempt = store.begin(load_id)
         store.append_ticks(decode.ticks_of(rows), load_id, attempt)
         store.quarantine(decode.rejects_of(rows), load_id, attempt)
         store.record_metrics(metrics.metrics_of(rows), load_id, attempt)
-        # Candles are built from the tick files just written by this attempt.
-        store.upsert_candles(store.ticks.loads({load_id: attempt}), load_id, attempt)
+        store.upsert_candles(decode.ticks_of(rows), load_id, attempt)
         store.commit(load_id, attempt)
     finally:
         if persist:
@@ -74,10 +75,10 @@ def ingest_feed(store: Store, feed: DataFrame, batches_per_load: int = 100_000)
     refuses stream epochs), so a rerun with another width cannot store the
     same batches twice. Returns the load ids.
     """
-    store.log.fix_load_kind(f"batches-{int(batches_per_load)}")
     bounds = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
     if bounds[0] is None:
         return []
+    store.log.fix_load_kind(f"batches-{int(batches_per_load)}")
     first, last = bounds[0] // batches_per_load, bounds[1] // batches_per_load
     loads = list(range(int(first), int(last) + 1))
     for load in loads:

@@ -61,6 +61,8 @@ class LiveSnapshot:
 
     def latest(self) -> DataFrame:
         """The snapshot written after the latest committed micro-batch."""
+        if not self.log.committed():
+            return self.current()
         rows = committed_only(self.spark.read.parquet(self.path), self.log.committed())
         last = rows.agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.col(LOAD_ID)).alias("s"))
         return last.select(*[F.col("s").getField(c).alias(c) for c in SNAPSHOT_COLUMNS])

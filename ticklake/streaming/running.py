@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructType
 
 from ticklake.functions.time import floor_time
 from ticklake.operators import decode
 from ticklake.operators.candles import candle_aggs, exclude_cancels, order_key
 from ticklake.operators.stats import flow_aggs
 from ticklake.schema import CANDLE_COLUMNS, CANDLE_KEY
-from ticklake.sources.store import LOAD_ID, CommitLog, append_attempt, committed_only
+from ticklake.sources.store import ATTEMPT, LOAD_ID, CommitLog, _path_exists, append_attempt, committed_only
 from ticklake.streaming.feed import start_with_trigger
 
 
@@ -64,9 +65,13 @@ def start_updates(updates: DataFrame, sink_dir: str, checkpoint: str, available_
     return start_with_trigger(writer, available_now, trigger)
 
 
-def latest_rows(spark: SparkSession, sink_dir: str, key: list[str], columns: list[str]) -> DataFrame:
-    """Per key, the row written by the latest epoch: the current running value."""
-    rows = committed_only(spark.read.parquet(sink_dir), CommitLog(spark, sink_dir).committed())
+def latest_rows(spark: SparkSession, sink_dir: str, key: list[str], schema: StructType) -> DataFrame:
+    """Per key, the row written by the latest epoch: the current running value. ``schema`` is that of the updates."""
+    columns = schema.names
+    if not _path_exists(spark, sink_dir):
+        return spark.createDataFrame([], schema)
+    stored = StructType(list(schema.fields)).add(LOAD_ID, LongType()).add(ATTEMPT, StringType())
+    rows = committed_only(spark.read.schema(stored).parquet(sink_dir), CommitLog(spark, sink_dir).committed())
     value_cols = [c for c in columns if c not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col(LOAD_ID)).alias("_v"))
     return latest.select(*key, *[F.col("_v").getField(c).alias(c) for c in value_cols]).select(*columns)
