@@ -123,9 +123,9 @@ def _sets(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[tuple[int,
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b, "text")):
-        sets = [(set_key(s), len(s), len(index_entries(s)) if len(s) else 0) for s in shingle_sets(batch.column("text"))]
-        columns = [pa.array([s[i] for s in sets], pa.int64()) for i in range(3)]
-        yield pa.record_batch([batch.column("id"), *columns], names=["id", "node", "n", "entries"])
+        sets = [(set_key(s), len(s)) for s in shingle_sets(batch.column("text"))]
+        columns = [pa.array([s[i] for s in sets], pa.int64()) for i in range(2)]
+        yield pa.record_batch([batch.column("id"), *columns], names=["id", "node", "n"])
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,29 +237,35 @@ def _links_across(piece: pa.Table) -> pa.Table:
 
 
 def _kept_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, set) for the named sets and perhaps a few others, made again from the texts."""
+    """(node, entries, set) for the named sets and perhaps a few others, made again from the texts.
+
+    ``entries`` is the number of the set's index entries.
+    """
     blocks = docs.sparkSession.sparkContext.broadcast(bloom_filter(nodes, F.col("node")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, kept, size = [], [], 0
+        keys, entries, kept, size = [], [], [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(keys, pa.int64()), pa.array(entries, pa.int64()), pa.array(kept, pa.binary())], names=["node", "entries", "set"])
+
         for key, shingles in _sets(batches):
             if may_contain(blocks.value, np.array([key]))[0]:
                 keys.append(key)
+                entries.append(len(index_entries(shingles)))
                 kept.append(shingles.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes())
                 size += len(kept[-1])
             if size > 1 << 20:
-                yield pa.record_batch([pa.array(keys), pa.array(kept, pa.binary())], names=["node", "set"])
-                keys, kept, size = [], [], 0
-        yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(kept, pa.binary())], names=["node", "set"])
+                yield rows()
+                keys, entries, kept, size = [], [], [], 0
+        yield rows()
 
-    return docs.mapInArrow(sets, "node long, set binary").dropDuplicates(["node"])
+    return docs.mapInArrow(sets, "node long, entries long, set binary").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are linked."""
-    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    found = _kept_sets(ends, docs)
-    left, right = (found.select(F.col("node").alias(x), F.col("set").alias(side)) for x, side in (("a", "left"), ("b", "right")))
+    left, right = (sets.select(F.col("node").alias(x), F.col("set").alias(side)) for x, side in (("a", "left"), ("b", "right")))
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_linked, "a long, b long")
 
 
@@ -272,17 +278,19 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    heads = stored(source.mapInArrow(_heads, f"id {id_type}, node long, n long, entries long"), "sets")
+    heads = stored(source.mapInArrow(_heads, f"id {id_type}, node long, n long"), "documents")
     index = source.mapInArrow(_index, "entry long, node long, n long").repartition("entry").sortWithinPartitions("entry", "n", "node")
     pairs = stored(index.mapInArrow(_pairs, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "pairs")
     found = pairs.where("shared > 0")
+    met = pairs.select(F.col("a").alias("node")).unionByName(found.select(F.col("b").alias("node"))).distinct()
+    sets = stored(_kept_sets(met, source), "sets")
 
     # First round: of the partners that share most entries with a set, the one with the smallest key.
     sides = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
     most = sides.groupBy("a").agg(F.max("shared").alias("most"))
     first = sides.join(most, "a").where("2 * shared >= most").groupBy("a").agg(F.min("b").alias("b"))
     first = stored(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = stored(_verified(first, source), "verified")
+    links = stored(_verified(first, sets), "verified")
     groups = components(links)
 
     def across(candidates: DataFrame) -> DataFrame:
@@ -292,14 +300,13 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return candidates.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
 
     rest = stored(across(found.select("a", "b")).join(first, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(stored(_verified(rest, source), "verified"))
+    links = links.unionByName(stored(_verified(rest, sets), "verified"))
     groups = components(links)
 
     # Entries with many members were not compared in full. That matters only to sets most of whose entries are such:
     # families of these are compared in blocks, where parts of them are still apart.
     members = pairs.where("shared = 0").select(F.col("a").alias("node"), F.col("b").alias("entry"))
-    entries = heads.groupBy("node").agg(F.first("entries").alias("entries"))
-    crowded = members.groupBy("node").agg(F.count("*").alias("large")).join(entries, "node").where("2 * large > entries").select("node")
+    crowded = members.groupBy("node").agg(F.count("*").alias("large")).join(sets.select("node", "entries"), "node").where("2 * large > entries").select("node")
     members = stored(members.join(crowded, "node"), "members")
     if not members.isEmpty():
         families = components(members.join(members.groupBy("entry").agg(F.min("node").alias("first")), "entry"), "node", "first")
@@ -307,7 +314,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         inside = inside.select("node", F.coalesce("family", "node").alias("family"), F.coalesce("component", "node").alias("part"))
         apart = inside.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("family")
         inside = stored(inside.join(apart, "family"), "families")
-        pieces = block_pairs(inside, "family", "node", BLOCK).join(_kept_sets(inside.select("node"), source), "node")
+        pieces = block_pairs(inside, "family", "node", BLOCK).join(sets.select("node", "set"), "node")
         links = links.unionByName(pieces.groupBy("family", "low", "high").applyInArrow(_links_across, "a long, b long"))
         groups = components(stored(links, "verified"))
 
