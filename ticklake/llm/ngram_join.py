@@ -309,7 +309,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     crowded = members.groupBy("node").agg(F.count("*").alias("large")).join(sets.select("node", "entries"), "node").where("2 * large > entries").select("node")
     members = stored(members.join(crowded, "node"), "members")
     if not members.isEmpty():
-        families = components(members.join(members.groupBy("entry").agg(F.min("node").alias("first")), "entry"), "node", "first")
+        # Most entries of a family have the same few smallest members, so few of these links differ.
+        ties = members.join(members.groupBy("entry").agg(F.min("node").alias("first")), "entry").select("node", "first").distinct()
+        families = components(ties, "node", "first")
         inside = members.select("node").distinct().join(families.withColumnRenamed("component", "family"), "node", "left").join(groups, "node", "left")
         inside = inside.select("node", F.coalesce("family", "node").alias("family"), F.coalesce("component", "node").alias("part"))
         apart = inside.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("family")
