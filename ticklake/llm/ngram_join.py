@@ -85,11 +85,35 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def bands(n: int) -> set[int]:
+    """The bands that serve a set of n shingles; a partner may be a quarter smaller and so belong to the one below."""
+    return {n.bit_length() - 1, (-(-3 * n // 4)).bit_length() - 1}
+
+
+@lru_cache(1 << 16)
+def surely_shared(n: int) -> int:
+    """Index entries that a set of n shingles shares at least with a similar one; fewer happen once in a billion pairs."""
+    least = []
+    for band in bands(n):
+        if 2**band < SMALL:
+            least.append(ceil(0.75 * n))
+            continue
+        segments, _ = allocation(band)
+        mean = min(500.0, segments * exp(-n / 3 / segments) * (1 - exp(-0.75 * n / segments)))
+        shared, chance = 0, exp(-mean)
+        fewer = chance
+        while fewer < 1e-9:
+            shared += 1
+            chance *= mean / shared
+            fewer += chance
+        least.append(max(1, shared))
+    return min(least)
+
+
 def index_entries(shingles: np.ndarray) -> np.ndarray:
     """The set's index entries: hashes of band, segment and subset."""
     n, out = len(shingles), []
-    # A partner may be a quarter smaller and so belong to the band below, whose segments serve both.
-    for band in {n.bit_length() - 1, (-(-3 * n // 4)).bit_length() - 1}:
+    for band in bands(n):
         if 2**band < SMALL:
             out.append(mix(shingles + np.uint64(band)))
             continue
@@ -151,9 +175,10 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of the sets that share an entry; rows come sorted by entry and size.
 
     Entries with many members give each one two partners, and also rows
-    without a partner, which tell who is in them.
+    without a partner, which tell who is in them, their first member and size.
     """
     tail = [np.zeros(0, np.int64)] * 3
+    parted = 0, 0  # the last entry that was too long to be held at once, and its first member
 
     def of(entry: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         if len(entry):  # copies of a set that several tasks have sent
@@ -168,7 +193,10 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later = np.flatnonzero((place >= step) & ((size <= FULL_ENTRY) | (step == 1)))
             a.append(later - step)
             b.append(later)
-        large = np.flatnonzero(size > FULL_ENTRY)
+        in_parts = entry == parted[0]
+        large = np.flatnonzero((size > FULL_ENTRY) | in_parts)
+        leader = np.where(in_parts, parted[1], node[np.repeat(first, length)])[large]
+        members = np.where(in_parts, LONGEST_RUN, np.minimum(size, LONGEST_RUN))[large]
         # In a large entry, the first set of every size class of a fifth is the other partner.
         if len(large):
             classes = np.stack([entry[large], np.floor(np.log(n[large]) / np.log(1.2)).astype(np.int64)])
@@ -179,7 +207,9 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = (node[a] != node[b]) & (4 * n[a] >= 3 * n[b])
         low, high = np.minimum(node[a], node[b])[near], np.maximum(node[a], node[b])[near]
         pairs, shared = np.unique(np.stack([low, high]), axis=1, return_counts=True) if len(low) else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64))
-        return pa.record_batch([pa.array(np.append(pairs[0], node[large])), pa.array(np.append(pairs[1], entry[large])), pa.array(np.append(shared, np.zeros(len(large), np.int64)))], names=["a", "b", "shared"])
+        none = np.zeros(len(shared), np.int64)
+        columns = (pairs[0], node[large]), (pairs[1], entry[large]), (shared, np.zeros(len(large), np.int64)), (none, leader), (none, members)
+        return pa.record_batch([pa.array(np.append(*c)) for c in columns], names=["a", "b", "shared", "leader", "members"])
 
     for batch in batches:
         columns = [np.concatenate([t, batch.column(c).to_numpy()]) for t, c in zip(tail, ("entry", "node", "n"))]
@@ -189,6 +219,8 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = [c[cut:] for c in columns]
         yield of(*(c[:cut] for c in columns))
         if len(tail[0]) > LONGEST_RUN:  # its parts stay connected through one common member
+            if tail[0][0] != parted[0]:
+                parted = tail[0][0], tail[1][0]
             yield of(*tail)
             tail = [c[-1:] for c in tail]
     yield of(*tail)
@@ -237,30 +269,30 @@ def _links_across(piece: pa.Table) -> pa.Table:
 
 
 def _kept_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, entries, set) for the named sets and perhaps a few others, made again from the texts.
+    """(node, sure, set) for the named sets and perhaps a few others, made again from the texts.
 
-    ``entries`` is the number of the set's index entries.
+    ``sure`` is the number of index entries shared with every similar set.
     """
     blocks = docs.sparkSession.sparkContext.broadcast(bloom_filter(nodes, F.col("node")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, entries, kept, size = [], [], [], 0
+        keys, sure, kept, size = [], [], [], 0
 
         def rows() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(keys, pa.int64()), pa.array(entries, pa.int64()), pa.array(kept, pa.binary())], names=["node", "entries", "set"])
+            return pa.record_batch([pa.array(keys, pa.int64()), pa.array(sure, pa.int32()), pa.array(kept, pa.binary())], names=["node", "sure", "set"])
 
         for key, shingles in _sets(batches):
             if may_contain(blocks.value, np.array([key]))[0]:
                 keys.append(key)
-                entries.append(len(index_entries(shingles)))
+                sure.append(surely_shared(len(shingles)))
                 kept.append(shingles.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes())
                 size += len(kept[-1])
             if size > 1 << 20:
                 yield rows()
-                keys, entries, kept, size = [], [], [], 0
+                keys, sure, kept, size = [], [], [], 0
         yield rows()
 
-    return docs.mapInArrow(sets, "node long, entries long, set binary").dropDuplicates(["node"])
+    return docs.mapInArrow(sets, "node long, sure int, set binary").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -280,8 +312,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id_type = source.schema["id"].dataType.simpleString()
     heads = stored(source.mapInArrow(_heads, f"id {id_type}, node long, n long"), "documents")
     index = source.mapInArrow(_index, "entry long, node long, n long").repartition("entry").sortWithinPartitions("entry", "n", "node")
-    pairs = stored(index.mapInArrow(_pairs, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "pairs")
-    found = pairs.where("shared > 0")
+    pairs = index.mapInArrow(_pairs, "a long, b long, shared long, leader long, members long").groupBy("a", "b")
+    pairs = stored(pairs.agg(F.sum("shared").alias("shared"), F.max("leader").alias("leader"), F.max("members").alias("members")), "pairs")
+    found = pairs.where("shared > 0").select("a", "b", "shared")
     met = pairs.select(F.col("a").alias("node")).unionByName(found.select(F.col("b").alias("node"))).distinct()
     sets = stored(_kept_sets(met, source), "sets")
 
@@ -303,16 +336,16 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = links.unionByName(stored(_verified(rest, sets), "verified"))
     groups = components(links)
 
-    # Entries with many members were not compared in full. That matters only to sets most of whose entries are such:
-    # families of these are compared in blocks, where parts of them are still apart.
-    members = pairs.where("shared = 0").select(F.col("a").alias("node"), F.col("b").alias("entry"))
-    crowded = members.groupBy("node").agg(F.count("*").alias("large")).join(sets.select("node", "entries"), "node").where("2 * large > entries").select("node")
-    members = stored(members.join(crowded, "node"), "members")
-    if not members.isEmpty():
-        # Most entries of a family have the same few smallest members, so few of these links differ.
-        ties = members.join(members.groupBy("entry").agg(F.min("node").alias("first")), "entry").select("node", "first").distinct()
+    # Entries with many members were not compared in full, so pairs may be missing that share no others. Such a pair
+    # has ``sure`` of them in common. If each set leaves out one less, its most crowded ones, an entry common to both
+    # remains. What thereby hangs together is a family, compared in blocks where parts of it are still apart.
+    crowded = pairs.where("shared = 0").groupBy(F.col("a").alias("node")).agg(F.sort_array(F.collect_list(F.struct("members", "b", "leader"))).alias("entries"))
+    telling = F.slice("entries", F.lit(1), F.greatest(F.lit(0), F.size("entries") - F.col("sure") + 1))
+    ties = crowded.join(sets.select("node", "sure"), "node").select("node", F.explode(F.array_distinct(F.transform(telling, lambda e: e["leader"]))).alias("first"))
+    ties = stored(ties, "ties")
+    if not ties.isEmpty():
         families = components(ties, "node", "first")
-        inside = members.select("node").distinct().join(families.withColumnRenamed("component", "family"), "node", "left").join(groups, "node", "left")
+        inside = ties.select("node").distinct().join(families.withColumnRenamed("component", "family"), "node", "left").join(groups, "node", "left")
         inside = inside.select("node", F.coalesce("family", "node").alias("family"), F.coalesce("component", "node").alias("part"))
         apart = inside.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("family")
         inside = stored(inside.join(apart, "family"), "families")
