@@ -49,14 +49,23 @@ def _features() -> dict[str, Column]:
 
 
 def candidates(docs: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
-    """One row per different candidate of a text: the id columns, begin (from 0, of its first place), candidate, before, after."""
-    found = docs.select(*id_cols, F.col(text_col).alias("scanned"), F.explode(F.array_distinct(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-    at = F.instr("scanned", F.col("candidate"))
-    first = F.greatest(F.lit(1), at - BEFORE)
-    return found.withColumn("at", at).select(
-        *id_cols, (F.col("at") - 1).alias("begin"), "candidate",
-        F.substr("scanned", F.greatest(F.lit(1), F.col("at") - BEFORE), F.least(F.lit(BEFORE), F.col("at") - 1)).alias("before"),
-        F.substr("scanned", F.col("at") + F.length("candidate"), F.lit(AFTER)).alias("after"))
+    """One row per place of a candidate in a text: the id columns, begin (from 0), candidate, before, after."""
+    text, pattern = F.col(text_col), F.lit(CANDIDATE)
+    keys = F.regexp_extract_all(text, pattern, F.lit(0))
+    found = docs.where(F.regexp_like(text, pattern)).select(*id_cols, keys.alias("_keys"), F.split(text, CANDIDATE).alias("_gaps"))
+    n = F.size("_keys")
+    # Each candidate with the text up to it from the one before, and with what follows it.
+    places = F.arrays_zip(F.slice("_gaps", F.lit(1), n).alias("gap"), F.col("_keys").alias("key"), F.slice("_gaps", F.lit(2), n).alias("next_gap"), F.slice("_keys", F.lit(2), n).alias("next_key"))
+    place = "struct<begin:int,candidate:string,before:string,after:string>"
+
+    def step(seen: Column, x: Column) -> Column:
+        before, begin = F.right(F.concat(seen["before"], x["gap"]), F.lit(BEFORE)), seen["end"] + F.length(x["gap"])
+        after = F.left(F.concat(x["next_gap"], F.coalesce(x["next_key"], F.lit(""))), F.lit(AFTER))
+        row = F.struct(begin.alias("begin"), x["key"].alias("candidate"), before.alias("before"), after.alias("after"))
+        return F.struct((begin + F.length(x["key"])).alias("end"), F.right(F.concat(before, x["key"]), F.lit(BEFORE)).alias("before"), F.array_append(seen["places"], row).alias("places"))
+
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("before"), F.array().cast(f"array<{place}>").alias("places"))
+    return found.select(*id_cols, F.inline(F.aggregate(places, start, step, lambda seen: seen["places"])))
 
 
 def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
@@ -111,7 +120,7 @@ def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per different candidate of each document: id, begin, candidate, before, after, score, is_secret.
+    """One row per place of a candidate in each document: id, begin, candidate, before, after, score, is_secret.
 
     Null and empty texts have none; repeated rows give their findings again;
     other columns are ignored.
@@ -123,6 +132,7 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
 def redact_secrets(docs: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:
     """The documents with every secret replaced by ``REDACTED``; rows and columns stay.
 
+    A string that is judged a secret in one place of a text is replaced in all.
     Texts without candidates pass as they are. The others are matched with
     their secrets by a hash of the text, so ids may repeat or be null.
     """
