@@ -27,10 +27,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
+    """Keeps the document with the smallest id of every group of near copies, and all documents without an id."""
     groups = join_similar(docs.select("doc_id", "text"))
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
