@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Every long run of key-like characters is a candidate. A forest trained on
+Every long run of key-like characters is a candidate, and so is a short one
+that is assigned to a name such as password. A forest trained on
 labelled findings judges it by its length, its character transitions, how much
 of it dictionary words cover, path characters, and the words around it.
 """
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 #: At least 16 key-like characters, among them a digit, or capitals throughout.
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{16})[A-Za-z0-9_+/-]{16,}+"
+SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth|bearer"
+#: 4 to 15 key-like characters with a secret word and an assignment directly before them.
+SHORT = rf"""(?<=[=:\s"'])(?<=[=:]\s{{0,3}}["']?)(?<=(?i:{SECRET_WORDS})["']?\s{{0,3}}[=:]\s{{0,3}}["']?)[A-Za-z0-9_+/-]{{4,15}}+(?![A-Za-z0-9_+/-])"""
+ANY = f"{CANDIDATE}|{SHORT}"
 #: Characters looked at before and after a candidate.
 BEFORE, AFTER = 32, 8
 REDACTED = "[secret]"
 
-SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth|bearer"
 HARMLESS_WORDS = "commit|revision|sha|md5|checksum|digest|hash|uuid|version|build|example|sample|order|invoice|phone|card"
 #: Fragments of ordinary words, which random keys rarely contain.
 DICTIONARY = "tion|ing|the|and|ent|ion|ver|con|com|pro|ment|able|ight|ough|data|file|user|name|test|page|list|item|home|lib|bin|src|usr|index|image|report|python|spark|schaft|keit|ung|eau|que|ado"
@@ -50,9 +54,9 @@ def _features() -> dict[str, Column]:
 
 def candidates(docs: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
     """One row per place of a candidate in a text: the id columns, begin (from 0), candidate, before, after."""
-    text, pattern = F.col(text_col), F.lit(CANDIDATE)
+    text, pattern = F.col(text_col), F.lit(ANY)
     keys = F.regexp_extract_all(text, pattern, F.lit(0))
-    found = docs.where(F.regexp_like(text, pattern)).select(*id_cols, keys.alias("_keys"), F.split(text, CANDIDATE).alias("_gaps"))
+    found = docs.where(F.regexp_like(text, pattern)).select(*id_cols, keys.alias("_keys"), F.split(text, ANY).alias("_gaps"))
     n = F.size("_keys")
     # Each candidate with the text up to it from the one before, and with what follows it.
     places = F.arrays_zip(F.slice("_gaps", F.lit(1), n).alias("gap"), F.col("_keys").alias("key"), F.slice("_gaps", F.lit(2), n).alias("next_gap"), F.slice("_keys", F.lit(2), n).alias("next_key"))
@@ -87,10 +91,14 @@ def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     kinds = [  # before, candidate, secret
         ('token = "', F.substring(hexed, 1, 40), True),
         ("password=", F.substring(hexed, 1, 18), True),
+        ("password=", F.concat(F.substring(word, 1, 5), F.substring(hexed, 1, 4)), True),
+        ("pwd: ", F.substring(base64, 1, 10), True),
         ("", F.concat(F.lit("AKIA"), F.substring(letters, 1, 16)), True),
         ("secret: ", F.substring(base64, 1, 40), True),
         ("api_key=", F.concat(F.lit("sk_live_"), F.substring(base64, 1, 24)), True),
         ("", F.concat(F.lit("ghp_"), F.substring(F.regexp_replace(base64, "[+/]", "x"), 1, 36)), True),
+        ("password: ", F.substring(word, 1, 8), False),
+        ("token = ", F.substring(word, 1, 5), False),
         ("commit ", F.substring(hexed, 1, 40), False),
         ("sha256: ", hexed, False),
         ("", F.substring(digits, 1, 16), False),
@@ -132,16 +140,18 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
 def redact_secrets(docs: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:
     """The documents with every secret replaced by ``REDACTED``; rows and columns stay.
 
-    A string that is judged a secret in one place of a text is replaced in all.
+    A string that is judged a secret in one place of a text is replaced in all,
+    a short one only where it isn't part of a longer word.
     Texts without candidates pass as they are. The others are matched with
     their secrets by a hash of the text, so ids may repeat or be null.
     """
     text = F.col(text_col)
-    suspect = F.coalesce(F.regexp_like(text, F.lit(CANDIDATE)), F.lit(False))
+    suspect = F.coalesce(F.regexp_like(text, F.lit(ANY)), F.lit(False))
     keyed = docs.where(suspect).withColumn("_text_key", F.sha2(text, 256))
     found = judge(candidates(keyed, ["_text_key"], text_col), model).where("is_secret")
     # The longest first, as one secret may be part of another.
     secrets = found.groupBy("_text_key").agg(F.sort_array(F.collect_set(F.struct(F.length("candidate"), "candidate")), asc=False).alias("_secrets"))
-    clean = F.aggregate("_secrets", text, lambda t, s: F.replace(t, s["candidate"], F.lit(REDACTED)))
+    whole = lambda s: F.concat(F.lit(r"(?<![A-Za-z0-9_+/-])\Q"), s["candidate"], F.lit(r"\E(?![A-Za-z0-9_+/-])"))
+    clean = F.aggregate("_secrets", text, lambda t, s: F.when(F.length(s["candidate"]) < 16, F.regexp_replace(t, whole(s), F.lit(REDACTED))).otherwise(F.replace(t, s["candidate"], F.lit(REDACTED))))
     redacted = keyed.join(secrets, "_text_key", "left").withColumn(text_col, F.when(F.col("_secrets").isNull(), text).otherwise(clean))
     return docs.where(~suspect).unionByName(redacted.select(docs.columns))
