@@ -7,6 +7,7 @@ the session's checkpoint folder and read again by the next one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +21,37 @@ from ticklake.llm.stored import stored
 from ticklake.sources.tables import table_path
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its text, so that no column name clashes and no id is needed."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose language can't be told: no letters, or two languages fit alike."""
-    judged = identify_language(docs, learn_dictionaries(docs, F.lit(True)))
-    return judged.where(~F.col("lang_rejected")).select(docs.columns)
+    judged = identify_language(_whole_rows(docs), learn_dictionaries(docs, F.lit(True)))
+    return judged.where(~F.col("lang_rejected")).select("document.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies, and all documents without an id."""
-    groups = join_similar(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Keeps the document with the smallest id of every group of near copies.
+
+    Documents without an id go after all others. Rows that are equal or share
+    an id are told apart by their place in the files that ``docs`` is read from.
+    """
+    try:
+        docs.select("_metadata")
+    except AnalysisException:  # not read from files
+        docs = stored(docs, "documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.select(place.alias("place"), F.struct("*").alias("document"), "text")
+    kept = join_similar(rows, "place").where("place = component_id").select("place")
+    return rows.join(kept, "place", "left_semi").select("document.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands in benchmark items."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    hits = benchmark_hits(docs.select("doc_id", "text"), benchmark)
-    return docs.join(hits.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return benchmark_hits(_whole_rows(docs), benchmark, "document").where("not contaminated").select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

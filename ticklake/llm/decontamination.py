@@ -12,7 +12,6 @@ window; each match is then extended word by word on both sides.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -116,25 +115,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     rows = sorted(((r["id"], bytes(r["text"])) for r in items.collect()), key=lambda r: (r[0] or "", r[1]))
     held = docs.sparkSession.sparkContext.broadcast((tuple(i for i, _ in rows), tuple(t for _, t in rows)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))])
+
+    @F.arrow_udf("struct<n_words:long,n_hit:long,item_ids:array<string>,spans:array<struct<begin:int,end:int>>>")
+    def scan(column: pa.Array) -> pa.Array:
         ids, texts = held.value
         matcher = _matcher(texts)
-        for batch in batches:
-            data, offsets = text_buffers(batch.column("text"))
-            raw = memoryview(data)
-            out = []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                text = bytes(raw[a:b])
-                words = normal_words(text)
-                runs = matcher.runs(words)
-                hit = np.zeros(len(words) if runs else 0, bool)
-                for _, first, stop in runs:
-                    hit[first:stop] = True
-                out.append({"n_words": len(words), "n_hit": int(hit.sum()), "item_ids": sorted({ids[i] for i, _, _ in runs} - {None}), "spans": _spans(text, hit) if runs else []})
-            yield pa.record_batch([batch.column("id"), *pa.array(out, found).flatten()], names=["id", *found.names])
-
-    found = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))])
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {source.schema['id'].dataType.simpleString()}, n_words long, n_hit long, item_ids array<string>, spans array<struct<begin:int,end:int>>"
-    hits = source.mapInArrow(scan, schema)
-    return hits.withColumnRenamed("id", id_col).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+        data, offsets = text_buffers(column)
+        raw = memoryview(data)
+        out = []
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            text = bytes(raw[a:b])
+            words = normal_words(text)
+            runs = matcher.runs(words)
+            hit = np.zeros(len(words) if runs else 0, bool)
+            for _, first, stop in runs:
+                hit[first:stop] = True
+            out.append({"n_words": len(words), "n_hit": int(hit.sum()), "item_ids": sorted({ids[i] for i, _, _ in runs} - {None}), "spans": _spans(text, hit) if runs else []})
+        return pa.array(out, found)
+
+    # Texts are scanned once, whatever is selected of the result.
+    hits = docs.select(F.col(id_col), scan.asNondeterministic()(text_col).alias("found")).select(id_col, "found.*")
+    return hits.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

@@ -7,7 +7,6 @@ prediction; where the runner-up comes too close, the text is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +14,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
 #: Sample texts for each language at most, and the characters taken from each: they bound what is learned from.
 SAMPLE_TEXTS, SAMPLE_CHARS = 64, 400
@@ -23,6 +21,8 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 64, 400
 BLOCK = 1024
 #: The runner-up must be larger by this share of the smallest size.
 MIN_MARGIN = 0.002
+#: Shorter texts aren't rejected for a narrow margin: their sizes are whole bytes and tie by chance.
+SHORT = 64
 #: Matches from three bytes on and a thorough search, as words share little more than syllables.
 PARAMETERS = zstandard.ZstdCompressionParameters(window_log=18, chain_log=16, hash_log=16, search_log=4, min_match=3, target_length=16, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False, write_dict_id=False)
 UNKNOWN = "und"
@@ -70,31 +70,32 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col:
     Only the text is looked at, and all of it. A text that is null or has no
     letters gets ``und``, score 0 and is rejected; so does every text if there
     are no dictionaries. Of languages that tie, the first by name wins, with
-    the text rejected. Columns of these three names are replaced.
+    the text rejected unless it has under ``SHORT`` bytes. Columns of these
+    three names are replaced.
     """
     known = tuple(sorted(dictionaries.items()))
     held = docs.sparkSession.sparkContext.broadcast(known)
-    docs = docs.drop("lang_pred", "lang_score", "lang_rejected")
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
+    def judge(texts: pa.Array) -> pa.Array:
         names = [lang for lang, _ in held.value]
-        for batch in batches:
-            langs, scores, rejected = [], [], []
-            for text in batch.column(text_col).cast(pa.large_string()):
-                text = text.as_py()
-                if not names or not text or not any(map(str.isalpha, text)):
-                    lang, score, reject = UNKNOWN, 0.0, True
-                else:
-                    sizes = compressed_sizes(text, held.value)
-                    best = int(sizes.argmin())
-                    over = sizes / sizes[best] - 1
-                    lang, score = names[best], float(1 / np.exp(-50 * over).sum())
-                    reject = len(names) > 1 and float(np.delete(over, best).min()) < MIN_MARGIN
-                langs.append(lang)
-                scores.append(score)
-                rejected.append(reject)
-            columns = [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
-            yield pa.record_batch(columns, names=[*batch.schema.names, "lang_pred", "lang_score", "lang_rejected"])
-
-    schema = StructType(list(docs.schema.fields)).add("lang_pred", StringType()).add("lang_score", DoubleType()).add("lang_rejected", BooleanType())
-    return docs.mapInArrow(judge, schema)
+        langs, scores, rejected = [], [], []
+        for text in texts:
+            text = text.as_py()
+            if not names or not text or not any(map(str.isalpha, text)):
+                lang, score, reject = UNKNOWN, 0.0, True
+            else:
+                sizes = compressed_sizes(text, held.value)
+                best = int(sizes.argmin())
+                over = sizes / sizes[best] - 1
+                lang, score = names[best], float(1 / np.exp(-50 * over).sum())
+                reject = len(names) > 1 and float(np.delete(over, best).min()) < MIN_MARGIN and len(text.encode()) >= SHORT
+            langs.append(lang)
+            scores.append(score)
+            rejected.append(reject)
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], names=["lang", "score", "rejected"])
+
+    # Texts are judged once, whatever is selected of the verdict.
+    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_rejected")]
+    judged = docs.select(*kept, judge.asNondeterministic()(text_col).alias("_verdict"))
+    return judged.select(*kept, F.col("_verdict.lang").alias("lang_pred"), F.col("_verdict.score").alias("lang_score"), F.col("_verdict.rejected").alias("lang_rejected"))

@@ -64,17 +64,20 @@ def slices(batch: pa.RecordBatch, text_col: str, max_bytes: int = 4 << 20) -> It
         at = to
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every lower-cased word, in text order, and each row's n + 1 offsets into the words."""
-    low = LOWER[data]
-    is_word = word_bytes[low]
+def word_places(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word, in text order; ``word_bytes`` tells which bytes belong to words."""
+    is_word = word_bytes[data]
     first = is_word.copy()
     first[1:] &= ~is_word[:-1]
     rows_at = offsets[:-1][offsets[:-1] < len(data)]
     first[rows_at] = is_word[rows_at]
     last = is_word.copy()
     last[:-1] &= ~is_word[1:] | first[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hashes_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end; places are in order and don't overlap."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -82,7 +85,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
         a, b = starts[at], ends[to - 1]
         powers, inverses = _powers(max(_BLOCK, int(b - a)))
         sums = np.zeros(b - a + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[low[a:b]] * powers[: b - a], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[data[a:b]] * powers[: b - a], out=sums[1:])
         out[at:to] = (sums[ends[at:to] - a] - sums[starts[at:to] - a]) * inverses[starts[at:to] - a]
         at = to
-    return mix(out), np.searchsorted(starts, offsets)
+    return mix(out)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every lower-cased word, in text order, and each row's n + 1 offsets into the words."""
+    low = LOWER[data]
+    starts, ends = word_places(low, offsets, word_bytes)
+    return hashes_of(low, starts, ends), np.searchsorted(starts, offsets)
