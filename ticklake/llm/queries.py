@@ -13,8 +13,11 @@ from ticklake.llm.language import identify_language, learn_dictionaries
 from ticklake.llm.licenses import scan_licenses
 from ticklake.llm.near_vectors import link_near_vectors
 from ticklake.llm.ngram_join import join_similar
+from ticklake.llm.ranked_search import rank_documents
 from ticklake.llm.secret_scan import made_up_findings, scan_secrets, train
 from ticklake.llm.sharding import shard_documents
+from ticklake.llm.token_alignment import align_tokens
+from ticklake.llm.token_counts import count_tokens
 from ticklake.llm.token_files import read_token_files, write_token_files
 from ticklake.llm.url_filter import judge_urls
 from ticklake.session import fresh_work_dir
@@ -23,6 +26,9 @@ from ticklake.sources.tables import table_path
 #: The id that ends every document.
 END_ID = 2
 
+#: Tokens that a model reads at once.
+TOKEN_LIMIT = 4096
+
 #: Sites and paths with an editorial decision: host, path, verdict.
 URL_RULES = [
     ("org", "/", "allow"),
@@ -39,8 +45,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +111,19 @@ def join_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with its near duplicates of the same label."""
     return link_near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how common each of its links is."""
+    return align_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def count_corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, counted through a cache that starts empty."""
+    counts = count_tokens(_table(spark, tables_dir, "documents"), fresh_work_dir(spark, "token_counts"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def search_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

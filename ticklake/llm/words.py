@@ -45,8 +45,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and its n + 1 row offsets into them; a null is an empty text."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """The bytes of a text or binary column and its n + 1 row offsets into them; a null is an empty text."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
