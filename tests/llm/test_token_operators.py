@@ -59,7 +59,7 @@ def plain_alignment(texts):
     a, b = token_alignment.tokenizer(BYTE_LEVEL), token_alignment.tokenizer(PIECES)
     counts, found = Counter(), []
     for text in texts:
-        ids = [t.encode([text or ""])[0] for t in (a, b)]
+        ids = [t.encode(text or "") for t in (a, b)]
         if not text or any(b"".join(t.tokens[i] for i in own) != f" {text}".encode() for t, own in zip((a, b), ids)):
             found.append(None)
             continue

@@ -48,8 +48,8 @@ class ByteLevel:
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         self.tokens = {i: bytes(byte_of[c] for c in t) for t, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if all(c in byte_of for c in t)}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+    def encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
 
 
 class Pieces:
@@ -65,8 +65,8 @@ class Pieces:
             elif not model.is_control(i) and not model.is_unknown(i):
                 self.tokens[i] = piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self._model.encode(text)
 
 
 @lru_cache(4)
@@ -199,15 +199,14 @@ def _vocabularies(first: str, second: str) -> tuple[tuple[np.ndarray, np.ndarray
 
 def _encoded(batches: Iterator[pa.RecordBatch], first: str, second: str) -> Iterator[pa.RecordBatch]:
     """The ids of both tokenizers for each text; none where either doesn't give the text back."""
-    lengths, _ = _vocabularies(first, second)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every thread would keep memory of its own
     for batch in (s for b in batches for s in slices(b, "text", 1 << 20)):
-        texts = ["" if t is None else t for t in batch.column("text").to_pylist()]
-        ids = [[np.array(i, "<u4") for i in tokenizer(path).encode(texts)] for path in (first, second)]
         data, offsets = text_buffers(batch.column("text"))
         columns: tuple[list, list] = [], []
-        for row, text in enumerate(texts):
-            own = [i[row] for i in ids]
-            whole = len(text) > 0 and all(_gives_back(path, i, data[offsets[row] : offsets[row + 1]]) for path, i in zip((first, second), own))
+        for a, b in zip(offsets[:-1], offsets[1:]):
+            text = data[a:b].tobytes().decode()
+            own = [np.array(tokenizer(path).encode(text) if text else [], "<u4") for path in (first, second)]
+            whole = b > a and all(_gives_back(path, i, data[a:b]) for path, i in zip((first, second), own))
             for column, i in zip(columns, own):
                 column.append(i.tobytes() if whole else b"")
         yield pa.record_batch([batch.column("id"), *(pa.array(c, pa.binary()) for c in columns)], names=["id", "first", "second"])
@@ -273,7 +272,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
         lengths, _ = _vocabularies(first, second)
-        for batch in (s for b in batches for s in slices(b, "first", 2 << 20)):
+        for batch in (s for b in batches for s in slices(b, "first", 1 << 20)):
             yield batch, Alignment(lengths, (batch.column("first"), batch.column("second")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
