@@ -189,6 +189,22 @@ def as_candles(partials: DataFrame) -> DataFrame:
     )
 
 
+def backfill_candles(stored: DataFrame, ticks: DataFrame, width=1) -> DataFrame:
+    """The candle table rebuilt from its ticks, with ``rebuilt`` telling which rows are new.
+
+    Ticks equal in everything but ``seq`` and ``batch_id`` are redelivered
+    copies and count once. Where there are trades, the candle is built from
+    them alone; other stored candles stay as they are.
+    """
+    content = ["ts", "symbol", "side", "price", "size", "order_type", "order_id"]
+    rebuilt = candles(ticks.groupBy(*content).agg(F.min("seq").alias("seq")), width, "event_time")
+    values = [c for c in CANDLE_COLUMNS if c not in CANDLE_KEY]
+    both = stored.select(*CANDLE_COLUMNS, F.lit(False).alias("rebuilt")).unionByName(rebuilt.withColumn("rebuilt", F.lit(True)))
+    # A rebuilt candle is greater than a stored one, so it wins without a join.
+    best = both.groupBy(*CANDLE_KEY).agg(F.max(F.struct("rebuilt", *values)).alias("best"))
+    return best.select(*CANDLE_KEY, *[F.col(f"best.{c}") for c in (*values, "rebuilt")])
+
+
 def rollup_candles(candles_df: DataFrame, width=60) -> DataFrame:
     """Rolls candles up into wider buckets, merging seconds in time order.
 
