@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from compare import normalize
 from ticklake import schema
 from ticklake.operators import decode, spoofing
+from ticklake.operators.candles import backfill_candles, candles, upsert_candles
 from ticklake.plans import stream_jobs
 from ticklake.sources.store import Store
 from ticklake.sources.tables import Tables, table_path
-from ticklake.streaming.feed import queue_feed
-from ticklake.streaming.ingest import ingest_load
+from ticklake.streaming.feed import queue_feed, read_feed_stream, spool_feed
+from ticklake.streaming.ingest import ingest_load, start_ingest
+from ticklake.streaming.queue import QueueConsumer
 
 
 def rows(df):
@@ -41,8 +43,104 @@ def test_loads_committed_after_compaction_count_once(spark, ticks, workdir, sf00
         store.ticks.append(halves[load - 2], load)
         store.ticks.compact()
     assert rows(store.ticks.read().select("seq")) == rows(ticks.select("seq"))
-    with pytest.raises(ValueError, match="compacted"):
-        store.ticks.append(ticks, 3)
+
+
+def test_a_load_written_again_replaces_its_compacted_rows(spark, ticks, workdir, monkeypatch):
+    store = Store(spark, workdir)
+    old, new, other = (ticks.where(F.pmod("seq", F.lit(3)) == i) for i in range(3))
+    store.ticks.append(old, 0)
+    store.ticks.append(other, 1)
+    write = store.ticks.compactions.write
+    # The first load is written again while a compaction of its old rows runs.
+    monkeypatch.setattr(store.ticks.compactions, "write", lambda *a, **b: (store.ticks.append(new, 0), write(*a, **b)))
+    store.ticks.compact()
+    monkeypatch.undo()
+    both = rows(new.unionByName(other).select("seq"))
+    assert rows(store.ticks.read().select("seq")) == both
+    store.ticks.compact()
+    assert rows(store.ticks.read().select("seq")) == both
+    store.ticks.append(old, 0)
+    assert rows(store.ticks.read().select("seq")) == rows(old.unionByName(other).select("seq"))
+
+
+def test_dropped_dates_stay_gone(spark, ticks, workdir):
+    store = Store(spark, workdir)
+    store.ticks.append(ticks, 0)
+    store.ticks.compact()
+    whole, day = store.ticks.read().persist(), date(2026, 3, 11)
+    assert 0 < whole.where(F.col("trade_date") < day).count() < whole.count()
+    for _ in range(2):
+        store.ticks.drop_before(day)
+        store.ticks.compact()
+        assert rows(store.ticks.read()) == rows(whole.where(F.col("trade_date") >= day))
+    store.ticks.append(ticks, 1)  # old dates among them, arriving late
+    assert store.ticks.read().agg(F.min("trade_date")).first()[0] == day
+    store.ticks.drop_before(date(2100, 1, 1))
+    assert store.ticks.read().count() == 0
+
+
+def test_many_loads_in_one_job_equal_one_by_one(spark, ticks, workdir, sf001):
+    base = table_path(sf001, "candles_1s")
+    bulk, single = (Store(spark, f"{workdir}/{n}", base_candles=base).candles for n in ("bulk", "single"))
+    grouped = ticks.withColumn("load", F.floor(F.col("batch_id") / 5))
+    loads = sorted(r[0] for r in grouped.select("load").distinct().collect())
+    single.apply(grouped.where(F.col("load") == loads[0]), loads[0])
+    single.fold()
+    for n in loads[1:]:
+        single.apply(grouped.where(F.col("load") == n), n)
+    bulk.apply_loads(grouped.where(F.col("load") > loads[1]), "load")
+    bulk.fold()
+    bulk.apply_loads(grouped, "load")
+    assert rows(bulk.read()) == rows(single.read())
+    bulk.apply_loads(grouped, "load")
+    bulk.compact()
+    assert rows(bulk.read()) == rows(single.read())
+
+
+def test_a_stream_keeps_its_store_compacted(spark, sf001, workdir):
+    feed = Tables(spark, sf001).feed()
+    spool_feed(feed, f"{workdir}/feed", 5)
+    store = Store(spark, f"{workdir}/store", base_candles=table_path(sf001, "candles_1s"))
+    start_ingest(read_feed_stream(spark, f"{workdir}/feed"), store, f"{workdir}/checkpoint", available_now=True, fold_every=2).awaitTermination()
+    for compactions in (store.ticks.compactions, store.candles.compactions):
+        assert len(set(store.log.committed()) - set(compactions.live()[1])) < 2
+    accepted = decode.decode_feed(feed)
+    assert rows(store.ticks.read().select("seq")) == rows(accepted.select("seq"))
+    assert rows(store.candles.read()) == rows(upsert_candles(Tables(spark, sf001).candles(), accepted))
+
+
+def test_queue_drains_are_numbered_across_gaps_and_restarts(spark, sf001, workdir):
+    feed = Tables(spark, sf001).feed().where("seq % 7 != 0").select("seq", "value", "batch_id", "received_at", "redelivered")
+    spool_feed(feed, f"{workdir}/feed", 4)
+    store = Store(spark, f"{workdir}/store")
+    messages = lambda: read_feed_stream(spark, f"{workdir}/feed").select("seq", "value")
+
+    class Stopped(QueueConsumer):
+        def process(self, batch, epoch):
+            if epoch == 2:
+                ingest_load(self.store, batch.limit(0), epoch)
+                raise RuntimeError("stopped for this test")
+            super().process(batch, epoch)
+
+    with pytest.raises(Exception, match="stopped"):
+        Stopped(store, drain=100).start(messages(), f"{workdir}/checkpoint", available_now=True).awaitTermination()
+    QueueConsumer(store, drain=100).start(messages(), f"{workdir}/checkpoint", available_now=True).awaitTermination()
+    place = {s: i // 100 for i, s in enumerate(sorted(r[0] for r in feed.select("seq").collect()))}
+    accepted = decode.decode_feed(feed)
+    assert {(r["seq"], r["batch_id"]) for r in store.ticks.read().collect()} == {(r["seq"], place[r["seq"]]) for r in accepted.collect()}
+    assert rows(store.candles.read()) == rows(candles(store.ticks.read(), 1, "batch"))
+    assert store.rejects.read().count() == decode.rejected_messages(feed).count()
+
+
+def test_backfill_undoes_double_counts(spark, ticks, sf001):
+    stored = Tables(spark, sf001).candles()
+    once = backfill_candles(stored, ticks)
+    again = ticks.limit(50).withColumn("seq", F.col("seq") + 10**9)
+    assert rows(backfill_candles(once, ticks.unionByName(again))) == rows(once)
+    distinct = ticks.dropDuplicates(["ts", "symbol", "side", "price", "size", "order_type", "order_id"]).where("order_type != 'CANCEL'")
+    assert once.where("rebuilt").agg(F.sum("volume")).first()[0] == distinct.agg(F.sum("size")).first()[0]
+    kept = once.where("not rebuilt").drop("rebuilt")
+    assert rows(kept) == rows(stored.join(once.where("rebuilt"), schema.CANDLE_KEY, "left_anti").select(*kept.columns))
 
 
 def test_reading_since_a_time_equals_filtering(spark, ticks, workdir, sf001):

@@ -21,6 +21,8 @@ partial aggregation leaves one row per key and map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,13 +158,13 @@ def stored_as_partials(stored: DataFrame) -> DataFrame:
     )
 
 
-def incoming_partials(ticks: DataFrame, width=1) -> DataFrame:
-    """Candles of incoming ticks in batch order, ranked after stored candles."""
+def incoming_partials(ticks: DataFrame, width=1, also: Sequence[str] = ()) -> DataFrame:
+    """Candles of incoming ticks in batch order, ranked after stored candles; columns ``also`` keep groups apart."""
     key = _upsert_key(1, F.col("batch_id"), F.col("ts"), F.col("seq"))
     return (
         exclude_cancels(ticks)
         .withColumn("ts_bucket", floor_time(F.col("ts"), width))
-        .groupBy(*CANDLE_KEY)
+        .groupBy(*CANDLE_KEY, *also)
         .agg(*candle_aggs(key, with_keys=True))
     )
 

@@ -8,13 +8,16 @@ it stored, read back from storage.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schema
-from ticklake.operators import decode, metrics, spoofing
+from ticklake.operators import crashes, decode, metrics, spoofing
+from ticklake.operators.candles import backfill_candles
 from ticklake.plans.jobs import DEFAULT_MINUTES, DEFAULT_SYMBOL, LIVE_AS_OF
-from ticklake.session import fresh_work_dir
+from ticklake.session import fresh_work_dir, written_once
 from ticklake.sources.store import CandleStore, Store, TickStore
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming import feed as feed_stream
@@ -22,9 +25,11 @@ from ticklake.streaming import running
 from ticklake.streaming.ingest import ingest_feed as ingest_feed_loads
 from ticklake.streaming.ingest import start_ingest
 from ticklake.streaming.live import LiveSnapshot
+from ticklake.streaming.queue import QueueConsumer
 from ticklake.streaming.watermarked import WatermarkedCandles
 
 WATERMARK_DELAY_S = 2.0
+OLDEST_DATE_KEPT = date(2026, 3, 10)
 
 
 def _feed_path(tables_dir: str) -> str:
@@ -63,15 +68,60 @@ def candle_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = CandleStore(spark, fresh_work_dir(spark, "compaction"), base_path=table_path(tables_dir, "candles_1s"))
     ticks = decode.decode_feed(t.feed()).persist()
-    loads = [r[0] for r in ticks.select("batch_id").distinct().orderBy("batch_id").collect()]
     for odd in (1, 0):
-        for load in (n for n in loads if n % 2 == odd):
-            store.apply(ticks.where(F.col("batch_id") == load), load)
+        store.apply_loads(ticks.where(F.abs(F.col("batch_id") % 2) == odd), "batch_id")
         store.compact()
     ticks.unpersist()
     return store.read()
 
 
+def _all_ticks(t: Tables) -> DataFrame:
+    """Stored ticks and the feed's accepted ones."""
+    return t.ticks().unionByName(decode.decode_feed(t.feed()))
+
+
+def candle_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the stored candle table from its ticks, which undoes what redelivered messages counted twice.
+
+    Returns the new table, with ``rebuilt`` telling the candles made anew from the old ones kept.
+    """
+    t = Tables(spark, tables_dir)
+    store = CandleStore(spark, fresh_work_dir(spark, "backfill"), base_path=table_path(tables_dir, "candles_1s"))
+    candles = written_once(backfill_candles(store.read(), _all_ticks(t)), "backfilled")
+    store.replace(candles)
+    return store.read().join(candles.select(*schema.CANDLE_KEY, "rebuilt"), schema.CANDLE_KEY)
+
+
+def tick_store_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes the stored ticks of all dates before the oldest one kept, and returns those left; candles stay."""
+    t = Tables(spark, tables_dir)
+    store = TickStore(spark, fresh_work_dir(spark, "retention"))
+    store.append(t.ticks(), 0)
+    store.append(decode.decode_feed(t.feed()), 1)
+    store.drop_before(OLDEST_DATE_KEPT)
+    store.compact()
+    return store.read().select(*schema.TICK_COLUMNS, "trade_date")
+
+
+def price_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fall of 5% within five minutes in the candle table, with its peak, trough and recovery."""
+    return crashes.price_crashes(written_once(candle_upsert(spark, tables_dir), "candles"))
+
+
+def crash_order_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders of each crash's symbol in the five minutes before it and during it."""
+    return crashes.crash_order_flow(written_once(price_crashes(spark, tables_dir), "crashes"), _all_ticks(Tables(spark, tables_dir)))
+
+
+def queue_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer on a queue of bare messages: returns the ticks it stored, numbered by drains of 1,000."""
+    root = fresh_work_dir(spark, "queue")
+    store = Store(spark, f"{root}/store")
+    messages = feed_stream.read_feed_stream(spark, _feed_path(tables_dir)).select("seq", "value")
+    _run(QueueConsumer(store).start(messages, f"{root}/checkpoint", available_now=True))
+    return store.ticks.read().select(*schema.TICK_COLUMNS)
+
+
 def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
 

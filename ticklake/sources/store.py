@@ -17,7 +17,8 @@ Candles are kept as a base table plus one set of *partial* candles per load,
 carrying their order keys. Reading merges them with the upsert rule (stored
 open kept, incoming close wins, volumes added), which is associative, so the
 result does not depend on how ticks were split into loads.
-:meth:`CandleStore.compact` writes the merged state as a new base.
+:meth:`CandleStore.compact` writes the merged state as a new base, and
+:meth:`Store.fold_loads` keeps the number of loads that readers open small.
 
 Layout under ``root``::
 
@@ -25,14 +26,17 @@ Layout under ``root``::
     rejects/load_id=N/attempt=A/
     batch_metrics/load_id=N/attempt=A/
     candle_partials/trade_date=YYYY-MM-DD/load_id=N/attempt=A/
-    candle_base/upto=N/attempt=A/        (candle compactions)
-    ticks_compacted/upto=N/attempt=A/trade_date=YYYY-MM-DD/   (tick compactions)
-    _attempts/N.A   _commits/N.A   _compactions/N.A   _tick_compactions/N.A   (empty markers)
+    candles_compacted/N.NAME/{rows,loads}/
+    ticks_compacted/N.NAME/{rows/trade_date=YYYY-MM-DD,loads}/
+    ticks_from/YYYY-MM-DD   (the oldest date kept)
+    _attempts/N.A   _commits/N.A   {candles,ticks}_compacted/_done/N.NAME   (empty markers)
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +149,14 @@ class CommitLog:
         _touch(self.spark, f"{self.root}/_attempts/{int(load_id)}.{attempt}")
         return attempt
 
+    def begin_all(self, loads: list[int]) -> str:
+        """Names one new attempt at several loads: ``a0`` if none was tried before, else a unique name."""
+        tried = {n for n, _ in _markers(self.spark, f"{self.root}/_attempts")} & set(loads)
+        attempt = FIRST_ATTEMPT if not tried else f"r{len(tried):06d}{uuid.uuid4().hex[:16]}"
+        for n in loads:
+            _touch(self.spark, f"{self.root}/_attempts/{int(n)}.{attempt}")
+        return attempt
+
     def commit(self, load_id: int, attempt: str) -> None:
         """Makes ``attempt`` the visible content of ``load_id``; call after all of its writes."""
         _touch(self.spark, f"{self.root}/_commits/{int(load_id)}.{attempt}")
@@ -182,27 +194,39 @@ class CommitLog:
 
 
 class Compactions:
-    """Tables that loads of a store were folded into, each with the list of exactly these loads."""
+    """Tables that loads of a store were folded into, each with the list of exactly these loads and attempts.
+
+    A whole table takes the place of all before it; any other adds to them.
+    """
+
+    WHOLE, ADDED = "w", "c"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def latest(self) -> tuple[str | None, set[int]]:
-        """The newest table's path and the loads it covers; no path and no loads without any."""
-        done = _markers(self.spark, f"{self.folder}/_done")
+    def live(self) -> tuple[list[str], dict[int, str]]:
+        """The tables to read, the oldest first, and the loads they cover with their latest attempts."""
+        done = sorted(_markers(self.spark, f"{self.folder}/_done"))
+        done = done[max((i for i, (_, name) in enumerate(done) if name.startswith(self.WHOLE)), default=0):]
         if not done:
-            return None, set()
-        path = "{}/{}.{}".format(self.folder, *max(done))
-        covered = self.spark.read.schema("first long, last long").parquet(f"{path}/loads").collect()
-        return f"{path}/rows", {n for r in covered for n in range(r["first"], r["last"] + 1)}
+            return [], {}
+        paths = [f"{self.folder}/{number}.{name}" for number, name in done]
+        rows = self.spark.read.schema("number long, first long, last long, attempt string").parquet(*[f"{p}/loads" for p in paths]).collect()
+        covered = {n: r["attempt"] for r in sorted(rows, key=lambda r: r["number"]) for n in range(r["first"], r["last"] + 1)}
+        return [f"{p}/rows" for p in paths], covered
+
+    def has_whole(self, paths: list[str]) -> bool:
+        return bool(paths) and paths[0].rsplit("/", 2)[1].partition(".")[2].startswith(self.WHOLE)
 
-    def write(self, rows: DataFrame, loads: set[int], partition_by: list[str], options: dict[str, int]) -> None:
-        """Writes a table that covers ``loads``; readers switch to it once it is whole."""
+    def write(self, rows: DataFrame, loads: dict[int, str], partition_by: list[str], options: dict[str, int], whole: bool) -> None:
+        """Writes a table that covers ``loads``; readers switch to it once it is complete."""
         done = _markers(self.spark, f"{self.folder}/_done")
-        name = f"{max(done)[0] + 1 if done else 0}.c{uuid.uuid4().hex[:16]}"
+        number = max(done)[0] + 1 if done else 0
+        name = f"{number}.{self.WHOLE if whole else self.ADDED}{uuid.uuid4().hex[:16]}"
         rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.folder}/{name}/rows")
-        self.spark.createDataFrame(_runs(list(loads)), "first long, last long").coalesce(1).write.parquet(f"{self.folder}/{name}/loads")
+        covered = [(number, first, last, attempt) for attempt in sorted(set(loads.values())) for first, last in _runs([n for n, a in loads.items() if a == attempt])]
+        self.spark.createDataFrame(covered, "number long, first long, last long, attempt string").coalesce(1).write.parquet(f"{self.folder}/{name}/loads")
         _touch(self.spark, f"{self.folder}/_done/{name}")
 
 
@@ -229,12 +253,7 @@ class TickStore:
         append_attempt(out, self.path, ["trade_date"], load_id, attempt)
 
     def append(self, ticks: DataFrame, load_id: int) -> None:
-        """Stores ``ticks`` as load ``load_id`` in one call, in place of what was stored as that load.
-
-        A load that compaction has folded into others can't be replaced.
-        """
-        if load_id in self.compactions.latest()[1]:
-            raise ValueError(f"load {load_id} is compacted and can't be written again")
+        """Stores ``ticks`` as load ``load_id`` in one call, in place of what was stored as that load."""
         attempt = self.log.begin(load_id)
         self.write(ticks, load_id, attempt)
         self.log.commit(load_id, attempt)
@@ -242,41 +261,61 @@ class TickStore:
     def loads(self, committed: dict[int, str] | None = None) -> DataFrame:
         """Rows of the given ``{load: attempt}`` (default: all committed loads), with ``trade_date``."""
         committed = self.log.committed() if committed is None else committed
-        if not _path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.STORED).drop(LOAD_ID, ATTEMPT)
-        rows = self.spark.read.schema(self.STORED).parquet(self.path)
-        return committed_only(rows, committed).drop(LOAD_ID, ATTEMPT)
+        return self._rows(committed).drop(LOAD_ID, ATTEMPT)
+
+    def _rows(self, committed: dict[int, str]) -> DataFrame:
+        if not committed or not _path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.STORED)
+        return committed_only(self.spark.read.schema(self.STORED).parquet(self.path), committed)
+
+    def drop_before(self, day: date) -> None:
+        """Removes the ticks of all dates before ``day``, for good: late ones too, whenever they arrive.
+
+        Readers pass over them from now on and compactions leave them out; no file is deleted.
+        """
+        marker = f"{self.root}/ticks_from/{day.isoformat()}"
+        if not _path_exists(self.spark, marker):
+            _touch(self.spark, marker)
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        fs, folder = _hadoop_path(self.spark, f"{self.root}/ticks_from")
+        days = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return rows.where(F.col("trade_date") >= F.lit(max(days)).cast("date")) if days else rows
 
     def read(self) -> DataFrame:
-        """The base table (if any), the latest compaction and every committed load outside it."""
+        """The base table (if any), the compacted loads and every other committed load, from the oldest date kept."""
         stored = self._stored(self.log.committed())
         if self.base_path is None:
-            return stored
+            return self._kept(stored)
         base = self.spark.read.schema(schema.TICK).parquet(self.base_path)
-        return base.withColumn("trade_date", utc_date(F.col("ts"))).unionByName(stored)
+        return self._kept(base.withColumn("trade_date", utc_date(F.col("ts"))).unionByName(stored))
 
     def _stored(self, committed: dict[int, str]) -> DataFrame:
-        path, covered = self.compactions.latest()
-        rest = self.loads({n: a for n, a in committed.items() if n not in covered})
-        if path is None:
+        paths, covered = self.compactions.live()
+        rest = self.loads({n: a for n, a in committed.items() if covered.get(n) != a})
+        if not paths:
             return rest
-        columns = T.StructType(list(schema.TICK.fields) + [T.StructField("trade_date", T.DateType())])
-        return self.spark.read.schema(columns).parquet(path).unionByName(rest)
+        # A load written again after its compaction is read from its own files; its old rows are passed over.
+        current = {n: a for n, a in committed.items() if covered.get(n) == a}
+        folded = [committed_only(self.spark.read.schema(self.STORED).parquet(p), current) for p in paths]
+        return reduce(DataFrame.unionByName, folded).drop(LOAD_ID, ATTEMPT).unionByName(rest)
 
     def compact(self, rows_per_file: int = 5_000_000) -> int | None:
-        """Rewrites the committed loads (and any earlier compaction) as few large files per date.
+        """Rewrites the loads committed since the last compaction as few large files per date.
 
         Frequent triggers leave small files per load and date; this folds
-        them into one set, partitioned by ``trade_date``. Loads committed
-        meanwhile or later, whatever their ids, stay as they are. Nothing is
-        deleted. Returns the last load id covered.
+        them into one set, partitioned by ``trade_date``. Loads committed or
+        written again meanwhile or later stay as they are. Nothing is deleted
+        and nothing rewritten twice. Returns the last load id covered.
         """
         committed = self.log.committed()
-        if set(committed) - self.compactions.latest()[1]:
+        covered = self.compactions.live()[1]
+        new = {n: a for n, a in committed.items() if covered.get(n) != a}
+        if new:
             # No shuffle: each scan split (small files packed up to maxPartitionBytes)
             # writes its own larger files, sorted so row groups prune symbol and time.
-            rows = self._stored(committed).sortWithinPartitions("trade_date", "symbol", "ts")
-            self.compactions.write(rows, set(committed), ["trade_date"], {"maxRecordsPerFile": int(rows_per_file)})
+            rows = self._kept(self._rows(new)).sortWithinPartitions("trade_date", "symbol", "ts")
+            self.compactions.write(rows, new, ["trade_date"], {"maxRecordsPerFile": int(rows_per_file)}, whole=False)
         return max(committed, default=None)
 
 
@@ -315,6 +354,9 @@ _KEY = T.StructType([
 class CandleStore:
     """One-second candle state: a base table plus partial candles per load, merged on read."""
 
+    #: Tables of merged loads that readers open beside the base.
+    MAX_ADDED = 32
+
     PARTIALS = T.StructType(list(schema.CANDLE.fields) + [
         T.StructField("open_key", _KEY),
         T.StructField("close_key", _KEY),
@@ -346,21 +388,38 @@ class CandleStore:
         self.write(ticks, load_id, attempt)
         self.log.commit(load_id, attempt)
 
+    def apply_loads(self, ticks: DataFrame, load_id: str) -> None:
+        """Merges many loads in one job; the column ``load_id`` tells each tick's load. Committed loads are left as they are."""
+        new = sorted({r[0] for r in ticks.select(load_id).distinct().collect()} - set(self.log.committed()))
+        if not new:
+            return
+        attempt = self.log.begin_all(new)
+        wanted = self.spark.createDataFrame([(n,) for n in new], f"{LOAD_ID} long")
+        ticks = ticks.withColumn(LOAD_ID, F.col(load_id)).join(wanted, LOAD_ID, "left_semi")
+        partials = candle_ops.incoming_partials(ticks, self.width, also=[LOAD_ID]).withColumn("trade_date", utc_date(F.col("ts_bucket")))
+        # One file per load and date.
+        partials.withColumn(ATTEMPT, F.lit(attempt)).repartition(LOAD_ID).write.mode("append").partitionBy("trade_date", LOAD_ID, ATTEMPT).parquet(self.path)
+        for n in new:
+            self.log.commit(n, attempt)
+
+    def _partials(self, loads: dict[int, str], since=None) -> list[DataFrame]:
+        if not loads or not _path_exists(self.spark, self.path):
+            return []
+        rows = committed_only(self.spark.read.schema(self.PARTIALS).parquet(self.path), loads)
+        if since is not None:
+            rows = rows.where(F.col("trade_date") >= F.lit(since.date()))
+        return [rows.drop(LOAD_ID, ATTEMPT, "trade_date")]
+
     def _merged(self, committed: dict[int, str], since=None) -> DataFrame:
         """Base and committed partials, merged but with their order keys."""
-        path, covered = self.compactions.latest()
+        paths, covered = self.compactions.live()
         parts = [candle_ops.stored_as_partials(self.spark.createDataFrame([], schema.CANDLE))]
         columns = T.StructType([f for f in self.PARTIALS.fields if f.name not in ("trade_date", LOAD_ID, ATTEMPT)])
-        if path is not None:
-            parts.append(self.spark.read.schema(columns).parquet(path))
-        elif self.base_path is not None:
+        if paths:
+            parts.append(self.spark.read.schema(columns).parquet(*paths))
+        if self.base_path is not None and not self.compactions.has_whole(paths):
             parts.append(candle_ops.stored_as_partials(self.spark.read.schema(schema.CANDLE).parquet(self.base_path)))
-        rest = {n: a for n, a in committed.items() if n not in covered}
-        if rest and _path_exists(self.spark, self.path):
-            rows = committed_only(self.spark.read.schema(self.PARTIALS).parquet(self.path), rest)
-            if since is not None:
-                rows = rows.where(F.col("trade_date") >= F.lit(since.date()))
-            parts.append(rows.drop(LOAD_ID, ATTEMPT, "trade_date"))
+        parts += self._partials({n: a for n, a in committed.items() if n not in covered}, since)
         if since is not None:
             parts = [p.where(F.col("ts_bucket") >= F.lit(since)) for p in parts]
         return candle_ops.merge_candles(*parts)
@@ -380,10 +439,30 @@ class CandleStore:
         lower ids are committed later.
         """
         committed = self.log.committed()
-        if set(committed) - self.compactions.latest()[1]:
-            self.compactions.write(self._merged(committed), set(committed), [], {})
+        paths, covered = self.compactions.live()
+        if set(committed) - set(covered) or len(paths) > 1:
+            self.compactions.write(self._merged(committed), committed, [], {}, whole=True)
         return max(committed, default=None)
 
+    def fold(self) -> None:
+        """Merges the loads committed since the last compaction with each other, but not into the base.
+
+        After ``MAX_ADDED`` times, the base is written anew.
+        """
+        committed = self.log.committed()
+        paths, covered = self.compactions.live()
+        if len(paths) > self.MAX_ADDED:
+            self.compact()
+            return
+        new = {n: a for n, a in committed.items() if n not in covered}
+        if new and (parts := self._partials(new)):
+            self.compactions.write(candle_ops.merge_candles(*parts), new, [], {}, whole=False)
+
+    def replace(self, candles: DataFrame) -> None:
+        """Puts ``candles`` in place of the whole table; loads committed later are merged into them."""
+        committed = self.log.committed()
+        self.compactions.write(candle_ops.stored_as_partials(candles), committed, [], {}, whole=True)
+
 
 class MetricsStore:
     """Per-feed-batch ingest metrics, partitioned by load and attempt."""
@@ -452,3 +531,8 @@ class Store:
     def commit(self, load_id: int, attempt: str) -> None:
         """Makes the attempt visible to readers; call after all of its writes."""
         self.log.commit(load_id, attempt)
+
+    def fold_loads(self) -> None:
+        """Folds the loads committed since the last time, so that readers open few files."""
+        self.ticks.compact()
+        self.candles.fold()

@@ -23,6 +23,8 @@ from ticklake.streaming.feed import start_with_trigger
 
 DEFAULT_TRIGGER = "2 seconds"
 LIVE_METRICS = "ingest_batch"
+#: Micro-batches after which their small files are folded together.
+FOLD_EVERY = 500
 
 
 def observed(messages: DataFrame) -> DataFrame:
@@ -88,19 +90,27 @@ def ingest_feed(store: Store, feed: DataFrame, batches_per_load: int = 100_000)
     return loads
 
 
+def ingest_epoch(store: Store, messages: DataFrame, epoch: int, fold_every: int = FOLD_EVERY) -> None:
+    """Stores one micro-batch of a stream; every ``fold_every`` of them, the loads so far are folded together."""
+    ingest_load(store, messages, epoch)
+    if (epoch + 1) % fold_every == 0:
+        store.fold_loads()
+
+
 def start_ingest(messages: DataFrame, store: Store, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                 available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
+                 available_now: bool = False, query_name: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Runs the consumer over a stream of feed messages.
 
     ``trigger`` is the processing-time interval (2 seconds by default);
     ``available_now`` drains what is waiting and stops, for backfills and
     tests. The checkpoint ties the stream to this store: a new checkpoint
-    restarts epoch ids at 0. The store records that its load ids are epoch
+    restarts epoch ids at 0. The stream keeps its store compacted: after every
+    ``fold_every`` micro-batches, readers open their rows as a few large files. The store records that its load ids are epoch
     ids and refuses batch loads.
     """
     store.log.fix_load_kind("stream")
     writer = observed(messages).writeStream.foreachBatch(
-        lambda df, epoch: ingest_load(store, df, epoch)
+        lambda df, epoch: ingest_epoch(store, df, epoch, fold_every)
     ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

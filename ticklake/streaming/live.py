@@ -17,7 +17,7 @@ from ticklake.operators.lookback import candle_series, cutoff
 from ticklake.operators.snapshot import SNAPSHOT_COLUMNS, market_snapshot
 from ticklake.sources.store import LOAD_ID, CommitLog, Store, append_attempt, committed_only
 from ticklake.streaming.feed import start_with_trigger
-from ticklake.streaming.ingest import DEFAULT_TRIGGER, ingest_load
+from ticklake.streaming.ingest import DEFAULT_TRIGGER, ingest_epoch
 
 
 def store_snapshot(store: Store, symbol: str, minutes: int, as_of) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +52,7 @@ class LiveSnapshot:
         )
 
     def process(self, messages: DataFrame, epoch: int) -> None:
-        ingest_load(self.store, messages, epoch)
+        ingest_epoch(self.store, messages, epoch)
         if self.log.is_committed(epoch):
             return
         attempt = self.log.begin(epoch)
