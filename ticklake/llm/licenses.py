@@ -4,7 +4,8 @@ All rolling two-word grams of the texts are joined to their places in a small
 set of templates. Matches with the same distance between the text's and the
 template's place lie on one diagonal. A phrase stands where a diagonal holds
 all of its grams; a longer notice may have words added or missing, so its
-neighbouring diagonals are merged before its share of grams is judged.
+neighbouring diagonals are merged. What they hold together is verified: the
+grams must follow each other in the text as in the notice.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ NOTICES = {
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
-#: Words inserted or left out between two matches of one notice.
+#: Words inserted or left out in one notice, all in all.
 MAX_SHIFT = 3
 #: Share of a notice's grams that must match.
 MIN_SHARE = 0.7
@@ -53,6 +54,17 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
     return _grams(named.withColumn("words", F.split("template", " ")).withColumn("grams", F.size("words") - 1)).withColumnsRenamed({"at": "place", "word": "t_word", "next": "t_next"})
 
 
+def _in_order(near: Column, grams: Column) -> Column:
+    """How many of a notice's grams stand in the text one after another, on any of the diagonals ``near``."""
+    def step(seen: Column, place: Column) -> Column:
+        here = F.filter(near, lambda d: (F.getbit(d["found"], place) == 1) & (d["diagonal"] + place > seen["last"]))
+        at = F.array_min(F.transform(here, lambda d: d["diagonal"] + place))
+        return F.struct(F.coalesce(at, seen["last"]).alias("last"), (seen["n"] + at.isNotNull().cast("int")).alias("n"))
+
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("n"))
+    return F.aggregate(F.sequence(F.lit(0), grams - 1), start, step, lambda seen: seen["n"])
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """One row per document: id, n_words, n_base, first_word, last_word, base_labels, labels, score.
@@ -76,15 +88,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))).alias("found"))
     )
     base = votes.where("exact and bit_count(found) = grams").select("key", "label", "diagonal", F.lit(True).alias("exact"), F.lit(1.0).alias("share"))
-    by_place = Window.partitionBy("key", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_place) > MAX_SHIFT, F.lit(True)).cast("int")
+    # Each diagonal with those up to MAX_SHIFT words further on; so a notice's span exceeds it by no more.
+    near = Window.partitionBy("key", "template").orderBy("diagonal").rangeBetween(0, MAX_SHIFT)
     notice = (
         votes.where("not exact")
-        .withColumn("apart", apart)
-        .withColumn("run", F.sum("apart").over(by_place))
-        .groupBy("key", "template", "label", "grams", "run")
-        .agg(F.min("diagonal").alias("diagonal"), F.bit_or("found").alias("found"))
-        .withColumn("share", F.bit_count("found") / F.col("grams"))
+        .withColumn("all", F.bit_or("found").over(near))
+        .withColumn("near", F.collect_list(F.struct("diagonal", "found")).over(near))
+        .where(F.bit_count("all") >= MIN_SHARE * F.col("grams"))
+        .withColumn("share", _in_order(F.col("near"), F.col("grams")) / F.col("grams"))
         .where(F.col("share") >= MIN_SHARE)
         .select("key", "label", "diagonal", F.lit(False).alias("exact"), "share")
     )

@@ -1,7 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Every long run of key-like characters is a candidate, and so is a short one
-that is assigned to a name such as password. A forest trained on
+Every long run of key-like characters is a candidate, and so is whatever
+is assigned to a name such as password. A forest trained on
 labelled findings judges it by its length, its character transitions, how much
 of it dictionary words cover, path characters, and the words around it.
 """
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 #: At least 16 key-like characters, among them a digit, or capitals throughout.
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{16})[A-Za-z0-9_+/-]{16,}+"
 SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth|bearer"
-#: 4 to 15 key-like characters with a secret word and an assignment directly before them.
-SHORT = rf"""(?<=[=:\s"'])(?<=[=:]\s{{0,3}}["']?)(?<=(?i:{SECRET_WORDS})["']?\s{{0,3}}[=:]\s{{0,3}}["']?)[A-Za-z0-9_+/-]{{4,15}}+(?![A-Za-z0-9_+/-])"""
-ANY = f"{CANDIDATE}|{SHORT}"
+#: What else is assigned to a secret word directly before it: from 4 characters on, marks and passphrases included.
+ASSIGNED = rf"""(?<=[=:\s"'])(?<=[=:]\s{{0,3}}["']?)(?<=(?i:{SECRET_WORDS})["']?\s{{0,3}}[=:]\s{{0,3}}["']?)[A-Za-z0-9_+/@!#$%^*?~-]{{4,}}+"""
+ANY = f"{ASSIGNED}|{CANDIDATE}"
 #: Characters looked at before and after a candidate.
 BEFORE, AFTER = 32, 8
 REDACTED = "[secret]"
@@ -43,6 +43,7 @@ def _features() -> dict[str, Column]:
         "capitals": share("[A-Z]"),
         "letter_digit": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "vowel_consonant": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
+        "marks": share("[^A-Za-z0-9_/.-]"),
         "different": F.size(F.array_distinct(F.split(key, ""))) / size,
         "dictionary": F.lit(1.0) - F.length(F.regexp_replace(F.lower(key), DICTIONARY, "")) / size,
         "path": F.regexp_count(F.concat(F.substring(F.col("before"), -3, 3), key), F.lit("[/:.]|-")).cast("double"),
@@ -93,6 +94,8 @@ def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         ("password=", F.substring(hexed, 1, 18), True),
         ("password=", F.concat(F.substring(word, 1, 5), F.substring(hexed, 1, 4)), True),
         ("pwd: ", F.substring(base64, 1, 10), True),
+        ("password=", F.substring(word, 1, 24), True),
+        ("secret: ", F.concat(F.substring(word, 1, 1), F.lit("@"), F.substring(word, 2, 3), F.lit("!"), F.substring(hexed, 1, 5)), True),
         ("", F.concat(F.lit("AKIA"), F.substring(letters, 1, 16)), True),
         ("secret: ", F.substring(base64, 1, 40), True),
         ("api_key=", F.concat(F.lit("sk_live_"), F.substring(base64, 1, 24)), True),
