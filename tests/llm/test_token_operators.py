@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from math import floor, log
@@ -11,6 +12,7 @@ from math import floor, log
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rows import ODD_TEXTS, made
 from ticklake.llm import ranked_search, token_alignment, token_counts
@@ -55,11 +57,18 @@ def test_frequent_and_null_keys_keep_their_rows(spark):
     assert found == {i: k * 7 if k is not None and k < 30 else None for i, k in enumerate(keys)}
 
 
+def library_ids(text):
+    """The byte-level tokenizer's own ids of a space and the text."""
+    library = Tokenizer.from_file(BYTE_LEVEL)
+    library.encode_special_tokens = True
+    return library.encode(f" {text}", add_special_tokens=False).ids
+
+
 def plain_alignment(texts):
     a, b = token_alignment.tokenizer(BYTE_LEVEL), token_alignment.tokenizer(PIECES)
     counts, found = Counter(), []
     for text in texts:
-        ids = [t.encode(text or "") for t in (a, b)]
+        ids = [library_ids(text or ""), pieces_of(text)]
         if not text or any(b"".join(t.tokens[i] for i in own) != f" {text}".encode() for t, own in zip((a, b), ids)):
             found.append(None)
             continue
@@ -143,3 +152,17 @@ def test_reading_ends_before_the_lists_do():
     found, scores = lists.best(np.array([0, 1]), np.array([1, 1]), np.zeros(3, np.int64))
     assert sorted(zip(-scores, found))[:3] == [(-2 * n, 0), (-2 * (n - 1), 1), (-2 * (n - 2), 2)]
     assert len(found) <= 3  # of the 16 read, only those as good as the third stay
+
+
+def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
+    """Texts of random words, marks and white space, made up for the test, which repeat and outgrow the memory."""
+    monkeypatch.setattr(token_alignment, "REMEMBERED_WORDS", 500)
+    own = token_alignment.ByteLevel(BYTE_LEVEL)
+    library = Tokenizer.from_file(BYTE_LEVEL)
+    library.encode_special_tokens = True
+    parts = [" ", " ", " ", "a", "word", "'s", "17", "\n", "\t", " ", "\u0085", "　", "​", "\x1c", "é", "中文", ".", "!!", "́", "<|endoftext|>"]
+    chosen = random.Random(5)
+    texts = ["", " ", "  ", "a ", "\n", *("".join(chosen.choices(parts, k=chosen.randint(1, 30))) for _ in range(3000))]
+    for text in texts + texts[::-1]:
+        ids = library.encode(f" {text}", add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, repr(text)

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,36 @@ from ticklake.llm.words import mix, slices, text_buffers
 GROUP = 3
 #: Vectors that one task of the tree sums.
 FAN_IN = 32
+#: Words whose ids a worker remembers, and the longest of them in characters.
+REMEMBERED_WORDS, LONGEST_WORD = 200_000, 64
 
+#: A word with the space before it. What white space other than a single space precedes stays with the word before.
+_WORD = re.compile(r"(?s).[^ ]*+(?:(?<=[\s\u180e\u200b]) [^ ]*+)*+")
 
-class ByteLevel:
-    """A byte-level tokenizer file of the ``tokenizers`` library; strings of special tokens are plain text."""
+
+class Vocabulary:
+    """What both kinds of tokenizers share: the bytes of each token."""
+
+    tokens: dict[int, bytes]
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """Each token's length in bytes."""
+        lengths = np.zeros(max(self.tokens) + 1, np.int64)
+        lengths[list(self.tokens)] = [len(t) for t in self.tokens.values()]
+        return lengths
+
+
+class ByteLevel(Vocabulary):
+    """A byte-level tokenizer file of the ``tokenizers`` library; strings of special tokens are plain text.
+
+    Such a tokenizer ends a token before a space that follows a word. So texts
+    are encoded word by word, and the ids of the first words met, which are
+    mostly the frequent ones, are remembered.
+    """
 
     def __init__(self, path: str):
+        self._ids: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         # The vocabulary writes each byte as one character: printable ones as themselves, the others from 256 on.
@@ -48,11 +73,36 @@ class ByteLevel:
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         self.tokens = {i: bytes(byte_of[c] for c in t) for t, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if all(c in byte_of for c in t)}
 
-    def encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
-
-
-class Pieces:
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. All are encoded as one text, if its tokens end where the words do."""
+        joined = "".join(words)
+        if len(words) > 1 and _WORD.findall(joined) == words:
+            ids = np.array(self._encode_whole(joined), "<u4")
+            ends, word_ends = np.cumsum(self.lengths[ids]), np.cumsum([len(w.encode()) for w in words])
+            if ends[-1] == word_ends[-1]:
+                last = np.searchsorted(ends, word_ends)
+                if (ends[last] == word_ends).all():
+                    at, raw = [0, *((last + 1) * 4).tolist()], ids.tobytes()
+                    return [raw[a:b] for a, b in zip(at, at[1:])]
+        return [np.array(self._encode_whole(w), "<u4").tobytes() for w in words]
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a space and the text, as little-endian 32-bit integers."""
+        words = _WORD.findall(f" {text}")
+        new = [w for w in dict.fromkeys(words) if w not in self._ids]
+        self._ids.update(zip(new, self._encode_words(new)))
+        ids = b"".join(map(self._ids.__getitem__, words))
+        full = len(self._ids) > REMEMBERED_WORDS
+        for word in new:
+            if full or len(word) > LONGEST_WORD:
+                del self._ids[word]
+        return ids
+
+
+class Pieces(Vocabulary):
     """A ``sentencepiece`` model that puts a space before each text."""
 
     def __init__(self, path: str):
@@ -65,8 +115,9 @@ class Pieces:
             elif not model.is_control(i) and not model.is_unknown(i):
                 self.tokens[i] = piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text)
+    def encode(self, text: str) -> bytes:
+        """The ids of a space and the text, as little-endian 32-bit integers."""
+        return np.array(self._model.encode(text), "<u4").tobytes()
 
 
 @lru_cache(4)
@@ -188,11 +239,7 @@ class Alignment:
 @lru_cache(2)
 def _vocabularies(first: str, second: str) -> tuple[tuple[np.ndarray, np.ndarray], pa.Array]:
     """The byte lengths of both vocabularies' tokens, and the texts that ``Alignment.groups`` needs."""
-    lengths = []
-    for path in (first, second):
-        tokens = tokenizer(path).tokens
-        lengths.append(np.zeros(max(tokens) + 1, np.int64))
-        lengths[-1][list(tokens)] = [len(t) for t in tokens.values()]
+    lengths = [tokenizer(path).lengths for path in (first, second)]
     n = max(map(len, lengths))
     return tuple(lengths), pa.array([f"{i}{mark}" for i in range(n) for mark in ",|;"], pa.large_string())
 
@@ -205,10 +252,10 @@ def _encoded(batches: Iterator[pa.RecordBatch], first: str, second: str) -> Iter
         columns: tuple[list, list] = [], []
         for a, b in zip(offsets[:-1], offsets[1:]):
             text = data[a:b].tobytes().decode()
-            own = [np.array(tokenizer(path).encode(text) if text else [], "<u4") for path in (first, second)]
-            whole = b > a and all(_gives_back(path, i, data[a:b]) for path, i in zip((first, second), own))
+            own = [tokenizer(path).encode(text) if text else b"" for path in (first, second)]
+            whole = b > a and all(_gives_back(path, np.frombuffer(i, "<u4"), data[a:b]) for path, i in zip((first, second), own))
             for column, i in zip(columns, own):
-                column.append(i.tobytes() if whole else b"")
+                column.append(i if whole else b"")
         yield pa.record_batch([batch.column("id"), *(pa.array(c, pa.binary()) for c in columns)], names=["id", "first", "second"])
 
 
