@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schema
-from ticklake.operators import crashes, decode, metrics, spoofing
+from ticklake.operators import crashes, decode, metrics, replay, spoofing
 from ticklake.operators.candles import backfill_candles
 from ticklake.plans.jobs import DEFAULT_MINUTES, DEFAULT_SYMBOL, LIVE_AS_OF
 from ticklake.session import fresh_work_dir, written_once
@@ -122,6 +122,12 @@ def queue_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.ticks.read().select(*schema.TICK_COLUMNS)
 
 
+def crash_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the stored ticks as a new feed in which prices collapse as on 2010-05-06, and reads its messages back."""
+    feed = written_once(feed_stream.queue_feed(replay.replay_ticks(Tables(spark, tables_dir).ticks())), "replayed_feed")
+    return feed.select("seq", F.col("value").cast("string").alias("value"))
+
+
 def tick_store_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ``ticks`` and the feed's accepted ticks as one date-partitioned table and reads it back.
 

@@ -9,31 +9,16 @@ the store keeps for each. A micro-batch that is replayed finds the same count.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.operators.ordering import in_order, numbered
 from ticklake.sources.store import Store, _markers, _path_exists, _touch
 from ticklake.streaming.feed import start_with_trigger
 from ticklake.streaming.ingest import DEFAULT_TRIGGER, FOLD_EVERY, ingest_epoch
 
 DRAIN = 1000
-#: Bits of ``monotonically_increasing_id`` that number the rows of a partition.
-_ROW_BITS = 33
-
-
-def in_order(messages: DataFrame) -> DataFrame:
-    """The messages in ranges of ascending ``seq``, each row with its place in its range; persist the result."""
-    return messages.repartitionByRange("seq").sortWithinPartitions("seq").withColumn("at", F.monotonically_increasing_id())
-
-
-def numbered(ordered: DataFrame, first: int) -> DataFrame:
-    """Adds ``number`` to the rows of :func:`in_order`: their places in ascending ``seq``, counted from ``first``."""
-    ordered = ordered.withColumn("part", F.shiftright("at", _ROW_BITS))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    ranges = ordered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    place = F.col("before") + F.col("at").bitwiseAND((1 << _ROW_BITS) - 1) + F.lit(first)
-    return ordered.join(F.broadcast(ranges), "part").withColumn("number", place).drop("part", "before", "at")
 
 
 class QueueConsumer:
@@ -54,7 +39,7 @@ class QueueConsumer:
 
     def process(self, messages: DataFrame, epoch: int) -> None:
         first = self._count_before(epoch)
-        ordered = in_order(messages.select("seq", "value")).persist(StorageLevel.MEMORY_AND_DISK)
+        ordered = in_order(messages.select("seq", "value"), "seq").persist(StorageLevel.MEMORY_AND_DISK)
         feed = numbered(ordered, first).select(
             F.col("seq").cast("long").alias("seq"),
             F.floor(F.col("number") / self.drain).cast("long").alias("batch_id"),
