@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticklake import schema
 from ticklake.operators import candles as C
 from ticklake.operators import decode, lateness, metrics, stats
+from ticklake.plans import stream_jobs
 from ticklake.sources.store import Store, TickStore
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming import feed as feed_stream
@@ -272,3 +273,15 @@ def test_commit_markers_of_one_load_do_not_match_another(spark, workdir):
     assert log.begin(1) == "a0"
     assert log.begin(10) != "a0"
     assert log.committed() == {10: a10}
+
+
+@pytest.mark.parametrize("job", ["queue_ingest"])
+def test_a_backlog_of_many_files_takes_few_micro_batches(spark, tables, sf001, workdir, monkeypatch, job):
+    feed_stream.spool_feed(tables.feed(), f"{workdir}/tick_feed.parquet", 6)
+    for name in ("ticks", "candles_1s"):
+        os.symlink(table_path(sf001, name), f"{workdir}/{name}.parquet")
+    monkeypatch.setattr(stream_jobs, "fresh_work_dir", lambda spark, purpose: f"{workdir}/run")
+    got = getattr(stream_jobs, job)(spark, workdir)
+    assert [n for n in os.listdir(f"{workdir}/run/checkpoint/commits") if n.isdigit()] == ["0"]
+    monkeypatch.undo()
+    assert rows(got) == rows(getattr(stream_jobs, job)(spark, sf001))
