@@ -12,7 +12,7 @@ from ticklake import schema
 from ticklake.operators import decode, spoofing
 from ticklake.operators.candles import backfill_candles, candles, upsert_candles
 from ticklake.plans import stream_jobs
-from ticklake.sources.store import Store
+from ticklake.sources.store import Store, committed_only
 from ticklake.sources.tables import Tables, table_path
 from ticklake.streaming.feed import queue_feed, read_feed_stream, spool_feed
 from ticklake.streaming.ingest import ingest_load, start_ingest
@@ -97,6 +97,21 @@ def test_many_loads_in_one_job_equal_one_by_one(spark, ticks, workdir, sf001):
     assert rows(bulk.read()) == rows(single.read())
 
 
+def test_thousands_of_loads_with_gaps_are_merged_and_read(spark, ticks, workdir):
+    odd = {n: "a0" for n in range(1, 20_000, 2)}
+    stored = spark.range(20_000).select(F.col("id").alias("load_id"), F.lit("a0").alias("attempt"))
+    assert committed_only(stored, odd).count() == len(odd)
+    many = ticks.crossJoin(spark.range(20).withColumnRenamed("id", "copy")).withColumn("load", 2 * F.xxhash64("seq", "copy").bitwiseAND(2**40 - 1) + 1)
+    store = Store(spark, workdir).candles
+    store.apply_loads(many, "load")
+    store.compact()
+    store.apply_loads(many.withColumn("load", F.col("load") - 1), "load")
+    twice = many.unionByName(many).drop("copy", "load")
+    for _ in range(2):
+        assert rows(store.read()) == rows(candles(twice, order="batch"))
+        store.compact()
+
+
 def test_a_stream_keeps_its_store_compacted(spark, sf001, workdir):
     feed = Tables(spark, sf001).feed()
     spool_feed(feed, f"{workdir}/feed", 5)
