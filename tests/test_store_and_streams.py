@@ -285,3 +285,19 @@ def test_a_backlog_of_many_files_takes_few_micro_batches(spark, tables, sf001, w
     assert [n for n in os.listdir(f"{workdir}/run/checkpoint/commits") if n.isdigit()] == ["0"]
     monkeypatch.undo()
     assert rows(got) == rows(getattr(stream_jobs, job)(spark, sf001))
+
+
+def test_batch_ids_with_gaps_make_few_jobs(spark, tables, workdir):
+    from ticklake.streaming.ingest import ingest_feed
+
+    far = tables.feed().withColumn("seq", F.col("seq") + 2**50).withColumn("batch_id", F.col("batch_id") + 2**45)
+    feed = tables.feed().unionByName(far)
+    store = Store(spark, workdir)
+    loads = ingest_feed(store, feed)
+    assert len(loads) == 2 and sorted(store.log.committed()) == loads
+    assert len(set(store.log.committed().values())) == 1
+    ingest_feed(store, feed)
+    assert rows(store.ticks.read().select(*schema.TICK_COLUMNS)) == rows(decode.decode_feed(feed))
+    assert rows(store.rejects.read()) == rows(decode.rejected_messages(feed))
+    with pytest.raises(ValueError):
+        store.ticks.append(decode.decode_feed(feed), loads[1])

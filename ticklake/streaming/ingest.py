@@ -11,6 +11,8 @@ tick write and the candle write.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +40,15 @@ def observed(messages: DataFrame) -> DataFrame:
 
 
 def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = True,
-                classified: bool = False) -> None:
+                classified: bool = False, also: Sequence[int] = ()) -> None:
     """Stores one load: ticks, rejects, batch metrics, candle partials, then the commit marker.
 
     ``feed`` holds raw messages, or messages already classified by
     ``decode.classify_feed`` when ``classified`` is true. The decoded batch
     feeds four writes, so it is persisted for their duration (loads are
     bounded; ``persist=False`` decodes once per write instead). An empty feed
-    writes nothing.
+    writes nothing. If ``feed`` holds the messages of several loads, ``also``
+    names the others; all are committed at once.
     """
     if store.log.is_committed(load_id):
         return
@@ -55,12 +58,12 @@ def ingest_load(store: Store, feed: DataFrame, load_id: int, persist: bool = Tru
     try:
         if rows.isEmpty():
             return
-        attempt = store.begin(load_id)
+        attempt = store.begin(load_id, *also)
         store.append_ticks(decode.ticks_of(rows), load_id, attempt)
         store.quarantine(decode.rejects_of(rows), load_id, attempt)
         store.record_metrics(metrics.metrics_of(rows), load_id, attempt)
         store.upsert_candles(decode.ticks_of(rows), load_id, attempt)
-        store.commit(load_id, attempt)
+        store.commit(load_id, attempt, *also)
     finally:
         if persist:
             rows.unpersist()
@@ -70,24 +73,43 @@ def ingest_feed(store: Store, feed: DataFrame, batches_per_load: int = 100_000)
     """Ingests a whole feed table as a batch job, in loads of consecutive feed batches.
 
     Load ``k`` holds the feed batches with ``batch_id // batches_per_load ==
-    k``, so each load has a bounded size (it is persisted while its three
-    writes run) and a failed load can be rerun on its own; loads already
-    committed are skipped. The filter on ``batch_id`` reaches the Parquet scan.
+    k``. Neighbouring loads are stored by one job as long as they have no more
+    than ``batches_per_load`` feed batches in all. So jobs are as few as the
+    messages allow, whatever gaps the ids have, and each has a bounded size
+    (it is persisted while its writes run) and can be rerun on its own; loads
+    already committed are skipped. The filter on ``batch_id`` reaches the Parquet scan.
     A store keeps the ``batches_per_load`` it was first filled with (and
     refuses stream epochs), so a rerun with another width cannot store the
     same batches twice. Returns the load ids.
     """
-    bounds = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if bounds[0] is None:
+    width = int(batches_per_load)
+    load = F.expr(f"(batch_id - pmod(batch_id, {width}L)) div {width}L")
+    found = feed.where("batch_id is not null").groupBy(load.alias("load")).agg(F.count_distinct("batch_id").alias("batches"))
+    sizes = sorted((r["load"], r["batches"]) for r in found.collect())
+    if not sizes:
         return []
-    store.log.fix_load_kind(f"batches-{int(batches_per_load)}")
-    first, last = bounds[0] // batches_per_load, bounds[1] // batches_per_load
-    loads = list(range(int(first), int(last) + 1))
-    for load in loads:
-        lo, hi = load * batches_per_load, (load + 1) * batches_per_load
+    store.log.fix_load_kind(f"batches-{width}")
+    for first, *also in _jobs(sizes, set(store.log.committed()), width):
+        lo, hi = first * width, ((also or [first])[-1] + 1) * width
         part = feed.where((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") < F.lit(hi)))
-        ingest_load(store, part, load)
-    return loads
+        ingest_load(store, part, first, also=also)
+    return [n for n, _ in sizes]
+
+
+def _jobs(sizes: list[tuple[int, int]], committed: set[int], most: int) -> list[list[int]]:
+    """Runs of neighbouring loads that aren't committed, each with at most ``most`` feed batches."""
+    jobs: list[list[int]] = []
+    room = 0
+    for load, batches in sizes:
+        if load in committed:
+            room = 0
+            continue
+        if batches > room:
+            jobs.append([])
+            room = most
+        jobs[-1].append(load)
+        room -= batches
+    return jobs
 
 
 def ingest_epoch(store: Store, messages: DataFrame, epoch: int, fold_every: int = FOLD_EVERY) -> None:
