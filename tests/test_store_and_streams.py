@@ -275,7 +275,7 @@ def test_commit_markers_of_one_load_do_not_match_another(spark, workdir):
     assert log.committed() == {10: a10}
 
 
-@pytest.mark.parametrize("job", ["queue_ingest", "candles_with_watermark", "tick_stats_stream", "candle_stream", "ingest_feed_stream"])
+@pytest.mark.parametrize("job", ["queue_ingest", "candles_with_watermark", "tick_stats_stream", "candle_stream", "ingest_feed_stream", "live_market_snapshot"])
 def test_a_backlog_of_many_files_takes_few_micro_batches(spark, tables, sf001, workdir, monkeypatch, job):
     feed_stream.spool_feed(tables.feed(), f"{workdir}/tick_feed.parquet", 6)
     for name in ("ticks", "candles_1s"):
