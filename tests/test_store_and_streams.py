@@ -147,6 +147,15 @@ def test_watermarked_stream_equals_batch_rule(spark, tables, spool, workdir, fil
     assert rows(sink.read()) == rows(expected)
 
 
+def test_watermarked_stream_may_begin_without_ticks(spark, tables, workdir):
+    sink = WatermarkedCandles(spark, workdir, 2.0)
+    no_tick = tables.feed().limit(3).withColumn("value", F.lit(b"made up for this test"))
+    for epoch, messages in enumerate((no_tick, tables.feed(), no_tick)):
+        sink.process(messages, epoch)
+    expected = lateness.candles_with_watermark(decode.decode_feed(tables.feed()), 2.0)
+    assert rows(sink.read()) == rows(expected)
+
+
 def test_watermark_loss_never_grows_with_delay(spark, tables):
     got = lateness.watermark_loss(decode.decode_feed(tables.feed())).orderBy("delay_s").collect()
     dropped = [r.dropped for r in got]
