@@ -1,10 +1,11 @@
 """Finding all documents whose sets of word shingles have a Jaccard similarity of 0.75 or more.
 
-The universe of shingles is hashed into segments, their number set by the
-size of the documents. Similar sets differ in few shingles, which leaves many
-segments untouched; so two of them agree on the whole subset in some segment,
-or on it but for one shingle. An index of these subsets, and of the subsets
-with one shingle left out where that pays, yields the pairs to verify.
+Every set is put in one order, rare shingles first. Two similar sets share
+three quarters of either, so they meet among the first quarter of their
+shingles and one more. An index of these, and of some more so that they meet
+several times, yields the pairs to verify. Which shingles are frequent is
+learned from a sample of the documents. This decides how many pairs there are
+to verify, and never which links are found.
 
 Documents with equal sets count as one throughout. Pairs are verified in two
 rounds: first one promising partner for each set, then every remaining pair
@@ -14,13 +15,11 @@ links, while a group of near copies is never compared pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import product
-from math import ceil, exp
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +30,10 @@ from ticklake.llm.url_filter import bloom_filter, may_contain
 from ticklake.llm.words import SPACED, mix, slices, text_buffers, word_hashes
 
 WORDS = 5
-#: Sets up to this size have a segment for each shingle, so they always agree on one.
-SMALL = 64
-#: Segments on which a pair just similar enough agrees, on average: the chance of none is below exp(-30).
-AGREEING = 30
+#: Of so many sets, one is in the sample that tells the frequent shingles; the sets it has at most; the shingles it names at most.
+SAMPLE_EVERY, SAMPLED_SETS, FREQUENT = 16, 50_000, 1 << 18
+#: Similar sets share one index entry, and one more for so many shingles of the smaller set.
+SHINGLES_PER_SPARE = 16
 #: Members of an index entry up to which all pairs are candidates.
 FULL_ENTRY = 24
 #: Sets that are compared at once where families are compared in full.
@@ -45,25 +44,6 @@ LONGEST_RUN = 2_000_000
 REMEMBERED_SETS = 1_000_000
 
 
-@lru_cache(64)
-def allocation(band: int) -> tuple[int, int]:
-    """Segments for sets of 2**band to 2**(band+1) shingles, and how many of them get one-deletion neighbourhoods.
-
-    Of all allocations under which similar sets agree often enough, the one
-    with the fewest index entries.
-    """
-    size = 1.5 * 2**band
-    best = None
-    for segments, share in product((ceil(size / x) for x in np.arange(1, 16, 0.5)), (0, 0.25, 0.5, 1)):
-        differ = 2 / 7 * 2 ** (band + 1) / segments  # in each segment of the band's largest sets
-        untouched = exp(-differ) * (1 - exp(-size / segments))
-        one_off = exp(-differ) * (differ + differ**2 / 4)
-        entries = segments * (1 - exp(-size / segments)) + share * size
-        if segments * (untouched + share * one_off) >= AGREEING and (best is None or entries < best[0]):
-            best = entries, segments, int(share * segments)
-    return best[1:] if best else (1 << 40, 0)
-
-
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted 64-bit hashes of every text's different shingles; a shorter text is one shingle of all its words."""
     words, at = word_hashes(*text_buffers(texts), SPACED)
@@ -85,55 +65,28 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def bands(n: int) -> set[int]:
-    """The bands that serve a set of n shingles; a partner may be a quarter smaller and so belong to the one below."""
-    return {n.bit_length() - 1, (-(-3 * n // 4)).bit_length() - 1}
+def frequent_shingles(heads: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's most frequent shingles in ascending order, and how often each occurs there."""
+    one_in = max(1, heads.count() // (SAMPLE_EVERY * SAMPLED_SETS))
+    sample = heads.where(F.col("sample").isNotNull() & (F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0))
+    counts = sample.select(F.explode("sample").alias("shingle")).groupBy("shingle").count().where("count > 2")
+    found = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], np.minimum(found.column("count").to_numpy(), 65535).astype(np.uint16)[order]
 
 
-@lru_cache(1 << 16)
-def surely_shared(n: int) -> int:
-    """Index entries that a set of n shingles shares at least with a similar one; fewer happen once in a billion pairs."""
-    least = []
-    for band in bands(n):
-        if 2**band < SMALL:
-            least.append(ceil(0.75 * n))
-            continue
-        segments, _ = allocation(band)
-        mean = min(500.0, segments * exp(-n / 3 / segments) * (1 - exp(-0.75 * n / segments)))
-        shared, chance = 0, exp(-mean)
-        fewer = chance
-        while fewer < 1e-9:
-            shared += 1
-            chance *= mean / shared
-            fewer += chance
-        least.append(max(1, shared))
-    return min(least)
-
-
-def index_entries(shingles: np.ndarray) -> np.ndarray:
-    """The set's index entries: hashes of band, segment and subset."""
-    n, out = len(shingles), []
-    for band in bands(n):
-        if 2**band < SMALL:
-            out.append(mix(shingles + np.uint64(band)))
-            continue
-        segments, deleting = allocation(band)
-        spread = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
-        segment = spread % np.uint64(segments)
-        order = np.argsort(segment)
-        segment, spread = segment[order], mix(spread[order])
-        first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        sums = np.add.reduceat(spread, first)
-        salt = mix(segment + np.uint64(band << 40))
-        out.append(mix(sums + salt[first]))
-        if deleting:
-            rest = np.repeat(sums, np.diff(np.append(first, n))) - spread
-            keep = (segment < deleting) & (rest != 0)
-            out.append(mix(rest[keep] + salt[keep]))
-    return np.concatenate(out)
-
-
-def _sets(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[tuple[int, np.ndarray]]:
+def index_entries(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The set's first shingles, rare ones before frequent ones: as many as make it meet similar sets often enough."""
+    known, counts = frequent
+    often = np.zeros(len(shingles), np.uint16)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        often = np.where(known[at] == shingles, counts[at], often)
+    return shingles[np.argsort(often, kind="stable")[: len(shingles) // 4 + 1 + len(shingles) // SHINGLES_PER_SPARE]]
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """Key and shingles of every different non-empty set that a task meets."""
     sent: set[int] = set()
     for batch in (s for b in batches for s in slices(b, "text")):
@@ -146,44 +99,59 @@ def _sets(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[tuple[int,
 
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key and size of each document's set, and for some sets the shingles, as a sample."""
     for batch in (s for b in batches for s in slices(b, "text")):
-        sets = [(set_key(s), len(s)) for s in shingle_sets(batch.column("text"))]
-        columns = [pa.array([s[i] for s in sets], pa.int64()) for i in range(2)]
-        yield pa.record_batch([batch.column("id"), *columns], names=["id", "node", "n"])
+        keys, sizes, sample = [], [], {}
+        for shingles in shingle_sets(batch.column("text")):
+            keys.append(set_key(shingles))
+            sizes.append(len(shingles))
+            if keys[-1] % SAMPLE_EVERY == 0:
+                sample.setdefault(keys[-1], (len(keys) - 1, shingles.view(np.int64)))
+        shown = dict(sample.values())
+        columns = pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array([shown.get(i) for i in range(len(keys))], pa.list_(pa.int64()))
+        yield pa.record_batch([batch.column("id"), *columns], names=["id", "node", "n", "sample"])
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting: list[tuple[np.ndarray, int, int]] = []
+def _index(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the index's rows: entry, set, its size, and the entry's place in the set's order."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, int, int]] = []
 
-    def rows() -> pa.RecordBatch:
-        lengths = [len(e) for e, _, _ in waiting]
-        columns = [np.concatenate([e for e, _, _ in waiting]).view(np.int64), *(np.repeat(np.array([w[i] for w in waiting], np.int64), lengths) for i in (1, 2))]
-        return pa.record_batch([pa.array(c) for c in columns], names=["entry", "node", "n"])
+        def rows() -> pa.RecordBatch:
+            lengths = [len(e) for e, _, _ in waiting]
+            entries = np.concatenate([e for e, _, _ in waiting]).view(np.int64)
+            node, n = (np.repeat(np.array([w[i] for w in waiting], kind), lengths) for i, kind in ((1, np.int64), (2, np.int32)))
+            place = np.concatenate([np.arange(x, dtype=np.int32) for x in lengths])
+            return pa.record_batch([pa.array(c) for c in (entries, node, n, place)], names=["entry", "node", "n", "place"])
 
-    total = 0
-    for key, shingles in _sets(batches):
-        waiting.append((index_entries(shingles), key, len(shingles)))
-        total += len(waiting[-1][0])
-        if total > 200_000:
+        total = 0
+        for key, shingles in _sets(batches):
+            waiting.append((index_entries(shingles, frequent.value), key, len(shingles)))
+            total += len(waiting[-1][0])
+            if total > 200_000:
+                yield rows()
+                waiting, total = [], 0
+        if waiting:
             yield rows()
-            waiting, total = [], 0
-    if waiting:
-        yield rows()
+
+    return index
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of the sets that share an entry; rows come sorted by entry and size.
 
     Entries with many members give each one two partners, and also rows
-    without a partner, which tell who is in them, their first member and size.
+    without a partner, which tell who is in them, their first member and size,
+    and how many entries the set can spare and still share one with each similar set.
+    For a pair, ``spare`` is the number of entries that it shares beyond one if it is similar.
     """
-    tail = [np.zeros(0, np.int64)] * 3
+    tail = [np.zeros(0, np.int64)] * 4
     parted = 0, 0  # the last entry that was too long to be held at once, and its first member
 
-    def of(entry: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def of(entry: np.ndarray, node: np.ndarray, n: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
         if len(entry):  # copies of a set that several tasks have sent
             new = np.append(True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1]))
-            entry, node, n = entry[new], node[new], n[new]
+            entry, node, n, rank = entry[new], node[new], n[new], rank[new]
         first = np.flatnonzero(np.append(True, entry[1:] != entry[:-1])) if len(entry) else np.zeros(0, np.int64)
         length = np.diff(np.append(first, len(entry)))
         place = np.arange(len(entry)) - np.repeat(first, length)
@@ -204,15 +172,20 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a.append(np.repeat(large[starts], np.diff(np.append(starts, len(large)))))
             b.append(large)
         a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (a, b))
-        near = (node[a] != node[b]) & (4 * n[a] >= 3 * n[b])
+        # What follows an entry in both sets must be enough for them to be similar, but for the spare entries before it.
+        most = np.minimum(n[a] - rank[a], n[b] - rank[b]) + n[a] // SHINGLES_PER_SPARE
+        near = (node[a] != node[b]) & (4 * n[a] >= 3 * n[b]) & (7 * most >= 3 * (n[a] + n[b]))
         low, high = np.minimum(node[a], node[b])[near], np.maximum(node[a], node[b])[near]
-        pairs, shared = np.unique(np.stack([low, high]), axis=1, return_counts=True) if len(low) else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64))
-        none = np.zeros(len(shared), np.int64)
-        columns = (pairs[0], node[large]), (pairs[1], entry[large]), (shared, np.zeros(len(large), np.int64)), (none, leader), (none, members)
-        return pa.record_batch([pa.array(np.append(*c)) for c in columns], names=["a", "b", "shared", "leader", "members"])
+        order = np.lexsort((high, low))
+        low, high, smaller = low[order], high[order], n[a][near][order]
+        new = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))) if len(low) else np.zeros(0, np.int64)
+        none, shared = np.zeros(len(new), np.int64), np.diff(np.append(new, len(low)))
+        spare = smaller[new] // SHINGLES_PER_SPARE, -(-3 * n[large] // 4) // SHINGLES_PER_SPARE
+        columns = (low[new], node[large]), (high[new], entry[large]), (shared, np.zeros(len(large), np.int64)), (none, leader), (none, members), spare
+        return pa.record_batch([pa.array(np.append(*c)) for c in columns], names=["a", "b", "shared", "leader", "members", "spare"])
 
     for batch in batches:
-        columns = [np.concatenate([t, batch.column(c).to_numpy()]) for t, c in zip(tail, ("entry", "node", "n"))]
+        columns = [np.concatenate([t, batch.column(c).to_numpy()]) for t, c in zip(tail, ("entry", "node", "n", "place"))]
         if not len(columns[0]):
             continue
         cut = int(np.searchsorted(columns[0], columns[0][-1]))  # the last entry may go on in the next batch
@@ -256,7 +229,8 @@ def _links_across(piece: pa.Table) -> pa.Table:
         row[:] = np.bincount(s[:, 0].astype(np.int64) << 4 | s[:, 1] & 15, minlength=4096)
     left, right = (np.flatnonzero(block == piece.column(c)[0].as_py()) for c in ("low", "high"))
     most = counts[left] @ counts[right].T
-    i, j = np.nonzero((100 * most >= 75 * (n[left][:, None] + n[right] - most)) & (part[left][:, None] != part[right]))
+    x, y = n[left][:, None], n[right]
+    i, j = np.nonzero((100 * most >= 75 * (x + y - most)) & (4 * x >= 3 * y) & (4 * y >= 3 * x) & (part[left][:, None] != part[right]))
     pairs = pa.record_batch([pa.array(node[left[i]]), pa.array(node[right[j]]), pa.array(left[i]), pa.array(right[j])], names=["a", "b", "x", "y"])
     found = []
     for at in range(0, len(i), 2000):
@@ -269,30 +243,26 @@ def _links_across(piece: pa.Table) -> pa.Table:
 
 
 def _kept_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, sure, set) for the named sets and perhaps a few others, made again from the texts.
-
-    ``sure`` is the number of index entries shared with every similar set.
-    """
+    """(node, set) for the named sets and perhaps a few others, made again from the texts."""
     blocks = docs.sparkSession.sparkContext.broadcast(bloom_filter(nodes, F.col("node")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sure, kept, size = [], [], [], 0
+        keys, kept, size = [], [], 0
 
         def rows() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(keys, pa.int64()), pa.array(sure, pa.int32()), pa.array(kept, pa.binary())], names=["node", "sure", "set"])
+            return pa.record_batch([pa.array(keys, pa.int64()), pa.array(kept, pa.binary())], names=["node", "set"])
 
         for key, shingles in _sets(batches):
             if may_contain(blocks.value, np.array([key]))[0]:
                 keys.append(key)
-                sure.append(surely_shared(len(shingles)))
                 kept.append(shingles.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes())
                 size += len(kept[-1])
             if size > 1 << 20:
                 yield rows()
-                keys, sure, kept, size = [], [], [], 0
+                keys, kept, size = [], [], 0
         yield rows()
 
-    return docs.mapInArrow(sets, "node long, sure int, set binary").dropDuplicates(["node"])
+    return docs.mapInArrow(sets, "node long, set binary").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -310,12 +280,24 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    heads = stored(source.mapInArrow(_heads, f"id {id_type}, node long, n long"), "documents")
-    index = source.mapInArrow(_index, "entry long, node long, n long").repartition("entry").sortWithinPartitions("entry", "n", "node")
-    pairs = index.mapInArrow(_pairs, "a long, b long, shared long, leader long, members long").groupBy("a", "b")
-    pairs = stored(pairs.agg(F.sum("shared").alias("shared"), F.max("leader").alias("leader"), F.max("members").alias("members")), "pairs")
-    found = pairs.where("shared > 0").select("a", "b", "shared")
-    met = pairs.select(F.col("a").alias("node")).unionByName(found.select(F.col("b").alias("node"))).distinct()
+    heads = stored(source.mapInArrow(_heads, f"id {id_type}, node long, n long, sample array<long>"), "documents")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(heads))
+    index = source.mapInArrow(_index(frequent), "entry long, node long, n int, place int").repartition("entry").sortWithinPartitions("entry", "n", "node")
+    pairs = index.mapInArrow(_pairs, "a long, b long, shared long, leader long, members long, spare long").groupBy("a", "b")
+    pairs = stored(pairs.agg(F.sum("shared").alias("shared"), *(F.max(c).alias(c) for c in ("leader", "members", "spare"))), "pairs")
+
+    # Entries with many members are not compared in full, so a similar pair may share none but these. If each set leaves
+    # out the most crowded ones that it can spare, an entry common to both remains.
+    crowded = pairs.where("shared = 0").groupBy(F.col("a").alias("node")).agg(F.max("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("members", "b", "leader"))).alias("entries"))
+    crowded = stored(crowded.select("node", F.size("entries").alias("crowded"), F.slice("entries", F.lit(1), F.greatest(F.lit(0), F.size("entries") - F.col("spare").cast("int"))).alias("telling")), "crowded")
+    telling = crowded.select("node", F.explode("telling").alias("e")).select("node", F.col("e.b").alias("entry"), F.col("e.leader").alias("leader"))
+
+    # Pairs that share too few entries, even if all crowded ones of either set are common to both, are not similar.
+    found = pairs.where("shared > 0")
+    for end in ("a", "b"):
+        found = found.join(crowded.select(F.col("node").alias(end), F.col("crowded").alias(f"{end}_crowded")), end, "left")
+    found = stored(found.where("shared + least(coalesce(a_crowded, 0), coalesce(b_crowded, 0)) > spare").select("a", "b", "shared"), "found")
+    met = found.select(F.col("a").alias("node")).unionByName(found.select(F.col("b").alias("node"))).unionByName(telling.select("node")).distinct()
     sets = stored(_kept_sets(met, source), "sets")
 
     # First round: of the partners that share most entries with a set, the one with the smallest key.
@@ -336,19 +318,15 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = links.unionByName(stored(_verified(rest, sets), "verified"))
     groups = components(links)
 
-    # Entries with many members were not compared in full, so pairs may be missing that share no others. Such a pair
-    # has ``sure`` of them in common. If each set leaves out one less, its most crowded ones, an entry common to both
-    # remains. What thereby hangs together is a family, compared in blocks where parts of it are still apart.
-    crowded = pairs.where("shared = 0").groupBy(F.col("a").alias("node")).agg(F.sort_array(F.collect_list(F.struct("members", "b", "leader"))).alias("entries"))
-    telling = F.slice("entries", F.lit(1), F.greatest(F.lit(0), F.size("entries") - F.col("sure") + 1))
-    ties = crowded.join(sets.select("node", "sure"), "node").select("node", F.explode(F.array_distinct(F.transform(telling, lambda e: e["leader"]))).alias("first"))
-    ties = stored(ties, "ties")
+    # Where the members of a telling entry are still in different components, they hang together as a family, which is
+    # compared in blocks.
+    placed = stored(telling.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")), "telling")
+    apart = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
+    ties = stored(placed.join(apart, "entry").select("node", "part", "leader").distinct(), "ties")
     if not ties.isEmpty():
-        families = components(ties, "node", "first")
-        inside = ties.select("node").distinct().join(families.withColumnRenamed("component", "family"), "node", "left").join(groups, "node", "left")
-        inside = inside.select("node", F.coalesce("family", "node").alias("family"), F.coalesce("component", "node").alias("part"))
-        apart = inside.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("family")
-        inside = stored(inside.join(apart, "family"), "families")
+        families = components(ties, "node", "leader").withColumnRenamed("component", "family")
+        inside = ties.select("node", "part").distinct().join(families, "node", "left")
+        inside = stored(inside.select("node", F.coalesce("family", "node").alias("family"), "part"), "families")
         pieces = block_pairs(inside, "family", "node", BLOCK).join(sets.select("node", "set"), "node")
         links = links.unionByName(pieces.groupBy("family", "low", "high").applyInArrow(_links_across, "a long, b long"))
         groups = components(stored(links, "verified"))
