@@ -45,7 +45,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     rows = docs.select(place.alias("place"), F.struct("*").alias("document"), "text")
     kept = join_similar(rows, "place").where("place = component_id").select("place")
-    return rows.join(kept, "place", "left_semi").select("document.*")
+    return rows.join(kept.hint("merge"), "place", "left_semi").select("document.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

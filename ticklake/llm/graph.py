@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticklake.llm.stored import stored
@@ -42,22 +42,27 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every linked node but the smallest of its component, which names it.
 
     Nodes are long integers. Links may repeat, in either direction; links of a
-    node to itself are ignored, and no links give no rows.
+    node to itself are ignored, and no links give no rows. Both sides of every
+    join are shuffled, so no table of links passes through the driver.
     """
     def ordered(df: DataFrame, x: str, y: str) -> DataFrame:
         return df.select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v")).where("u > v")
 
+    def mark(df: DataFrame) -> Row:
+        return df.select(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
     edges = stored(ordered(links, a, b).mapInArrow(_contract, "u long, v long").distinct(), "links")
-    while True:
+    before = mark(edges)
+    while before[0]:
         # Every node's neighbours above it move to its smallest neighbour, then those below it do.
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        up = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        up = both.join(low.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = up.groupBy("u").agg(F.min("v").alias("m"))
-        down = up.join(low, "u")
+        down = up.join(low.hint("merge"), "u")
         down = ordered(down, "v", "m").unionByName(low.select("u", F.col("m").alias("v"))).distinct()
-        new = stored(down, "links")
-        mark = F.struct(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
-        if new.select(mark).first() == edges.select(mark).first():
-            return new.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        edges = new
+        edges = stored(down, "links")
+        if (after := mark(edges)) == before:
+            break
+        before = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -268,7 +268,7 @@ def _kept_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are linked."""
     left, right = (sets.select(F.col("node").alias(x), F.col("set").alias(side)) for x, side in (("a", "left"), ("b", "right")))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_linked, "a long, b long")
+    return pairs.select("a", "b").join(left.hint("merge"), "a").join(right.hint("merge"), "b").mapInArrow(_linked, "a long, b long")
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -276,7 +276,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Words are what ASCII white space separates, with A-Z lower-cased. Null
     texts and texts without words have no shingles and link with nothing;
-    repeated rows are documents of their own; other columns are ignored.
+    repeated rows are documents of their own; other columns are ignored. Joins
+    shuffle both sides, as these tables grow with the corpus and a broadcast
+    would gather them in the driver.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
@@ -295,7 +297,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Pairs that share too few entries, even if all crowded ones of either set are common to both, are not similar.
     found = pairs.where("shared > 0")
     for end in ("a", "b"):
-        found = found.join(crowded.select(F.col("node").alias(end), F.col("crowded").alias(f"{end}_crowded")), end, "left")
+        found = found.join(crowded.select(F.col("node").alias(end), F.col("crowded").alias(f"{end}_crowded")).hint("merge"), end, "left")
     found = stored(found.where("shared + least(coalesce(a_crowded, 0), coalesce(b_crowded, 0)) > spare").select("a", "b", "shared"), "found")
     met = found.select(F.col("a").alias("node")).unionByName(found.select(F.col("b").alias("node"))).unionByName(telling.select("node")).distinct()
     sets = stored(_kept_sets(met, source), "sets")
@@ -303,7 +305,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # First round: of the partners that share most entries with a set, the one with the smallest key.
     sides = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
     most = sides.groupBy("a").agg(F.max("shared").alias("most"))
-    first = sides.join(most, "a").where("2 * shared >= most").groupBy("a").agg(F.min("b").alias("b"))
+    first = sides.join(most.hint("merge"), "a").where("2 * shared >= most").groupBy("a").agg(F.min("b").alias("b"))
     first = stored(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     links = stored(_verified(first, sets), "verified")
     groups = components(links)
@@ -311,27 +313,27 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def across(candidates: DataFrame) -> DataFrame:
         """The pairs whose ends are in different components so far."""
         for end in ("a", "b"):
-            candidates = candidates.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+            candidates = candidates.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")).hint("merge"), end, "left")
         return candidates.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
 
-    rest = stored(across(found.select("a", "b")).join(first, ["a", "b"], "left_anti"), "pairs")
+    rest = stored(across(found.select("a", "b")).join(first.hint("merge"), ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(stored(_verified(rest, sets), "verified"))
     groups = components(links)
 
     # Where the members of a telling entry are still in different components, they hang together as a family, which is
     # compared in blocks.
-    placed = stored(telling.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")), "telling")
+    placed = stored(telling.join(groups.hint("merge"), "node", "left").withColumn("part", F.coalesce("component", "node")), "telling")
     apart = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
-    ties = stored(placed.join(apart, "entry").select("node", "part", "leader").distinct(), "ties")
+    ties = stored(placed.join(apart.hint("merge"), "entry").select("node", "part", "leader").distinct(), "ties")
     if not ties.isEmpty():
         families = components(ties, "node", "leader").withColumnRenamed("component", "family")
-        inside = ties.select("node", "part").distinct().join(families, "node", "left")
+        inside = ties.select("node", "part").distinct().join(families.hint("merge"), "node", "left")
         inside = stored(inside.select("node", F.coalesce("family", "node").alias("family"), "part"), "families")
-        pieces = block_pairs(inside, "family", "node", BLOCK).join(sets.select("node", "set"), "node")
+        pieces = block_pairs(inside, "family", "node", BLOCK).join(sets.select("node", "set").hint("merge"), "node")
         links = links.unionByName(pieces.groupBy("family", "low", "high").applyInArrow(_links_across, "a long, b long"))
         groups = components(stored(links, "verified"))
 
-    placed = heads.join(groups, "node", "left").withColumn("root", F.coalesce("component", "node"))
+    placed = heads.join(groups.hint("merge"), "node", "left").withColumn("root", F.coalesce("component", "node"))
     smallest = placed.where("n > 0").groupBy("root").agg(F.min("id").alias("smallest"))
-    return placed.join(smallest, "root", "left").select(
+    return placed.join(smallest.hint("merge"), "root", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
