@@ -23,7 +23,7 @@ SPACED[9:14] = SPACED[32] = False
 
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -54,8 +54,8 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text_col: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch cut between rows into parts of about ``max_bytes`` of text, which bounds working memory."""
+def slices(batch: pa.RecordBatch, text_col: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch cut between rows into parts of about ``max_bytes`` of text, which bounds working memory and what a reused worker keeps of it."""
     _, offsets = text_buffers(batch.column(text_col))
     at = 0
     while at < batch.num_rows:
