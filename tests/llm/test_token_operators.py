@@ -6,8 +6,11 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from math import floor, log
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -166,3 +169,18 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
     for text in texts + texts[::-1]:
         ids = library.encode(f" {text}", add_special_tokens=False).ids
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, repr(text)
+
+
+def test_encoding_starts_no_threads():
+    """Reused workers would keep the memory of each."""
+    code = """
+import os, sys
+import pyarrow as pa
+from ticklake.llm.token_ids import WordEncoder
+encoder, threads = WordEncoder(sys.argv[1]), len(os.listdir("/proc/self/task"))
+encoder.encode(pa.array([f"word{i} and {i}" for i in range(2000)]))
+print(len(os.listdir("/proc/self/task")) - threads)
+"""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code, path], cwd=Path(__file__).parents[2], env=env, capture_output=True, text=True, check=True).stdout == "0\n"

@@ -9,6 +9,7 @@ way to marks.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -52,6 +53,8 @@ class WordEncoder:
     """Encodes text columns; made once per Python worker and file by ``encoder``."""
 
     def __init__(self, tokenizer_file: str):
+        # Spark's tasks use all cores already; threads of the tokenizer's own would only keep memory in every worker.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         wide = self._tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
         self.dtype = np.dtype("<u4" if wide else "<u2")

@@ -41,8 +41,8 @@ def bloom_filter(keys: DataFrame, key_hash: Column) -> np.ndarray:
     blocks = min(MAX_BLOCKS, 1 << max(4, keys.count() * BITS_PER_ENTRY // 64).bit_length())
     block, mask = _block_and_mask(key_hash, blocks)
     out = np.zeros(blocks, np.int64)
-    for row in keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("mask")).toLocalIterator():
-        out[row["block"]] = row["mask"]
+    found = keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("mask")).toArrow()
+    out[found.column("block").to_numpy()] = found.column("mask").to_numpy()
     return out
 
 

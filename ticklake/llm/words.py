@@ -56,6 +56,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, text_col: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch cut between rows into parts of about ``max_bytes`` of text, which bounds working memory and what a reused worker keeps of it."""
+    pa.default_memory_pool().release_unused()  # what earlier batches and tasks have left
     _, offsets = text_buffers(batch.column(text_col))
     at = 0
     while at < batch.num_rows:
